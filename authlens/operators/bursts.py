@@ -39,6 +39,7 @@ from pyspark.sql import types as T
 
 from authlens.functions.events import failed_logins
 from authlens.operators.numbering import bucket_of
+from authlens.session import ship_package
 
 MICROS = 1_000_000
 # Default rules: 5 failures within 2 minutes per address, within 10 per account.
@@ -218,6 +219,7 @@ def detect(fails: DataFrame, rules: Sequence[BurstRule],
     (used to attach sample lists).
     """
     rules = list(rules)
+    ship_package(fails.sparkSession)
     numbered = number_failures(fails, rules, int(bucket_seconds * MICROS))
     cand, runs = accepted_runs(numbered, rules)
     ks = F.array(*[F.lit(r.threshold) for r in rules])
@@ -247,6 +249,7 @@ def alert_counts(fails: DataFrame, rules: Sequence[BurstRule],
                  bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Number of alerts per rule (param_id, alerts), without materialising alerts."""
     rules = list(rules)
+    ship_package(fails.sparkSession)
     numbered = number_failures(fails, rules, int(bucket_seconds * MICROS))
     _, runs = accepted_runs(numbered, rules)
     return runs.groupBy("param_id").agg(F.sum("n_acc").cast("long").alias("alerts"))

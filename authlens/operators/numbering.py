@@ -37,11 +37,14 @@ def time_order_buckets(ts: str = "timestamp", seq: str = "seq",
 
 
 def bucketed_row_number(df: DataFrame, name: str, partition_cols: Sequence[str],
-                        bucket_exprs: Sequence[Column], order_cols: Sequence[Column]) -> DataFrame:
+                        bucket_exprs: Sequence[Column], order_cols: Sequence[Column],
+                        keep_range: tuple[int, int] | None = None) -> DataFrame:
     """Add ``name`` = 1-based row number per ``partition_cols`` in ``order_cols`` order.
 
     ``bucket_exprs`` must be monotone in the order: sorting by the buckets and
-    then by ``order_cols`` must equal sorting by ``order_cols``.
+    then by ``order_cols`` must equal sorting by ``order_cols``.  With
+    ``keep_range=(first, last)`` only rows numbered in that range are kept,
+    and only the buckets that can hold them are joined and sorted.
     """
     part = list(partition_cols)
     bnames = [f"_b{i}" for i in range(len(bucket_exprs))]
@@ -49,10 +52,21 @@ def bucketed_row_number(df: DataFrame, name: str, partition_cols: Sequence[str],
     counts = with_b.groupBy(*part, *bnames).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*part).orderBy(*bnames) if part else Window.orderBy(*bnames)
     offsets = counts.select(
-        *part, *bnames,
+        *part, *bnames, "_n",
         F.coalesce(F.sum("_n").over(before.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_off"))
+    if keep_range is not None:
+        first, last = keep_range
+        offsets = offsets.where((F.col("_off") < last) & (F.col("_off") + F.col("_n") >= first))
+        if not part:
+            # Non-empty buckets overlapping a range of L rows number at most
+            # L + 1, so this side has a proven size bound.
+            offsets = F.broadcast(offsets)
+    offsets = offsets.drop("_n")
     joined = with_b.join(offsets, on=part + bnames, how="inner")
     inner = Window.partitionBy(*part, *bnames).orderBy(*order_cols)
-    return (joined.withColumn(name, (F.row_number().over(inner) + F.col("_off")).cast("long"))
-            .drop("_off", *bnames))
+    out = (joined.withColumn(name, (F.row_number().over(inner) + F.col("_off")).cast("long"))
+           .drop("_off", *bnames))
+    if keep_range is not None:
+        out = out.where(F.col(name).between(keep_range[0], keep_range[1]))
+    return out
