@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from authlens.functions import events as ev
-from authlens.operators import aggregates
+from authlens.operators import aggregates, sketches
 from authlens.sources import tables
 
 
@@ -123,3 +123,24 @@ SELECT seq, event_id,
             WHEN event_id = 4624 THEN 'Success' ELSE 'Unknown' END AS status
 FROM logon_events
 """
+
+
+def approx_ip_failure_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-address features with a sketched distinct-account count."""
+    return sketches.approx_ip_failure_features(tables.logon_events(spark, data_dir))
+
+
+def approx_report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report totals with sketched unique counts."""
+    return sketches.approx_report_kpis(tables.logon_events(spark, data_dir))
+
+
+def approx_heavy_hitter_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses with at least 1% of all failed logins (one bounded-memory pass)."""
+    return sketches.approx_heavy_hitter_ips(tables.logon_events(spark, data_dir))
+
+
+def approx_failure_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles 0.5, 0.9, 0.99, 0.999 of failures per minute across addresses."""
+    feats = aggregates.ip_failure_features(ev.failed_logins(tables.logon_events(spark, data_dir)))
+    return sketches.approx_quantiles(feats, "failures_per_min")
