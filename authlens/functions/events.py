@@ -48,3 +48,14 @@ def failed_logins(events: DataFrame) -> DataFrame:
     if "event_type" in events.columns:
         return events.where(F.col("event_type") == "failed_login")
     return events.where(F.col("event_id") == FAILED_LOGON)
+
+
+def with_arrival_order(events: DataFrame) -> DataFrame:
+    """Ensure a ``seq`` column that orders rows by delivery.
+
+    The delivered table has one; an extracted table is ordered by (path,
+    position), which becomes ``seq`` as a struct (structs compare field by field).
+    """
+    if "seq" in events.columns:
+        return events
+    return events.withColumn("seq", F.struct("path", "position"))

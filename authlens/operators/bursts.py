@@ -71,7 +71,7 @@ def key_failures(events: DataFrame, key: str, value: str) -> DataFrame:
             .where(F.col("timestamp").isNotNull() & (F.col(key) != ""))
             .select(F.col(key).alias("key"),
                     F.unix_micros("timestamp").alias("t_us"),
-                    F.col("seq").cast("long").alias("seq"),
+                    F.col("seq"),
                     F.col(value).alias("value")))
 
 

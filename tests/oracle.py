@@ -22,6 +22,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if not isinstance(v, (list, tuple, str, bytes)) and not hasattr(v, "tolist") and pd.isna(v):
+        return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
