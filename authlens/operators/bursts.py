@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from authlens.functions.events import failed_logins
+from authlens.operators.grouped import map_sorted_groups
 from authlens.operators.numbering import bucket_of
 from authlens.session import ship_package
 
@@ -137,21 +138,29 @@ _RUN_TABLE = T.StructType([
 
 
 def _transfer_tables(thresholds: dict[int, int]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("lo")
-        k = thresholds[int(pdf["param_id"].iloc[0])]
-        lo = pdf["lo"].to_numpy(dtype=np.int64)
-        hi = pdf["hi"].to_numpy(dtype=np.int64)
-        c0 = int(lo[0])
-        per_state = [_fold(lo, hi, k, c0 + s) for s in range(k)]
-        entries = np.array([e for e, _ in per_state], dtype=np.int64).T
-        exits = [int(x) for _, x in per_state]
+    """Per (rule, key, bucket): each run's entry row and the bucket's exit for every entry state."""
+    def process(pdf: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+        lo_all = pdf["lo"].to_numpy(dtype=np.int64)
+        hi_all = pdf["hi"].to_numpy(dtype=np.int64)
+        params = pdf["param_id"].to_numpy()
+        ends = list(starts[1:]) + [len(pdf)]
+        c0s, entries_col, exits_col = [], [], []
+        for a, z in zip(starts.tolist(), ends):
+            k = thresholds[int(params[a])]
+            lo, hi = lo_all[a:z], hi_all[a:z]
+            c0 = int(lo[0])
+            per_state = [_fold(lo, hi, k, c0 + s) for s in range(k)]
+            exits = [int(x) for _, x in per_state]
+            for j in range(z - a):
+                entries_col.append([per_state[s][0][j] for s in range(k)])
+            c0s.extend([c0] * (z - a))
+            exits_col.extend([exits] * (z - a))
         out = pdf[["param_id", "key", "b", "grp", "lo", "hi"]].copy()
-        out["c0"] = c0
-        out["entry_by_state"] = [list(row) for row in entries]
-        out["exit_by_state"] = [exits] * len(out)
+        out["c0"] = c0s
+        out["entry_by_state"] = entries_col
+        out["exit_by_state"] = exits_col
         return out
-    return run
+    return process
 
 
 _ENTRY_TABLE = T.StructType([
@@ -162,14 +171,18 @@ _ENTRY_TABLE = T.StructType([
 ])
 
 
-def _chain_buckets(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("b")
-    nxt = None
-    states = []
-    for c0, exits in zip(pdf["c0"].tolist(), pdf["exit_by_state"].tolist()):
-        s = 0 if nxt is None or nxt <= c0 else int(nxt - c0)
-        states.append(s)
-        nxt = int(exits[s])
+def _chain_buckets(pdf: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """Per (rule, key), walk the buckets in time order and pick each one's entry state."""
+    c0s = pdf["c0"].to_numpy()
+    exits = pdf["exit_by_state"].tolist()
+    ends = list(starts[1:]) + [len(pdf)]
+    states = np.zeros(len(pdf), dtype=np.int32)
+    for a, z in zip(starts.tolist(), ends):
+        nxt = None
+        for i in range(a, z):
+            s = 0 if nxt is None or nxt <= c0s[i] else int(nxt - c0s[i])
+            states[i] = s
+            nxt = int(exits[i][s])
     return pd.DataFrame({"param_id": pdf["param_id"].to_numpy(), "key": pdf["key"].to_numpy(),
                          "b": pdf["b"].to_numpy(), "state": states})
 
@@ -195,11 +208,11 @@ def accepted_runs(numbered: DataFrame, rules: Sequence[BurstRule]) -> tuple[Data
     runs = cand.groupBy("param_id", "key", "b", "grp").agg(F.min("rn").alias("lo"),
                                                           F.max("rn").alias("hi"))
     thresholds = {p: r.threshold for p, r in enumerate(rules)}
-    tables = (runs.groupBy("param_id", "key", "b")
-              .applyInPandas(_transfer_tables(thresholds), schema=_RUN_TABLE))
+    tables = map_sorted_groups(runs, ["param_id", "key", "b"], ["lo"],
+                               _transfer_tables(thresholds), _RUN_TABLE)
     buckets = tables.groupBy("param_id", "key", "b").agg(F.first("c0").alias("c0"),
                                                         F.first("exit_by_state").alias("exit_by_state"))
-    states = buckets.groupBy("param_id", "key").applyInPandas(_chain_buckets, schema=_ENTRY_TABLE)
+    states = map_sorted_groups(buckets, ["param_id", "key"], ["b"], _chain_buckets, _ENTRY_TABLE)
     ks = F.array(*[F.lit(r.threshold) for r in rules])
     k_col = F.element_at(ks, F.col("param_id") + 1)
     runs_e = (tables.join(states, ["param_id", "key", "b"], "inner")
