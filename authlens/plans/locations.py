@@ -75,9 +75,9 @@ SELECT ip, lon, lat FROM placed
 ATTACKER_FIRST_EVENTS_SQL = f"""
 WITH {_LOCATED},
 firsts AS (
-  SELECT ip, arg_min(username, seq) AS username, arg_min(timestamp, seq) AS timestamp
+  SELECT ip, arg_min({{'u': username, 't': timestamp}}, seq) AS f
   FROM logon_events WHERE event_id = 4625 GROUP BY ip)
-SELECT firsts.ip, firsts.username, firsts.timestamp, {_PLACE}
+SELECT firsts.ip, firsts.f.u AS username, firsts.f.t AS timestamp, {_PLACE}
 FROM firsts LEFT JOIN loc ON loc.ip = firsts.ip
 """
 
