@@ -21,8 +21,12 @@ SEQ_BLOCK = 1 << 16
 
 
 def with_watermark(events: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS,
-                   block: int = SEQ_BLOCK) -> DataFrame:
-    """One row per distinct seq: seq, timestamp, watermark (null when nothing came before)."""
+                   block: int = SEQ_BLOCK, earlier_max_us: int | None = None) -> DataFrame:
+    """One row per distinct seq: seq, timestamp, watermark (null when nothing came before).
+
+    ``earlier_max_us`` is the greatest timestamp (epoch microseconds) of rows
+    that arrived before these, when they are judged as one micro-batch of a stream.
+    """
     rows = (events.select("seq", "timestamp").dropDuplicates(["seq"])
             .withColumn("_blk", bucket_of(F.col("seq"), block))
             .withColumn("_t", F.unix_micros("timestamp")))
@@ -33,14 +37,17 @@ def with_watermark(events: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECON
     inside = Window.partitionBy("_blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     joined = rows.join(before_block, "_blk", "inner").withColumn("_inb", F.max("_t").over(inside))
     top = F.greatest(F.col("_prev"), F.col("_inb"))
+    if earlier_max_us is not None:
+        top = F.greatest(top, F.lit(int(earlier_max_us)))
     delay_us = int(round(delay_seconds * 1_000_000))
     return joined.select("seq", "timestamp",
                          F.timestamp_micros(top - F.lit(delay_us)).alias("watermark"))
 
 
-def late_events(events: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
+def late_events(events: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS,
+                earlier_max_us: int | None = None) -> DataFrame:
     """seq, timestamp, watermark and lateness_seconds of every late event."""
-    wm = with_watermark(events, delay_seconds)
+    wm = with_watermark(events, delay_seconds, earlier_max_us=earlier_max_us)
     late = wm.where(F.col("timestamp").isNotNull() & F.col("watermark").isNotNull()
                     & (F.col("timestamp") < F.col("watermark")))
     return late.select("seq", "timestamp", "watermark",
@@ -48,7 +55,8 @@ def late_events(events: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS)
                        .alias("lateness_seconds"))
 
 
-def on_time_events(events: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
+def on_time_events(events: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS,
+                   earlier_max_us: int | None = None) -> DataFrame:
     """All rows of ``events`` (copies included) whose seq is not late."""
-    late = late_events(events, delay_seconds).select("seq")
+    late = late_events(events, delay_seconds, earlier_max_us).select("seq")
     return events.join(late, "seq", "left_anti")
