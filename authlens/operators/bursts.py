@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 from authlens.functions.events import failed_logins
 from authlens.operators.grouped import map_sorted_groups
 from authlens.operators.numbering import bucket_of
-from authlens.session import ship_package
+from authlens.session import checkpointed, ship_package
 
 MICROS = 1_000_000
 # Default rules: 5 failures within 2 minutes per address, within 10 per account.
@@ -77,12 +77,14 @@ def key_failures(events: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def number_failures(fails: DataFrame, rules: Sequence[BurstRule],
-                    bucket_us: int) -> DataFrame:
+                    bucket_us: int, with_samples: bool = False) -> DataFrame:
     """Step 1: global row numbers per key and, per rule, the time ``k-1`` rows back.
 
     Output: key, b, rn, t_us, seq, value and ``first_us_<p>`` for each rule p
     (null when there are fewer than k rows or the row k-1 back is too old to
-    matter).
+    matter).  With ``with_samples``, also ``win_<p>``, the k rows ending at
+    this one, and ``tie_<p>``, whether a row outside them shares the first or
+    last instant (rows at one instant always share a bucket).
     """
     max_w = max(r.window_us for r in rules)
     width = max(bucket_us, max_w, 1)
@@ -103,7 +105,15 @@ def number_failures(fails: DataFrame, rules: Sequence[BurstRule],
             .cast("long").alias("rn"),
             F.col("t_us"), F.col("seq"), F.col("value"), F.col("own")]
     for p, rule in enumerate(rules):
-        cols.append(F.lag("t_us", rule.threshold - 1).over(w).alias(f"first_us_{p}"))
+        k = rule.threshold
+        first = F.lag("t_us", k - 1).over(w)
+        cols.append(first.alias(f"first_us_{p}"))
+        if with_samples:
+            cols.append(F.collect_list(F.struct("t_us", "seq", "value"))
+                        .over(w.rowsBetween(-(k - 1), 0)).alias(f"win_{p}"))
+            cols.append((F.coalesce(F.lag("t_us", k).over(w) == first, F.lit(False))
+                         | F.coalesce(F.lead("t_us", 1).over(w) == F.col("t_us"), F.lit(False)))
+                        .alias(f"tie_{p}"))
     return rows.select(*cols).where(F.col("own") == 1).drop("own")
 
 
@@ -193,18 +203,21 @@ def accepted_runs(numbered: DataFrame, rules: Sequence[BurstRule]) -> tuple[Data
     Returns ``(candidates, runs)``; runs carry ``e`` (-1 when nothing in the
     run is accepted) and ``n_acc``, the number of alerts the run raises.
     """
+    extra = [c for c in ("win", "tie") if f"{c}_0" in numbered.columns]
     per_rule = [
-        F.struct(F.lit(p).alias("param_id"), F.col(f"first_us_{p}").alias("first_us"))
+        F.struct(F.lit(p).alias("param_id"), F.col(f"first_us_{p}").alias("first_us"),
+                 *[F.col(f"{c}_{p}").alias(c) for c in extra])
         for p, rule in enumerate(rules)
     ]
     windows = F.array(*[F.lit(r.window_us) for r in rules])
     cand = (numbered
             .select("key", "b", "rn", "t_us", F.explode(F.array(*per_rule)).alias("r"))
-            .select("key", "b", "rn", "t_us", "r.param_id", "r.first_us")
+            .select("key", "b", "rn", "t_us", "r.param_id", "r.first_us", *[f"r.{c}" for c in extra])
             .where(F.col("first_us").isNotNull()
                    & (F.col("t_us") - F.col("first_us") <= F.element_at(windows, F.col("param_id") + 1))))
     wr = Window.partitionBy("param_id", "key", "b").orderBy("rn")
-    cand = cand.withColumn("grp", F.col("rn") - F.row_number().over(wr))
+    # Candidates feed both the runs and the accepted alerts: materialise once.
+    cand = checkpointed(cand.withColumn("grp", F.col("rn") - F.row_number().over(wr)))
     runs = cand.groupBy("param_id", "key", "b", "grp").agg(F.min("rn").alias("lo"),
                                                           F.max("rn").alias("hi"))
     thresholds = {p: r.threshold for p, r in enumerate(rules)}
@@ -220,11 +233,12 @@ def accepted_runs(numbered: DataFrame, rules: Sequence[BurstRule]) -> tuple[Data
               .withColumn("n_acc", F.when(F.col("e") >= 0, F.floor((F.col("hi") - F.col("e")) / k_col) + 1)
                           .otherwise(F.lit(0)).cast("long"))
               .select("param_id", "key", "b", "grp", "lo", "hi", "e", "n_acc"))
-    return cand, runs_e
+    return cand, checkpointed(runs_e)
 
 
 def detect(fails: DataFrame, rules: Sequence[BurstRule],
-           bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> tuple[DataFrame, DataFrame]:
+           bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+           with_samples: bool = False) -> tuple[DataFrame, DataFrame]:
     """Alerts for every rule over prepared failures (key, t_us, seq, value).
 
     Returns ``(alerts, numbered)`` where alerts hold param_id, key, alert_no,
@@ -233,7 +247,7 @@ def detect(fails: DataFrame, rules: Sequence[BurstRule],
     """
     rules = list(rules)
     ship_package(fails.sparkSession)
-    numbered = number_failures(fails, rules, int(bucket_seconds * MICROS))
+    numbered = number_failures(fails, rules, int(bucket_seconds * MICROS), with_samples)
     cand, runs = accepted_runs(numbered, rules)
     ks = F.array(*[F.lit(r.threshold) for r in rules])
     k_col = F.element_at(ks, F.col("param_id") + 1)
@@ -254,7 +268,8 @@ def detect(fails: DataFrame, rules: Sequence[BurstRule],
               .select("param_id", "key",
                       (F.col("b_off") + F.col("r_off") + (F.col("rn") - F.col("e")) / k_col + 1)
                       .cast("long").alias("alert_no"),
-                      "rn", F.col("first_us"), F.col("t_us").alias("last_us")))
+                      "rn", F.col("first_us"), F.col("t_us").alias("last_us"),
+                      *[c for c in ("win", "tie") if c in cand.columns]))
     return alerts, numbered
 
 
@@ -268,50 +283,45 @@ def alert_counts(fails: DataFrame, rules: Sequence[BurstRule],
     return runs.groupBy("param_id").agg(F.sum("n_acc").cast("long").alias("alerts"))
 
 
-def sample_lists(alerts: DataFrame, numbered: DataFrame, threshold: int) -> DataFrame:
+def sample_lists(alerts: DataFrame, numbered: DataFrame) -> DataFrame:
     """Distinct ``value``s of each alert's key within [first_seen, last_seen], in first-seen order.
 
-    The rows of an alert are its ``k`` counted rows (by row number) plus any
-    rows tied with its first or last instant; joining by row number and by
-    instant keeps the work proportional to the alert, not to the key.
+    An alert's rows are its ``k`` counted rows, carried with the alert, plus
+    any rows tied with its first or last instant.  Only alerts with such ties
+    join back to the failures, by (key, instant), so the work stays
+    proportional to the alerts.
     """
-    k = threshold
-    a = alerts.select("key", "alert_no", "rn", "first_us", "last_us")
-    by_rn = (a.select("key", "alert_no", F.explode(F.sequence(F.col("rn") - (k - 1), F.col("rn"))).alias("rn"))
-             .join(numbered.select("key", "rn", "t_us", "seq", "value"), ["key", "rn"], "inner")
-             .select("key", "alert_no", "t_us", "seq", "value"))
-    tied = (numbered.withColumn("n_at", F.count(F.lit(1)).over(Window.partitionBy("key", "t_us")))
-            .where(F.col("n_at") > 1).select("key", "t_us", "seq", "value"))
-    ends = (a.select("key", "alert_no", F.explode(F.array_distinct(F.array("first_us", "last_us"))).alias("t_us"))
-            .join(tied, ["key", "t_us"], "inner")
+    values = lambda rows: F.array_distinct(F.transform(F.array_sort(rows), lambda r: r["value"]))
+    plain = alerts.where(~F.col("tie")).select("key", "alert_no", values(F.col("win")).alias("samples"))
+    tied = alerts.where(F.col("tie"))
+    own = tied.select("key", "alert_no", F.explode("win").alias("r")).select("key", "alert_no", "r.*")
+    ends = (tied.select("key", "alert_no",
+                        F.explode(F.array_distinct(F.array("first_us", "last_us"))).alias("t_us"))
+            .join(numbered.select("key", "t_us", "seq", "value"), ["key", "t_us"], "inner")
             .select("key", "alert_no", "t_us", "seq", "value"))
-    both = by_rn.unionByName(ends)
-    return (both.groupBy("key", "alert_no")
-            .agg(F.array_sort(F.collect_list(F.struct("t_us", "seq", "value"))).alias("rows"))
-            .select("key", "alert_no",
-                    F.array_distinct(F.transform("rows", lambda r: r["value"])).alias("samples")))
+    extended = (own.unionByName(ends).groupBy("key", "alert_no")
+                .agg(values(F.collect_list(F.struct("t_us", "seq", "value"))).alias("samples")))
+    return plain.unionByName(extended)
 
 
 def _rule_alerts(events: DataFrame, flag_type: str, key: str, value: str, rule: BurstRule,
                  bucket_seconds: float, with_samples: bool) -> DataFrame:
     fails = key_failures(events, key, value)
-    alerts, numbered = detect(fails, [rule], bucket_seconds)
+    alerts, numbered = detect(fails, [rule], bucket_seconds, with_samples)
+    if with_samples:
+        # The alerts feed both their own columns and the sample lists.
+        alerts = checkpointed(alerts)
     out = alerts.select(
-        F.lit(flag_type).alias("flag_type"), F.col("key").alias("flag_value"), "alert_no", "rn",
+        F.lit(flag_type).alias("flag_type"), F.col("key").alias("flag_value"), "alert_no",
         F.timestamp_micros("first_us").alias("first_seen"),
         F.timestamp_micros("last_us").alias("last_seen"),
-        F.lit(rule.threshold).cast("long").alias("count"),
-        "first_us", "last_us", F.col("key"))
+        F.lit(rule.threshold).cast("long").alias("count"), F.col("key"))
     if not with_samples:
-        return out.drop("rn", "first_us", "last_us", "key")
-    samples = sample_lists(alerts, numbered, rule.threshold)
-    joined = out.join(samples, ["key", "alert_no"], "left")
+        return out.drop("key")
+    joined = out.join(sample_lists(alerts, numbered), ["key", "alert_no"], "left")
     own = F.array(F.col("flag_value"))
     lists = F.coalesce(F.col("samples"), F.array().cast("array<string>"))
-    if key == "ip":
-        ips, users = own, lists
-    else:
-        ips, users = lists, own
+    ips, users = (own, lists) if key == "ip" else (lists, own)
     return joined.select("flag_type", "flag_value", "alert_no", "first_seen", "last_seen", "count",
                          ips.alias("sample_ips"), users.alias("sample_users"))
 

@@ -82,3 +82,16 @@ def ship_package(spark: SparkSession, folder: str | None = None) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir="authlens")
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the session's checkpoint directory and cut its lineage.
+
+    Used where an intermediate result feeds several later steps, so that it
+    is computed once and survives lost executors.  When the session has no
+    checkpoint directory, one is set under the shared root.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        ensure_checkpoint_dir(spark, f"{shared_root(spark)}/authlens-checkpoints")
+    return df.checkpoint(eager=True)
