@@ -84,7 +84,13 @@ def parse_files(files: DataFrame) -> DataFrame:
     ``.evtx`` text is a run of elements without a root and is checked wrapped
     in one root element; other files must be well-formed documents.
     """
-    ship_package(files.sparkSession)
+    spark = files.sparkSession
+    ship_package(spark)
+    # Parsing is per file and CPU-bound: spread files over the cluster when
+    # the input arrives in fewer partitions than there are cores.
+    cores = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, "file_id")
     fragment = F.col("path").endswith(EVTX_SUFFIX)
     parsed = files.withColumn("_p", _parse_file(F.col("content"), fragment))
     return parsed.select(*[c for c in files.columns if c != "content"],
