@@ -78,10 +78,11 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 # consuming rule is a recursive walk: from each key's first candidate, take
 # the smallest candidate at least k rows later, until none is left.
 
-def _burst_walk_sql(flag_type: str, key: str, value: str, k: int, window_seconds: int) -> str:
+def _burst_walk_sql(flag_type: str, key: str, value: str, k: int, window_seconds: int,
+                    source: str = "logon_events") -> str:
     return f"""
 f_{flag_type} AS (
-  SELECT {key} AS key, timestamp AS t, seq, {value} AS value FROM logon_events
+  SELECT {key} AS key, timestamp AS t, seq, {value} AS value FROM {source}
   WHERE event_id = 4625 AND timestamp IS NOT NULL AND {key} <> ''),
 n_{flag_type} AS (
   SELECT *, row_number() OVER (PARTITION BY key ORDER BY t, seq) AS rn,
@@ -167,6 +168,29 @@ SELECT count(*) AS total_events, count_if(event_id = 4625) AS failed_logins,
 FROM logon_events
 """
 
+_ON_TIME = """
+on_time AS (
+  SELECT * FROM logon_events WHERE seq NOT IN (
+    SELECT seq FROM (
+      SELECT seq, timestamp,
+             max(timestamp) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL 10 MINUTE AS watermark
+      FROM (SELECT DISTINCT seq, timestamp FROM logon_events))
+    WHERE timestamp < watermark))"""
+
+STREAMING_BRUTEFORCE_ALERTS_SQL = f"""
+WITH RECURSIVE {_ON_TIME},
+{_burst_walk_sql("ip", "ip", "username", 5, 120, "on_time")},
+{_burst_walk_sql("username", "username", "ip", 5, 600, "on_time")},
+alerts AS (
+  SELECT a.*, [a.flag_value] AS sample_ips, s.samples AS sample_users
+  FROM alerts_ip a JOIN samples_ip s USING (alert_no, flag_value)
+  UNION ALL
+  SELECT a.*, s.samples AS sample_ips, [a.flag_value] AS sample_users
+  FROM alerts_username a JOIN samples_username s USING (alert_no, flag_value))
+SELECT * FROM alerts
+"""
+
 FAILED_LOGINS_SQL = """
 SELECT seq, timestamp, username, ip, status FROM logon_events WHERE event_id = 4625
 """

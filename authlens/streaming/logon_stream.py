@@ -185,12 +185,15 @@ def per_minute_result(spark: SparkSession, state_root: str, final: bool = True)
 _ALERT_KEY = ["flag_type", "flag_value", "alert_no"]
 
 
-def alerts_handler(state_root: str, delay_seconds: float = lateness.DEFAULT_DELAY_SECONDS):
+def alerts_handler(state_root: str, delay_seconds: float = lateness.DEFAULT_DELAY_SECONDS,
+                   emit_every: int = 16):
     """Alerts over on-time failures, emitted once the watermark has passed their last failure.
 
     Rows older than the watermark are final (no later on-time row can precede
     them), so alerts ending before it are identical to those of the complete
-    history and are emitted once, never revised.
+    history and are emitted once, never revised.  Detection runs every
+    ``emit_every`` micro-batches (and whenever :func:`emit_alerts` is called),
+    trading alert latency for cost.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -198,12 +201,24 @@ def alerts_handler(state_root: str, delay_seconds: float = lateness.DEFAULT_DELA
         batch = batch.persist()
         on_time, wm_after, _ = _judge(state, batch, batch_id, delay_seconds)
         state.write("failures", batch_id, on_time.where(F.col("event_id") == FAILED_LOGON))
-        if wm_after is not None:
+        if wm_after is not None and batch_id % emit_every == emit_every - 1:
             _emit_alerts(state, batch_id, wm_after)
         batch.unpersist()
     return handle
 
 
+def emit_alerts(spark: SparkSession, state_root: str,
+                delay_seconds: float = lateness.DEFAULT_DELAY_SECONDS) -> None:
+    """Emit every alert that the current watermark has made final (idempotent)."""
+    state = BatchState(spark, state_root)
+    ids = [int(p.rsplit("=", 1)[1]) for p in state.batches("maxts")]
+    if not ids:
+        return
+    newest = state.read("maxts", MAXTS).agg(F.max("max_us")).first()[0]
+    if newest is not None:
+        _emit_alerts(state, max(ids), newest - int(delay_seconds * 1_000_000))
+
+
 def _emit_alerts(state: BatchState, batch_id: int, wm_us: int | None) -> None:
     history = state.read("failures", schemas.LOGON_EVENTS, before=batch_id + 1)
     final = history if wm_us is None else history.where(F.unix_micros("timestamp") < F.lit(wm_us))
