@@ -103,14 +103,13 @@ def report_kpis(events: DataFrame) -> DataFrame:
         F.count_distinct("username").cast("long").alias("unique_users"))
 
 
-def dashboard_kpis(events: DataFrame, alerts: DataFrame) -> DataFrame:
-    """One row: total_events, failed_logins, unique_ips and the number of alerts."""
+def dashboard_kpis(events: DataFrame, alert_total: DataFrame) -> DataFrame:
+    """One row: total_events, failed_logins, unique_ips and ``alerts`` from ``alert_total`` (one row)."""
     totals = events.agg(
         F.count(F.lit(1)).cast("long").alias("total_events"),
         F.count_if(F.col("event_id") == FAILED_LOGON).cast("long").alias("failed_logins"),
         F.count_distinct("ip").cast("long").alias("unique_ips"))
-    n_alerts = alerts.agg(F.count(F.lit(1)).cast("long").alias("alerts"))
-    return totals.crossJoin(F.broadcast(n_alerts))
+    return totals.crossJoin(F.broadcast(alert_total.select("alerts")))
 
 
 def failures_in_time_order(events: DataFrame) -> DataFrame:

@@ -381,3 +381,19 @@ def threshold_sweep(events: DataFrame, thresholds: Sequence[int] = (3, 5, 10),
             F.lit(flag_type).alias("flag_type"), "threshold", "window_minutes",
             F.coalesce(F.col("alerts"), F.lit(0)).cast("long").alias("alerts")))
     return parts[0].unionByName(parts[1])
+
+
+def alert_total(events: DataFrame, **kwargs) -> DataFrame:
+    """One row, ``alerts``: how many address and account alerts the rules raise.
+
+    Counts come from the accepted runs, so no alert rows or sample lists are built.
+    """
+    parts = []
+    for key, value, k, w in (("ip", "username", kwargs.get("ip_threshold", IP_THRESHOLD),
+                              kwargs.get("ip_window_seconds", IP_WINDOW_SECONDS)),
+                             ("username", "ip", kwargs.get("user_threshold", USER_THRESHOLD),
+                              kwargs.get("user_window_seconds", USER_WINDOW_SECONDS))):
+        parts.append(alert_counts(key_failures(events, key, value), [BurstRule(k, w)],
+                                  kwargs.get("bucket_seconds", DEFAULT_BUCKET_SECONDS)))
+    return parts[0].unionByName(parts[1]).agg(
+        F.coalesce(F.sum("alerts"), F.lit(0)).cast("long").alias("alerts"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authlens.operators.numbering import bucketed_row_number
+from authlens.session import checkpointed
 
 
 def _utc_text(ts: str) -> F.Column:
@@ -25,6 +26,7 @@ def alert_report_rows(alerts: DataFrame) -> DataFrame:
 
     With no alerts, a single placeholder row ('-' five times, 'No alerts detected').
     """
+    alerts = checkpointed(alerts)
     numbered = bucketed_row_number(
         alerts, "row_no", [], [F.col("flag_type"), F.substring("flag_value", 1, 2)],
         [F.col("flag_type"), F.col("flag_value"), F.col("alert_no")])
@@ -49,6 +51,7 @@ def anomaly_report_rows(scored: DataFrame) -> DataFrame:
     Java's formatter rounds half away from zero on the value's shortest
     decimal form, so 1.125 gives '1.13'.
     """
+    scored = checkpointed(scored)
     numbered = bucketed_row_number(scored, "row_no", [], [F.substring("ip", 1, 2)], [F.col("ip")])
     return numbered.select(
         "row_no", "ip",

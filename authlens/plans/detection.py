@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from authlens.functions import events as ev
 from authlens.operators import aggregates, bursts
 from authlens.operators.numbering import bucketed_row_number
+from authlens.session import checkpointed
 from authlens.sources import tables
 
 PAGE_SIZE = 10
@@ -55,6 +56,7 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_of_alerts(alerts: DataFrame, page: int = 0, size: int = PAGE_SIZE) -> DataFrame:
     """Alerts numbered by (flag_type, flag_value, alert_no); only the requested page is kept."""
     first, last = page * size + 1, (page + 1) * size
+    alerts = checkpointed(alerts)
     numbered = bucketed_row_number(
         alerts, "row_no", [],
         [F.col("flag_type"), F.substring("flag_value", 1, 2)],
@@ -71,7 +73,7 @@ def alerts_page(spark: SparkSession, data_dir: str, page: int = 0) -> DataFrame:
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard cards: events, failed logins, unique addresses, number of alerts."""
     events = tables.logon_events(spark, data_dir)
-    return aggregates.dashboard_kpis(events, bursts.bruteforce_alerts(events))
+    return aggregates.dashboard_kpis(events, bursts.alert_total(events))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names).  The
@@ -191,6 +193,35 @@ alerts AS (
 SELECT * FROM alerts
 """
 
+def _utc_text_sql(col: str) -> str:
+    return (f"strftime({col}, '%Y-%m-%d %H:%M:%S') || CASE WHEN epoch_us({col}) % 1000000 <> 0 "
+            f"THEN '.' || lpad(CAST(epoch_us({col}) % 1000000 AS VARCHAR), 6, '0') ELSE '' END || '+00:00'")
+
+
+def _quoted_sql(col: str) -> str:
+    return f"array_to_string(list_transform({col}, lambda x: chr(39) || x || chr(39)), ', ')"
+
+
+ALERT_REPORT_ROWS_SQL = f"""
+WITH RECURSIVE {_IP_WALK}, {_USER_WALK},
+alerts AS (
+  SELECT a.*, [a.flag_value] AS sample_ips, s.samples AS sample_users
+  FROM alerts_ip a JOIN samples_ip s USING (alert_no, flag_value)
+  UNION ALL
+  SELECT a.*, s.samples AS sample_ips, [a.flag_value] AS sample_users
+  FROM alerts_username a JOIN samples_username s USING (alert_no, flag_value)),
+rows AS (
+  SELECT row_number() OVER (ORDER BY flag_type, flag_value, alert_no) AS row_no,
+         flag_type AS type, flag_value AS value,
+         {_utc_text_sql("first_seen")} AS first_seen, {_utc_text_sql("last_seen")} AS last_seen,
+         CAST(count AS VARCHAR) AS count,
+         'IPs:[' || {_quoted_sql("sample_ips")} || '] Users:[' || {_quoted_sql("sample_users")} || ']' AS samples
+  FROM alerts)
+SELECT * FROM rows
+UNION ALL
+SELECT 1, '-', '-', '-', '-', '-', 'No alerts detected' WHERE NOT EXISTS (SELECT 1 FROM rows)
+"""
+
 FAILED_LOGINS_SQL = """
 SELECT seq, timestamp, username, ip, status FROM logon_events WHERE event_id = 4625
 """

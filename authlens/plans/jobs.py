@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from authlens.functions import events as ev
 from authlens.operators import aggregates, anomaly, bursts, geo, reports
@@ -145,7 +146,7 @@ def dashboard_tables_refresh_to(files: DataFrame, prefixes: DataFrame, out_dir:
     events = ev.with_arrival_order(events).persist(StorageLevel.MEMORY_AND_DISK)
     alerts = bursts.bruteforce_alerts(events).persist(StorageLevel.MEMORY_AND_DISK)
     named = {
-        "kpis": aggregates.dashboard_kpis(events, alerts),
+        "kpis": aggregates.dashboard_kpis(events, alerts.agg(F.count(F.lit(1)).alias("alerts"))),
         "alerts": alerts,
         "anomalies": anomaly.anomalous_ips(events, anomaly.REPORT_WINDOW_MINUTES,
                                            anomaly.REPORT_CONTAMINATION),
