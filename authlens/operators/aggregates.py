@@ -127,3 +127,17 @@ def failures_in_time_order(events: DataFrame) -> DataFrame:
 def deduplicate_events(events: DataFrame) -> DataFrame:
     """One row per delivered event (``seq``); re-delivered copies are identical and dropped."""
     return events.dropDuplicates(["seq"])
+
+
+def account_spray_report(events: DataFrame, min_addresses: int = 5) -> DataFrame:
+    """Accounts failing from at least ``min_addresses`` distinct addresses within one UTC hour.
+
+    Slow password sprays stay under the burst rules' rate; counting distinct
+    sources per account and hour exposes them.  Rows: username, hour,
+    failures, distinct_ips.  Blank accounts and failures without a time are left out.
+    """
+    fails = failed_logins(events).where(F.col("timestamp").isNotNull() & (F.col("username") != ""))
+    per_hour = fails.groupBy("username", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).cast("long").alias("failures"),
+        F.count_distinct("ip").cast("long").alias("distinct_ips"))
+    return per_hour.where(F.col("distinct_ips") >= min_addresses)

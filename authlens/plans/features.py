@@ -144,3 +144,18 @@ def approx_failure_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     """Approximate quantiles 0.5, 0.9, 0.99, 0.999 of failures per minute across addresses."""
     feats = aggregates.ip_failure_features(ev.failed_logins(tables.logon_events(spark, data_dir)))
     return sketches.approx_quantiles(feats, "failures_per_min")
+
+
+def account_spray_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts failing from five or more addresses within one hour (slow sprays)."""
+    return aggregates.account_spray_report(tables.logon_events(spark, data_dir))
+
+
+ACCOUNT_SPRAY_REPORT_SQL = """
+SELECT username, date_trunc('hour', timestamp) AS hour, count(*) AS failures,
+       count(DISTINCT ip) AS distinct_ips
+FROM logon_events
+WHERE event_id = 4625 AND timestamp IS NOT NULL AND username <> ''
+GROUP BY username, date_trunc('hour', timestamp)
+HAVING count(DISTINCT ip) >= 5
+"""

@@ -14,6 +14,7 @@ from authlens.session import build_session, ensure_checkpoint_dir  # noqa: E402
 def spark():
     session = build_session("local[4]", "authlens-tests", {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     })
     session.sparkContext.setLogLevel("ERROR")
