@@ -77,7 +77,8 @@ def key_failures(events: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def number_failures(fails: DataFrame, rules: Sequence[BurstRule],
-                    bucket_us: int, with_samples: bool = False) -> DataFrame:
+                    bucket_us: int, with_samples: bool = False,
+                    prior: DataFrame | None = None, base: DataFrame | None = None) -> DataFrame:
     """Step 1: global row numbers per key and, per rule, the time ``k-1`` rows back.
 
     Output: key, b, rn, t_us, seq, value and ``first_us_<p>`` for each rule p
@@ -85,12 +86,21 @@ def number_failures(fails: DataFrame, rules: Sequence[BurstRule],
     matter).  With ``with_samples``, also ``win_<p>``, the k rows ending at
     this one, and ``tie_<p>``, whether a row outside them shares the first or
     last instant (rows at one instant always share a bucket).
+
+    To continue an earlier numbering (a stream), ``prior`` holds each key's
+    last rows before ``fails`` (key, t_us, seq, value) and ``base`` the
+    number of rows already numbered per key (key, n_rows).
     """
     max_w = max(r.window_us for r in rules)
     width = max(bucket_us, max_w, 1)
     owned = fails.withColumn("b", bucket_of(F.col("t_us"), width)).withColumn("own", F.lit(1))
+    every = owned
+    if prior is not None:
+        every = owned.unionByName(prior.select("key", "t_us", "seq", "value")
+                                  .withColumn("b", bucket_of(F.col("t_us"), width))
+                                  .withColumn("own", F.lit(0)))
     # The last max_w of each bucket is also sent to the next bucket as context.
-    context = (owned.where(F.col("t_us") >= (F.col("b") + 1) * width - max_w)
+    context = (every.where(F.col("t_us") >= (F.col("b") + 1) * width - max_w)
                .withColumn("b", F.col("b") + 1).withColumn("own", F.lit(0)))
     counts = owned.groupBy("key", "b").agg(F.count(F.lit(1)).alias("n"))
     offsets = counts.select(
@@ -98,7 +108,10 @@ def number_failures(fails: DataFrame, rules: Sequence[BurstRule],
         F.coalesce(F.sum("n").over(Window.partitionBy("key").orderBy("b")
                                    .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).cast("long").alias("offset"))
-    rows = owned.unionByName(context).join(offsets, ["key", "b"], "inner")
+    if base is not None:
+        offsets = (offsets.join(base.select("key", "n_rows"), "key", "left")
+                   .select("key", "b", (F.col("offset") + F.coalesce("n_rows", F.lit(0))).alias("offset")))
+    rows = every.unionByName(context).join(offsets, ["key", "b"], "inner")
     w = Window.partitionBy("key", "b").orderBy("t_us", "seq")
     cols = [F.col("key"), F.col("b"),
             (F.col("offset") + F.sum("own").over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -185,10 +198,11 @@ def _chain_buckets(pdf: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
     """Per (rule, key), walk the buckets in time order and pick each one's entry state."""
     c0s = pdf["c0"].to_numpy()
     exits = pdf["exit_by_state"].tolist()
+    inits = pdf["init"].tolist() if "init" in pdf.columns else [None] * len(pdf)
     ends = list(starts[1:]) + [len(pdf)]
     states = np.zeros(len(pdf), dtype=np.int32)
     for a, z in zip(starts.tolist(), ends):
-        nxt = None
+        nxt = None if inits[a] is None or pd.isna(inits[a]) else int(inits[a])
         for i in range(a, z):
             s = 0 if nxt is None or nxt <= c0s[i] else int(nxt - c0s[i])
             states[i] = s
@@ -197,9 +211,13 @@ def _chain_buckets(pdf: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
                          "b": pdf["b"].to_numpy(), "state": states})
 
 
-def accepted_runs(numbered: DataFrame, rules: Sequence[BurstRule]) -> tuple[DataFrame, DataFrame]:
+def accepted_runs(numbered: DataFrame, rules: Sequence[BurstRule],
+                  init: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Steps 2-4: candidates (with run id ``grp``) and runs with their entry row ``e``.
 
+    ``init`` (key, nxt) gives, per key, the smallest row an earlier numbering
+    allows to raise the next alert.
+
     Returns ``(candidates, runs)``; runs carry ``e`` (-1 when nothing in the
     run is accepted) and ``n_acc``, the number of alerts the run raises.
     """
@@ -225,6 +243,8 @@ def accepted_runs(numbered: DataFrame, rules: Sequence[BurstRule]) -> tuple[Data
                                _transfer_tables(thresholds), _RUN_TABLE)
     buckets = tables.groupBy("param_id", "key", "b").agg(F.first("c0").alias("c0"),
                                                         F.first("exit_by_state").alias("exit_by_state"))
+    if init is not None:
+        buckets = buckets.join(init.select("key", F.col("nxt").alias("init")), "key", "left")
     states = map_sorted_groups(buckets, ["param_id", "key"], ["b"], _chain_buckets, _ENTRY_TABLE)
     ks = F.array(*[F.lit(r.threshold) for r in rules])
     k_col = F.element_at(ks, F.col("param_id") + 1)
@@ -238,7 +258,8 @@ def accepted_runs(numbered: DataFrame, rules: Sequence[BurstRule]) -> tuple[Data
 
 def detect(fails: DataFrame, rules: Sequence[BurstRule],
            bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
-           with_samples: bool = False) -> tuple[DataFrame, DataFrame]:
+           with_samples: bool = False, prior: DataFrame | None = None,
+           base: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Alerts for every rule over prepared failures (key, t_us, seq, value).
 
     Returns ``(alerts, numbered)`` where alerts hold param_id, key, alert_no,
@@ -247,8 +268,8 @@ def detect(fails: DataFrame, rules: Sequence[BurstRule],
     """
     rules = list(rules)
     ship_package(fails.sparkSession)
-    numbered = number_failures(fails, rules, int(bucket_seconds * MICROS), with_samples)
-    cand, runs = accepted_runs(numbered, rules)
+    numbered = number_failures(fails, rules, int(bucket_seconds * MICROS), with_samples, prior, base)
+    cand, runs = accepted_runs(numbered, rules, None if base is None else base.select("key", "nxt"))
     ks = F.array(*[F.lit(r.threshold) for r in rules])
     k_col = F.element_at(ks, F.col("param_id") + 1)
     bucket_acc = runs.groupBy("param_id", "key", "b").agg(F.sum("n_acc").alias("nb"))
@@ -257,6 +278,10 @@ def detect(fails: DataFrame, rules: Sequence[BurstRule],
         F.coalesce(F.sum("nb").over(Window.partitionBy("param_id", "key").orderBy("b")
                                     .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("b_off"))
+    if base is not None:
+        bucket_off = (bucket_off.join(base.select("key", "n_alerts"), "key", "left")
+                      .select("param_id", "key", "b",
+                              (F.col("b_off") + F.coalesce("n_alerts", F.lit(0))).alias("b_off")))
     run_off = runs.where(F.col("n_acc") > 0).select(
         "param_id", "key", "b", "grp", "e",
         F.coalesce(F.sum("n_acc").over(Window.partitionBy("param_id", "key", "b").orderBy("lo")
@@ -270,6 +295,10 @@ def detect(fails: DataFrame, rules: Sequence[BurstRule],
                       .cast("long").alias("alert_no"),
                       "rn", F.col("first_us"), F.col("t_us").alias("last_us"),
                       *[c for c in ("win", "tie") if c in cand.columns]))
+    if prior is not None:
+        # Earlier rows take part in sample lists (ties at an alert's first instant).
+        numbered = numbered.unionByName(prior.select("key", "t_us", "seq", "value", "rn"),
+                                        allowMissingColumns=True)
     return alerts, numbered
 
 
@@ -304,10 +333,9 @@ def sample_lists(alerts: DataFrame, numbered: DataFrame) -> DataFrame:
     return plain.unionByName(extended)
 
 
-def _rule_alerts(events: DataFrame, flag_type: str, key: str, value: str, rule: BurstRule,
-                 bucket_seconds: float, with_samples: bool) -> DataFrame:
-    fails = key_failures(events, key, value)
-    alerts, numbered = detect(fails, [rule], bucket_seconds, with_samples)
+def assemble_alerts(alerts: DataFrame, numbered: DataFrame, flag_type: str, key: str,
+                    threshold: int, with_samples: bool = True) -> DataFrame:
+    """Detector output as alert rows (with sample lists when ``with_samples``)."""
     if with_samples:
         # The alerts feed both their own columns and the sample lists.
         alerts = checkpointed(alerts)
@@ -315,7 +343,7 @@ def _rule_alerts(events: DataFrame, flag_type: str, key: str, value: str, rule:
         F.lit(flag_type).alias("flag_type"), F.col("key").alias("flag_value"), "alert_no",
         F.timestamp_micros("first_us").alias("first_seen"),
         F.timestamp_micros("last_us").alias("last_seen"),
-        F.lit(rule.threshold).cast("long").alias("count"), F.col("key"))
+        F.lit(threshold).cast("long").alias("count"), F.col("key"))
     if not with_samples:
         return out.drop("key")
     joined = out.join(sample_lists(alerts, numbered), ["key", "alert_no"], "left")
@@ -326,6 +354,22 @@ def _rule_alerts(events: DataFrame, flag_type: str, key: str, value: str, rule:
                          ips.alias("sample_ips"), users.alias("sample_users"))
 
 
+def _rule_alerts(events: DataFrame, flag_type: str, key: str, value: str, rule: BurstRule,
+                 bucket_seconds: float, with_samples: bool) -> DataFrame:
+    fails = key_failures(events, key, value)
+    alerts, numbered = detect(fails, [rule], bucket_seconds, with_samples)
+    return assemble_alerts(alerts, numbered, flag_type, key, rule.threshold, with_samples)
+
+
+# The two rule kinds: flag type, key column, sample column.
+RULE_KINDS = (("ip", "ip", "username"), ("username", "username", "ip"))
+
+
+def default_rule(flag_type: str) -> BurstRule:
+    return (BurstRule(IP_THRESHOLD, IP_WINDOW_SECONDS) if flag_type == "ip"
+            else BurstRule(USER_THRESHOLD, USER_WINDOW_SECONDS))
+
+
 def ip_bursts(events: DataFrame, threshold: int = IP_THRESHOLD,
               window_seconds: float = IP_WINDOW_SECONDS,
               bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:

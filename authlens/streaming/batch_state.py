@@ -47,3 +47,10 @@ class BatchState:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    def latest(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """The most recent committed output of ``name`` (of batches before ``before``)."""
+        paths = self.batches(name, before)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(paths[-1])

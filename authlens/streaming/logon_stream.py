@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from authlens import schemas
 from authlens.functions.events import FAILED_LOGON
 from authlens.operators import bursts, lateness
+from authlens.session import checkpointed
 from authlens.streaming.batch_state import BatchState
 
 MAXTS = T.StructType([T.StructField("max_us", T.LongType())])
@@ -219,12 +220,63 @@ def emit_alerts(spark: SparkSession, state_root: str,
         _emit_alerts(state, max(ids), newest - int(delay_seconds * 1_000_000))
 
 
+_MARK = T.StructType([T.StructField("wm_us", T.LongType())])
+_DETECTOR = T.StructType([T.StructField("key", T.StringType()), T.StructField("n_rows", T.LongType()),
+                          T.StructField("nxt", T.LongType()), T.StructField("n_alerts", T.LongType())])
+_TAIL = T.StructType([T.StructField("key", T.StringType()), T.StructField("t_us", T.LongType()),
+                      T.StructField("seq", T.LongType()), T.StructField("value", T.StringType()),
+                      T.StructField("rn", T.LongType())])
+
+
 def _emit_alerts(state: BatchState, batch_id: int, wm_us: int | None) -> None:
+    """Detect over the failures finalized since the last emission, continuing each key's state.
+
+    Per rule kind the detector state is one row per key (rows numbered so far,
+    next row allowed to alert, alerts raised) plus the key's last k-1 rows
+    (and rows tied with the oldest of them), so an emission touches only the
+    newly finalized rows.  ``wm_us`` None finalizes everything.
+    """
+    spark = state.spark
+    prev = state.read("emit_marks", _MARK, before=batch_id).agg(F.max("wm_us")).first()[0]
     history = state.read("failures", schemas.LOGON_EVENTS, before=batch_id + 1)
-    final = history if wm_us is None else history.where(F.unix_micros("timestamp") < F.lit(wm_us))
-    alerts = bursts.bruteforce_alerts(final)
-    done = state.read("alerts", schemas.ALERTS, before=batch_id).select(*_ALERT_KEY)
-    state.write("alerts", batch_id, alerts.join(done, _ALERT_KEY, "left_anti"))
+    t_us = F.unix_micros("timestamp")
+    new = history.where(F.col("timestamp").isNotNull())
+    if prev is not None:
+        new = new.where(t_us >= F.lit(prev))
+    if wm_us is not None:
+        new = new.where(t_us < F.lit(wm_us))
+    parts = []
+    for flag_type, key, value in bursts.RULE_KINDS:
+        rule = bursts.default_rule(flag_type)
+        k = rule.threshold
+        base = state.latest(f"{flag_type}_state", _DETECTOR, before=batch_id)
+        tail = state.latest(f"{flag_type}_tail", _TAIL, before=batch_id)
+        fails = bursts.key_failures(new, key, value)
+        alerts, numbered = bursts.detect(fails, [rule], with_samples=True, prior=tail, base=base)
+        alerts = checkpointed(alerts)
+        parts.append(bursts.assemble_alerts(alerts, numbered, flag_type, key, k))
+        added = fails.groupBy("key").agg(F.count(F.lit(1)).cast("long").alias("n_new"))
+        raised = alerts.groupBy("key").agg(F.max("rn").alias("last_rn"),
+                                           F.count(F.lit(1)).cast("long").alias("n_new_alerts"))
+        updated = (base.join(added, "key", "full").join(raised, "key", "left").select(
+            "key",
+            (F.coalesce("n_rows", F.lit(0)) + F.coalesce("n_new", F.lit(0))).cast("long").alias("n_rows"),
+            F.when(F.col("last_rn").isNotNull(), F.col("last_rn") + k).otherwise(F.col("nxt"))
+            .cast("long").alias("nxt"),
+            (F.coalesce("n_alerts", F.lit(0)) + F.coalesce("n_new_alerts", F.lit(0))).cast("long")
+            .alias("n_alerts")))
+        state.write(f"{flag_type}_state", batch_id, updated)
+        updated = spark.read.parquet(state.path(f"{flag_type}_state", batch_id))
+        rows = numbered.select("key", "t_us", "seq", "value", "rn").join(
+            updated.select("key", "n_rows"), "key", "inner")
+        last = rows.where(F.col("rn") > F.col("n_rows") - (k - 1))
+        oldest = last.groupBy("key").agg(F.min("t_us").alias("oldest"))
+        kept = (rows.join(oldest, "key", "left")
+                .where((F.col("rn") > F.col("n_rows") - (k - 1)) | (F.col("t_us") == F.col("oldest")))
+                .select("key", "t_us", "seq", "value", "rn").dropDuplicates(["key", "rn"]))
+        state.write(f"{flag_type}_tail", batch_id, kept)
+    state.write("alerts", batch_id, parts[0].unionByName(parts[1]))
+    state.write("emit_marks", batch_id, spark.createDataFrame([(wm_us,)], _MARK))
 
 
 def alerts_result(spark: SparkSession, state_root: str, final: bool = True) -> DataFrame:
