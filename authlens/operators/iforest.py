@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from authlens.schemas import FEATURE_COLUMNS
-from authlens.session import ship_package
+from authlens.session import checkpointed, ship_package
 
 N_TREES = 100
 MAX_SAMPLES = 256
@@ -122,12 +122,13 @@ def fit(features_df: DataFrame, n_trees: int = N_TREES, max_samples: int = MAX_S
         return ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= m)
 
     rate = min(1.0, OVERSAMPLE * m / n + 32.0 / n) if n > 4 * m else 1.0
-    sample = draw(rate)
+    # At most n_trees * m rows: small enough to materialise before the checks and the fit.
+    sample = checkpointed(draw(rate))
     if rate < 1.0:
-        short = sample.groupBy("tree_id").count().where(F.col("count") < m).limit(1).count()
-        missing = sample.select("tree_id").distinct().count() < n_trees
-        if short or missing:
-            sample = draw(1.0)
+        sizes = sample.groupBy("tree_id").count()
+        stats = sizes.agg(F.count(F.lit(1)).alias("trees"), F.min("count").alias("smallest")).first()
+        if stats["trees"] < n_trees or (stats["smallest"] or 0) < m:
+            sample = checkpointed(draw(1.0))
     return (sample.select("tree_id", "_x").groupBy("tree_id")
             .applyInPandas(_tree_builder(seed, m, features), schema=FOREST_SCHEMA))
 
@@ -247,7 +248,8 @@ def score(features_df: DataFrame, forest: DataFrame, contamination: float = 0.05
     scores; pass a stored one to score new rows with a fitted model unchanged.
     Returns the scores and the offset used.
     """
-    raw = raw_scores(features_df, forest, key)
+    # One row per scored key; the quantile and the scores both read it.
+    raw = checkpointed(raw_scores(features_df, forest, key))
     if offset is None:
         offset = exact_quantile(raw, "raw", contamination)
     if offset is None:
