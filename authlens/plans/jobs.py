@@ -16,10 +16,6 @@ from authlens.operators import aggregates, anomaly, bursts, geo, reports
 from authlens.session import new_work_dir
 from authlens.sources import csv_io, event_store, tables, xml_logs
 
-REPORT_TABLES = ["alerts", "anomalies", "failures_by_ip", "failures_per_minute", "kpis",
-                 "attacker_positions", "alert_rows", "anomaly_rows"]
-DASHBOARD_TABLES = ["kpis", "alerts", "anomalies", "failures_by_ip", "failures_per_minute",
-                    "first_events"]
 
 
 def extract_events_job(spark: SparkSession, data_dir: str) -> DataFrame:

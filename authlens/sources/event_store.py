@@ -32,8 +32,15 @@ def write_partitioned_by_date(events: DataFrame, path: str) -> None:
     out.write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
-def read_partitioned_by_date(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_partitioned_by_date(spark: SparkSession, path: str, first_day: str | None = None,
+                             last_day: str | None = None) -> DataFrame:
+    """Read the date-partitioned table; day bounds prune whole partitions."""
+    df = spark.read.parquet(path)
+    if first_day is not None:
+        df = df.where(F.col("event_date") >= F.lit(first_day).cast("date"))
+    if last_day is not None:
+        df = df.where(F.col("event_date") <= F.lit(last_day).cast("date"))
+    return df
 
 
 def merge_batch(spark: SparkSession, store_path: str, batch: DataFrame, key: str = "seq") -> int:

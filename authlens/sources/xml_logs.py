@@ -16,8 +16,6 @@ Layers, each usable on its own:
 
 from __future__ import annotations
 
-import logging
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +28,6 @@ from authlens.functions.timestamps import with_event_time
 from authlens.session import ship_package
 from authlens.sources.xml_tokenizer import tokenize
 
-log = logging.getLogger(__name__)
-
 # Data names (compared case-insensitively) that carry each field.
 USER_ALIASES = ["targetusername", "username", "accountname"]
 IP_ALIASES = ["ipaddress", "ip"]
