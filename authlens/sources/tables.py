@@ -13,6 +13,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    # Minutes, hours and dates are UTC throughout.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(data_dir, name))
     # Cast to the declared types: stored instants may carry no zone, and a
     # declared schema keeps every job independent of how a file was written.
