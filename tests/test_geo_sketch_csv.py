@@ -55,3 +55,35 @@ def test_csv_round_trip_keeps_text_exact(spark):
     assert csv_io.read_csv(spark, empty, csv_io.EXTRACTED_CSV_SCHEMA).count() == 0
     part = [f for f in os.listdir(empty) if f.startswith("part-")]
     assert part and open(os.path.join(empty, part[0])).readline().startswith("timestamp,event_id")
+
+
+def test_sketched_counts_within_bounds(spark, data_root):
+    from authlens.operators import aggregates
+    from authlens.sources import tables
+    from authlens.functions.events import failed_logins
+    d = os.path.join(data_root, "sf0.01")
+    events = tables.logon_events(spark, d)
+    exact = {r.ip: r.distinct_user_count for r in aggregates.ip_failure_features(failed_logins(events)).collect()}
+    approx = {r.ip: r.distinct_user_count_approx for r in sketches.approx_ip_failure_features(events).collect()}
+    assert approx.keys() == exact.keys()
+    for ip, c in exact.items():
+        assert approx[ip] == c if c <= 100 else abs(approx[ip] - c) <= 0.05 * c
+    kpis = aggregates.report_kpis(events).first()
+    sk = sketches.approx_report_kpis(events).first()
+    assert sk.total_events == kpis.total_events and sk.total_failures == kpis.total_failures
+    assert abs(sk.unique_ips_approx - kpis.unique_ips) <= 0.05 * kpis.unique_ips
+    assert abs(sk.unique_users_approx - kpis.unique_users) <= 0.05 * kpis.unique_users
+
+
+def test_quantile_ranks_within_tolerance(spark):
+    import numpy as np
+    values = np.random.default_rng(5).exponential(size=20_000)
+    df = spark.createDataFrame([(float(v),) for v in values], "failures_per_min double")
+    got = {r.q: r.value for r in sketches.approx_quantiles(df, "failures_per_min").collect()}
+    ordered = np.sort(values)
+    n = len(values)
+    for q, v in got.items():
+        lo = np.searchsorted(ordered, v, side="left") + 1
+        hi = np.searchsorted(ordered, v, side="right")
+        assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+    assert sketches.approx_quantiles(df.limit(0), "failures_per_min").count() == 0

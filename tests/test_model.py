@@ -57,3 +57,24 @@ def test_tree_nodes_are_consistent(spark):
         assert tree.depth.max() <= 8
     leaves = nodes[nodes.feature.isna()]
     assert leaves.threshold.isna().all() and leaves.left_child.isna().all()
+
+
+def test_later_period_reuses_the_trained_forest(spark):
+    from events_builder import event, frame
+    from authlens.operators import anomaly
+    rows = []
+    seq = 0
+    # Made-up history: the same 40 addresses fail before and after the split instant.
+    for day_offset in (-3600 * 24, 3600 * 24):
+        for i in range(40):
+            for j in range(1 + i % 4):
+                rows.append(event(seq, day_offset + 60 * j, username=f"u{j}", ip=f"10.0.0.{i}"))
+                seq += 1
+    events = frame(spark, rows)
+    split = "2025-11-30T12:00:00Z"
+    later = anomaly.score_new_period(events, split).toPandas()
+    assert len(later) == 40
+    assert (later.anomaly_flag == (later.anomaly_score < 0)).all()
+    # Identical features in both periods give identical scores.
+    train_like = later.groupby(["total_failures", "distinct_user_count", "failures_per_min"]).anomaly_score.nunique()
+    assert (train_like == 1).all()
