@@ -7,7 +7,9 @@ invalid addresses and addresses without a match are 'Unknown' at (0.0, 0.0).
 Plan: the distinct valid addresses are expanded once per distinct prefix
 length and equi-joined with the prefix table on (length, prefix text), so
 the lookup is a hash join rather than a scan of the table per address.  The
-prefix table is broadcast only after its row count is checked.
+prefix table is broadcast only after its row count is checked; the distinct
+lengths (at most the longest address text, 45) come back in the same small
+aggregate.
 """
 
 from __future__ import annotations
@@ -24,23 +26,31 @@ MAX_BROADCAST_PREFIXES = 200_000
 LOCATION_COLUMNS = ["country", "region", "city", "lat", "lon"]
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= max_rows else df
+# The longest address text (an IPv4-mapped IPv6 address) has 45 characters;
+# longer prefixes can never match.
+MAX_ADDRESS_LENGTH = 45
 
 
 def ip_locations(ips: DataFrame, prefixes: DataFrame,
                  max_broadcast_rows: int = MAX_BROADCAST_PREFIXES) -> DataFrame:
     """For a table of distinct ``ip`` values: ip, matched, country, region, city, lat, lon."""
     pref = prefixes.select(F.length("prefix").alias("plen"), "prefix", "priority", *LOCATION_COLUMNS)
-    pref = _maybe_broadcast(pref, max_broadcast_rows)
-    lengths = pref.select("plen").distinct()
+    # One small aggregate row: the table's size (checked before broadcasting)
+    # and its distinct prefix lengths (at most MAX_ADDRESS_LENGTH values).
+    info = pref.agg(F.count(F.lit(1)).alias("n"),
+                    F.collect_set(F.when(F.col("plen") <= MAX_ADDRESS_LENGTH, F.col("plen"))).alias("lens")).first()
+    if info["n"] <= max_broadcast_rows:
+        pref = F.broadcast(pref)
+    lengths = sorted(int(v) for v in info["lens"])
     valid = with_valid_ip_flag(ips.select("ip"), "ip", "_valid").where(F.col("_valid")).select("ip")
-    # One probe per (address, distinct prefix length); the lengths table is no
-    # larger than the checked prefix table.
-    probes = (valid.crossJoin(F.broadcast(lengths))
-              .where(F.length("ip") >= F.col("plen"))
-              .select("ip", "plen", F.expr("substring(ip, 1, plen)").alias("prefix")))
-    matches = probes.join(pref, ["plen", "prefix"], "inner")
+    if not lengths:
+        matches = valid.select("ip").where(F.lit(False)).join(pref, F.lit(False), "inner")
+    else:
+        # One probe per (address, distinct prefix length): an equi-join key.
+        probes = (valid.select("ip", F.explode(F.array(*[F.lit(v) for v in lengths])).alias("plen"))
+                  .where(F.length("ip") >= F.col("plen"))
+                  .select("ip", "plen", F.expr("substring(ip, 1, plen)").alias("prefix")))
+        matches = probes.join(pref, ["plen", "prefix"], "inner")
     best = matches.groupBy("ip").agg(
         F.min_by(F.struct(*LOCATION_COLUMNS), F.col("priority")).alias("loc"))
     located = best.select("ip", F.lit(True).alias("matched"), *[F.col("loc." + c).alias(c) for c in LOCATION_COLUMNS])
