@@ -33,7 +33,11 @@ MAX_ADDRESS_LENGTH = 45
 
 def ip_locations(ips: DataFrame, prefixes: DataFrame,
                  max_broadcast_rows: int = MAX_BROADCAST_PREFIXES) -> DataFrame:
-    """For a table of distinct ``ip`` values: ip, matched, country, region, city, lat, lon."""
+    """For a table of distinct ``ip`` values, the located ones: ip, matched, country, region, city, lat, lon.
+
+    Addresses without a location are absent; :func:`with_location` gives them
+    the unknown defaults.
+    """
     pref = prefixes.select(F.length("prefix").alias("plen"), "prefix", "priority", *LOCATION_COLUMNS)
     # One small aggregate row: the table's size (checked before broadcasting)
     # and its distinct prefix lengths (at most MAX_ADDRESS_LENGTH values).
@@ -53,8 +57,7 @@ def ip_locations(ips: DataFrame, prefixes: DataFrame,
         matches = probes.join(pref, ["plen", "prefix"], "inner")
     best = matches.groupBy("ip").agg(
         F.min_by(F.struct(*LOCATION_COLUMNS), F.col("priority")).alias("loc"))
-    located = best.select("ip", F.lit(True).alias("matched"), *[F.col("loc." + c).alias(c) for c in LOCATION_COLUMNS])
-    return ips.select("ip").join(located, "ip", "left")
+    return best.select("ip", F.lit(True).alias("matched"), *[F.col("loc." + c).alias(c) for c in LOCATION_COLUMNS])
 
 
 def with_location(df: DataFrame, locations: DataFrame, ip_col: str = "ip") -> DataFrame:
