@@ -1,4 +1,4 @@
-"""Events that arrive behind a watermark over event time, judged in arrival order.
+"""Events that arrive behind a watermark over event time, decided in arrival order.
 
 For each delivered event (distinct ``seq``) with a timestamp, the watermark is
 the greatest timestamp among events delivered before it, minus a delay; the
@@ -25,7 +25,7 @@ def with_watermark(events: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECON
     """One row per distinct seq: seq, timestamp, watermark (null when nothing came before).
 
     ``earlier_max_us`` is the greatest timestamp (epoch microseconds) of rows
-    that arrived before these, when they are judged as one micro-batch of a stream.
+    that arrived before these, when they are checked as one micro-batch of a stream.
     """
     rows = (events.select("seq", "timestamp").dropDuplicates(["seq"])
             .withColumn("_blk", bucket_of(F.col("seq"), block))

@@ -1,6 +1,6 @@
 """Streaming jobs over delivered logon events, read as a stream in arrival (seq) order.
 
-Every job judges lateness the same way: an event is late when its timestamp
+Every job decides lateness the same way: an event is late when its timestamp
 is more than ten minutes behind the newest timestamp delivered before it.
 The greatest timestamp seen so far is carried between micro-batches; inside
 a micro-batch the running maximum follows ``seq``.  Late events are written
@@ -44,7 +44,7 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, handler) -> None:
     query.awaitTermination()
 
 
-def _judge(state: BatchState, batch: DataFrame, batch_id: int, delay_seconds: float):
+def _split_late(state: BatchState, batch: DataFrame, batch_id: int, delay_seconds: float):
     """Write this batch's late rows and new maximum; return (on-time rows, watermark after, before)."""
     spark = batch.sparkSession
     before = state.read("maxts", MAXTS, before=batch_id).agg(F.max("max_us")).first()[0]
@@ -81,7 +81,7 @@ def kpis_handler(state_root: str, delay_seconds: float = lateness.DEFAULT_DELAY_
         spark = batch.sparkSession
         state = BatchState(spark, state_root)
         batch = batch.persist()
-        _judge(state, batch, batch_id, delay_seconds)
+        _split_late(state, batch, batch_id, delay_seconds)
         state.write("totals", batch_id, batch.agg(
             F.count(F.lit(1)).cast("long").alias("events"),
             F.count_if(F.col("event_id") == FAILED_LOGON).cast("long").alias("failures")))
@@ -114,7 +114,7 @@ def features_handler(state_root: str, delay_seconds: float = lateness.DEFAULT_DE
         spark = batch.sparkSession
         state = BatchState(spark, state_root)
         batch = batch.persist()
-        _judge(state, batch, batch_id, delay_seconds)
+        _split_late(state, batch, batch_id, delay_seconds)
         fails = batch.where(F.col("event_id") == FAILED_LOGON)
         state.write("ip_parts", batch_id, fails.groupBy("ip").agg(
             F.count(F.lit(1)).cast("long").alias("n"),
@@ -153,7 +153,7 @@ def per_minute_handler(state_root: str, delay_seconds: float = lateness.DEFAULT_
         spark = batch.sparkSession
         state = BatchState(spark, state_root)
         batch = batch.persist()
-        on_time, wm_after, _ = _judge(state, batch, batch_id, delay_seconds)
+        on_time, wm_after, _ = _split_late(state, batch, batch_id, delay_seconds)
         counts = (on_time.where((F.col("event_id") == FAILED_LOGON) & F.col("timestamp").isNotNull())
                   .groupBy(F.date_trunc("minute", "timestamp").alias("minute"))
                   .agg(F.count(F.lit(1)).cast("long").alias("failures")))
@@ -200,7 +200,7 @@ def alerts_handler(state_root: str, delay_seconds: float = lateness.DEFAULT_DELA
         spark = batch.sparkSession
         state = BatchState(spark, state_root)
         batch = batch.persist()
-        on_time, wm_after, _ = _judge(state, batch, batch_id, delay_seconds)
+        on_time, wm_after, _ = _split_late(state, batch, batch_id, delay_seconds)
         state.write("failures", batch_id, on_time.where(F.col("event_id") == FAILED_LOGON))
         if wm_after is not None and batch_id % emit_every == emit_every - 1:
             _emit_alerts(state, batch_id, wm_after)
