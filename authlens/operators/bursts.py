@@ -365,6 +365,14 @@ def _rule_alerts(events: DataFrame, flag_type: str, key: str, value: str, rule:
 RULE_KINDS = (("ip", "ip", "username"), ("username", "username", "ip"))
 
 
+def rule_alerts(events: DataFrame, flag_type: str, rule: BurstRule | None = None,
+                with_samples: bool = True, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Alerts of one rule kind ('ip' or 'username'), by default with its sample lists."""
+    _, key, value = next(k for k in RULE_KINDS if k[0] == flag_type)
+    return _rule_alerts(events, flag_type, key, value, rule or default_rule(flag_type),
+                        bucket_seconds, with_samples)
+
+
 def default_rule(flag_type: str) -> BurstRule:
     return (BurstRule(IP_THRESHOLD, IP_WINDOW_SECONDS) if flag_type == "ip"
             else BurstRule(USER_THRESHOLD, USER_WINDOW_SECONDS))

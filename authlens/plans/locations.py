@@ -32,7 +32,7 @@ def failures_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_with_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address alerts with the flagged address's location."""
-    alerts = bursts.bruteforce_alerts(tables.logon_events(spark, data_dir))
+    alerts = bursts.rule_alerts(tables.logon_events(spark, data_dir), "ip")
     return geo.alerts_with_locations(alerts, tables.geo_prefixes(spark, data_dir))
 
 
@@ -89,3 +89,18 @@ placed AS (
 SELECT country, region, city, count(*) AS failures, count(DISTINCT ip) AS distinct_ips
 FROM placed GROUP BY country, region, city
 """
+
+
+def _alerts_with_locations_sql() -> str:
+    from authlens.plans.detection import _IP_WALK
+    located = _LOCATED.replace("WHERE event_id = 4625 AND (", "WHERE (")
+    return f"""
+WITH RECURSIVE {_IP_WALK}, {located}
+SELECT a.flag_value, a.alert_no, a.first_seen, a.last_seen, s.samples AS sample_users,
+       {_PLACE}
+FROM alerts_ip a JOIN samples_ip s USING (alert_no, flag_value)
+LEFT JOIN loc ON loc.ip = a.flag_value
+"""
+
+
+ALERTS_WITH_LOCATIONS_SQL = _alerts_with_locations_sql()
