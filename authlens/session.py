@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files of intermediate results once they are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -67,7 +69,10 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession, folder: str | None = None) -> None:
     """Make this package importable on executors by adding it as a zip to the session.
 
-    Clusters that install the package on every node do not need this.
+    The archive carries only code; Spark's file server copies it to every
+    executor.  It is written under the shared root when that is a local or
+    mounted path, otherwise into a driver-side folder as ``--py-files`` would
+    be.  Clusters that install the package on every node do not need this.
     """
     import os
     import shutil
@@ -77,8 +82,15 @@ def ship_package(spark: SparkSession, folder: str | None = None) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = folder or tempfile.mkdtemp(prefix="authlens-pkg-")
-    archive = shutil.make_archive(os.path.join(target, "authlens"), "zip",
+    if folder is None:
+        root = shared_root(spark)
+        local_root = root[len("file:"):] if root.startswith("file:") else root
+        if "://" not in local_root:
+            folder = os.path.join(local_root, f"authlens-code-{uuid.uuid4().hex[:12]}")
+            os.makedirs(folder, exist_ok=True)
+        else:
+            folder = tempfile.mkdtemp(prefix="authlens-code-")
+    archive = shutil.make_archive(os.path.join(folder, "authlens"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="authlens")
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
