@@ -81,34 +81,39 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 # the smallest candidate at least k rows later, until none is left.
 
 def _burst_walk_sql(flag_type: str, key: str, value: str, k: int, window_seconds: int,
-                    source: str = "logon_events") -> str:
+                    source: str = "logon_events", name: str | None = None) -> str:
+    return _walk_body(flag_type, key, value, k, window_seconds, source).replace(
+        "_{KIND}", "_" + (name or flag_type))
+
+
+def _walk_body(flag_type: str, key: str, value: str, k: int, window_seconds: int, source: str) -> str:
     return f"""
-f_{flag_type} AS (
+f_{{KIND}} AS (
   SELECT {key} AS key, timestamp AS t, seq, {value} AS value FROM {source}
   WHERE event_id = 4625 AND timestamp IS NOT NULL AND {key} <> ''),
-n_{flag_type} AS (
+n_{{KIND}} AS (
   SELECT *, row_number() OVER (PARTITION BY key ORDER BY t, seq) AS rn,
          lag(t, {k - 1}) OVER (PARTITION BY key ORDER BY t, seq) AS first_t
-  FROM f_{flag_type}),
-c_{flag_type} AS (
-  SELECT * FROM n_{flag_type}
+  FROM f_{{KIND}}),
+c_{{KIND}} AS (
+  SELECT * FROM n_{{KIND}}
   WHERE first_t IS NOT NULL AND t - first_t <= INTERVAL {window_seconds} SECOND),
-acc_{flag_type}(key, rn) AS (
-  SELECT key, min(rn) FROM c_{flag_type} GROUP BY key
+acc_{{KIND}}(key, rn) AS (
+  SELECT key, min(rn) FROM c_{{KIND}} GROUP BY key
   UNION ALL
-  SELECT a.key, (SELECT min(c.rn) FROM c_{flag_type} c WHERE c.key = a.key AND c.rn >= a.rn + {k})
-  FROM acc_{flag_type} a
-  WHERE EXISTS (SELECT 1 FROM c_{flag_type} c WHERE c.key = a.key AND c.rn >= a.rn + {k})),
-alerts_{flag_type} AS (
+  SELECT a.key, (SELECT min(c.rn) FROM c_{{KIND}} c WHERE c.key = a.key AND c.rn >= a.rn + {k})
+  FROM acc_{{KIND}} a
+  WHERE EXISTS (SELECT 1 FROM c_{{KIND}} c WHERE c.key = a.key AND c.rn >= a.rn + {k})),
+alerts_{{KIND}} AS (
   SELECT '{flag_type}' AS flag_type, a.key AS flag_value,
          row_number() OVER (PARTITION BY a.key ORDER BY a.rn) AS alert_no,
          c.first_t AS first_seen, c.t AS last_seen, {k} AS count
-  FROM acc_{flag_type} a JOIN c_{flag_type} c ON c.key = a.key AND c.rn = a.rn),
-samples_{flag_type} AS (
+  FROM acc_{{KIND}} a JOIN c_{{KIND}} c ON c.key = a.key AND c.rn = a.rn),
+samples_{{KIND}} AS (
   SELECT alert_no, flag_value, list(value ORDER BY t, seq) AS samples FROM (
     SELECT al.alert_no, al.flag_value, n.value, n.t, n.seq,
            row_number() OVER (PARTITION BY al.flag_value, al.alert_no, n.value ORDER BY n.t, n.seq) AS first_k
-    FROM alerts_{flag_type} al JOIN n_{flag_type} n
+    FROM alerts_{{KIND}} al JOIN n_{{KIND}} n
       ON n.key = al.flag_value AND n.t BETWEEN al.first_seen AND al.last_seen)
   WHERE first_k = 1
   GROUP BY alert_no, flag_value)"""
@@ -222,6 +227,20 @@ UNION ALL
 SELECT 1, '-', '-', '-', '-', '-', 'No alerts detected' WHERE NOT EXISTS (SELECT 1 FROM rows)
 """
 
+def _sweep_sql() -> str:
+    parts, walks = [], []
+    for flag_type, key, value in (("ip", "ip", "username"), ("username", "username", "ip")):
+        for k in (3, 5, 10):
+            for minutes in (1, 2, 5, 10):
+                name = f"{flag_type}_{k}_{minutes}"
+                walks.append(_burst_walk_sql(flag_type, key, value, k, minutes * 60, name=name))
+                parts.append(f"SELECT '{flag_type}' AS flag_type, {k} AS threshold, {minutes} AS window_minutes, "
+                             f"(SELECT count(*) FROM alerts_{name}) AS alerts")
+    return "WITH RECURSIVE " + ",".join(walks) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+ALERT_THRESHOLD_SWEEP_SQL = _sweep_sql()
+
 FAILED_LOGINS_SQL = """
 SELECT seq, timestamp, username, ip, status FROM logon_events WHERE event_id = 4625
 """
