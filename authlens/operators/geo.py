@@ -111,3 +111,10 @@ def alerts_with_locations(alerts: DataFrame, prefixes: DataFrame) -> DataFrame:
         "flag_value", "alert_no", "first_seen", "last_seen", "sample_users")
     ips = ip_alerts.select(F.col("flag_value").alias("ip")).distinct()
     return with_location(ip_alerts, ip_locations(ips, prefixes), ip_col="flag_value")
+
+
+def alert_geo_summary(located_alerts: DataFrame) -> DataFrame:
+    """Address alerts per UTC day and place: day, country, region, alerts, addresses."""
+    return located_alerts.groupBy(F.to_date("last_seen").alias("day"), "country", "region").agg(
+        F.count(F.lit(1)).cast("long").alias("alerts"),
+        F.count_distinct("flag_value").cast("long").alias("addresses"))

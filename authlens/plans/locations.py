@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from authlens.operators import bursts, geo
 from authlens.sources import tables
@@ -36,6 +37,13 @@ def alerts_with_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.alerts_with_locations(alerts, tables.geo_prefixes(spark, data_dir))
 
 
+def alert_geo_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address alerts per day, country and region, to see where bursts come from over time."""
+    alerts = bursts.rule_alerts(tables.logon_events(spark, data_dir), "ip", with_samples=False)
+    located = geo.alerts_with_locations(alerts.withColumn("sample_users", F.array()), tables.geo_prefixes(spark, data_dir))
+    return geo.alert_geo_summary(located)
+
+
 # Reference SQL (DuckDB dialect).  Stored addresses are canonical text, so the
 # validity test only needs the dotted IPv4, expanded IPv6 and mapped forms.
 _OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -104,3 +112,19 @@ LEFT JOIN loc ON loc.ip = a.flag_value
 
 
 ALERTS_WITH_LOCATIONS_SQL = _alerts_with_locations_sql()
+
+
+def _alert_geo_summary_sql() -> str:
+    from authlens.plans.detection import _IP_WALK
+    located = _LOCATED.replace("WHERE event_id = 4625 AND (", "WHERE (")
+    return f"""
+WITH RECURSIVE {_IP_WALK}, {located},
+placed AS (
+  SELECT a.flag_value, CAST(a.last_seen AS DATE) AS day, {_PLACE}
+  FROM alerts_ip a LEFT JOIN loc ON loc.ip = a.flag_value)
+SELECT day, country, region, count(*) AS alerts, count(DISTINCT flag_value) AS addresses
+FROM placed GROUP BY day, country, region
+"""
+
+
+ALERT_GEO_SUMMARY_SQL = _alert_geo_summary_sql()
