@@ -21,9 +21,14 @@ of one key, however hot the key is:
    row per bucket) to find each bucket's real entry state.
 5. Accepted rows are the candidates ``e, e+k, ...`` of each run; alert numbers
    come from running sums over bucket and run counts.
+6. Each alert carries its ``k`` counted rows from the numbering window; only
+   alerts with rows tied at their first or last instant join back to the
+   failures, by (key, instant), to complete their sample lists.
 
 Several parameter pairs (k, w) can be evaluated in one pass; each row of the
-result carries its ``param_id``.
+result carries its ``param_id``.  A stream continues a key's numbering and
+consuming state from an earlier run by passing its last rows (``prior``) and
+per-key counters (``base``).
 """
 
 from __future__ import annotations
