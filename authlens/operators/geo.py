@@ -48,13 +48,13 @@ def ip_locations(ips: DataFrame, prefixes: DataFrame,
     lengths = sorted(int(v) for v in info["lens"])
     valid = with_valid_ip_flag(ips.select("ip"), "ip", "_valid").where(F.col("_valid")).select("ip")
     if not lengths:
-        matches = valid.select("ip").where(F.lit(False)).join(pref, F.lit(False), "inner")
-    else:
-        # One probe per (address, distinct prefix length): an equi-join key.
-        probes = (valid.select("ip", F.explode(F.array(*[F.lit(v) for v in lengths])).alias("plen"))
-                  .where(F.length("ip") >= F.col("plen"))
-                  .select("ip", "plen", F.expr("substring(ip, 1, plen)").alias("prefix")))
-        matches = probes.join(pref, ["plen", "prefix"], "inner")
+        # An empty prefix table locates nothing.
+        lengths = [0]
+    # One probe per (address, distinct prefix length): an equi-join key.
+    probes = (valid.select("ip", F.explode(F.array(*[F.lit(v) for v in lengths])).alias("plen"))
+              .where(F.length("ip") >= F.col("plen"))
+              .select("ip", "plen", F.expr("substring(ip, 1, plen)").alias("prefix")))
+    matches = probes.join(pref, ["plen", "prefix"], "inner")
     best = matches.groupBy("ip").agg(
         F.min_by(F.struct(*LOCATION_COLUMNS), F.col("priority")).alias("loc"))
     return best.select("ip", F.lit(True).alias("matched"), *[F.col("loc." + c).alias(c) for c in LOCATION_COLUMNS])
