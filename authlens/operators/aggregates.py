@@ -16,17 +16,17 @@ def trailing_lookback(events: DataFrame, window_minutes: float | None = 60) -> D
     """Failures at or after ``latest - window``; ``latest`` is the newest failure overall.
 
     Rows without a timestamp are dropped.  ``None`` or 0 turns the filter off
-    (all failures, null times included).  The anchor is one aggregated row,
-    joined to every failure as a broadcast of exactly one row.
+    (all failures, null times included).  The anchor is one aggregated value;
+    as a literal bound the filter reaches the Parquet scan.
     """
     fails = failed_logins(events)
     if not window_minutes:
         return fails
-    latest = fails.agg(F.max("timestamp").alias("_latest"))
-    cutoff_us = F.unix_micros(F.col("_latest")) - F.lit(int(round(window_minutes * MICROS_PER_MINUTE)))
-    return (fails.crossJoin(F.broadcast(latest))
-            .where(F.unix_micros("timestamp") >= cutoff_us)
-            .drop("_latest"))
+    latest = fails.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    if latest is None:
+        return fails.where(F.lit(False))
+    cutoff_us = latest - int(round(window_minutes * MICROS_PER_MINUTE))
+    return fails.where(F.col("timestamp") >= F.timestamp_micros(F.lit(cutoff_us)))
 
 
 def ip_failure_features(fails: DataFrame) -> DataFrame:
@@ -109,7 +109,8 @@ def dashboard_kpis(events: DataFrame, alert_total: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("total_events"),
         F.count_if(F.col("event_id") == FAILED_LOGON).cast("long").alias("failed_logins"),
         F.count_distinct("ip").cast("long").alias("unique_ips"))
-    return totals.crossJoin(F.broadcast(alert_total.select("alerts")))
+    alerts = alert_total.select("alerts").first()[0]
+    return totals.withColumn("alerts", F.lit(alerts or 0).cast("long"))
 
 
 def failures_in_time_order(events: DataFrame) -> DataFrame:

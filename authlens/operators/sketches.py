@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from authlens.functions.events import FAILED_LOGON, failed_logins
-from authlens.session import ship_package
+from authlens.session import checkpointed, ship_package
 
 LG_NOM_ENTRIES = 14
 QUANTILE_ACCURACY = 10_000
@@ -92,11 +92,13 @@ def heavy_hitters(keys: DataFrame, support: float = 0.01, capacity: int | None =
         capacity = int(np.ceil(4.0 / support))
     partial = keys.select("ip").mapInPandas(_misra_gries(capacity), _MG_SCHEMA)
     merged = partial.groupBy("ip").agg(F.sum("cnt").alias("est"), F.sum("n").alias("n"))
-    total = merged.agg(F.sum("n").alias("total"))
+    # Summaries are small (at most ``capacity`` counters per partition): keep them once.
+    merged = checkpointed(merged)
+    total = merged.agg(F.sum("n")).first()[0] or 0
     err = 1.0 / (capacity + 1)
     # Estimates undercount by at most err * N; report at (support - err) * N.
-    return (merged.where(F.col("n") == 0).crossJoin(F.broadcast(total))
-            .where(F.col("est") >= (F.lit(support - err)) * F.col("total"))
+    return (merged.where(F.col("n") == 0)
+            .where(F.col("est") >= F.lit((support - err) * total))
             .select("ip", F.col("est").cast("long").alias("failures_est")))
 
 

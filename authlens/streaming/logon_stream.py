@@ -97,9 +97,10 @@ def kpis_result(spark: SparkSession, state_root: str) -> DataFrame:
     totals = state.read("totals", _TOTALS).agg(
         F.coalesce(F.sum("events"), F.lit(0)).cast("long").alias("total_events"),
         F.coalesce(F.sum("failures"), F.lit(0)).cast("long").alias("total_failures"))
-    ips = state.read("ips", _VALUE).agg(F.count(F.lit(1)).cast("long").alias("unique_ips"))
-    users = state.read("users", _VALUE).agg(F.count(F.lit(1)).cast("long").alias("unique_users"))
-    return totals.crossJoin(ips).crossJoin(users)
+    ips = state.read("ips", _VALUE).count()
+    users = state.read("users", _VALUE).count()
+    return totals.select("*", F.lit(ips).cast("long").alias("unique_ips"),
+                         F.lit(users).cast("long").alias("unique_users"))
 
 
 # -- per-address features ----------------------------------------------------------
