@@ -115,10 +115,10 @@ def dashboard_kpis(events: DataFrame, alert_total: DataFrame) -> DataFrame:
 
 def failures_in_time_order(events: DataFrame) -> DataFrame:
     """Failures numbered in (timestamp, nulls last, seq) order overall and per address."""
-    # Copies of one event (same seq) are identical; a copy index makes both
-    # numberings put them in the same order.
+    # Copies of one event (same seq) are identical; a per-row id breaks their
+    # ties the same way in both numberings, without grouping the copies.
     fails = failed_logins(events).select("seq", "timestamp", "ip", "username").withColumn(
-        "_copy", F.row_number().over(Window.partitionBy("seq").orderBy("seq")))
+        "_copy", F.monotonically_increasing_id())
     order = [F.col("timestamp").asc_nulls_last(), F.col("seq").asc(), F.col("_copy").asc()]
     numbered = bucketed_row_number(fails, "order_no", [], time_order_buckets(), order)
     numbered = bucketed_row_number(numbered, "ip_order_no", ["ip"], time_order_buckets(), order)
