@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from authlens.functions.events import FAILED_LOGON, failed_logins
-from authlens.operators.numbering import bucket_of, bucketed_row_number, time_order_buckets
+from authlens.operators.numbering import (bucket_of, bucketed_ranges, bucketed_row_number, expand_weighted,
+                                          time_order_buckets)
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -114,15 +115,23 @@ def dashboard_kpis(events: DataFrame, alert_total: DataFrame) -> DataFrame:
 
 
 def failures_in_time_order(events: DataFrame) -> DataFrame:
-    """Failures numbered in (timestamp, nulls last, seq) order overall and per address."""
-    # Copies of one event (same seq) are identical; a per-row id breaks their
-    # ties the same way in both numberings, without grouping the copies.
-    fails = failed_logins(events).select("seq", "timestamp", "ip", "username").withColumn(
-        "_copy", F.monotonically_increasing_id())
-    order = [F.col("timestamp").asc_nulls_last(), F.col("seq").asc(), F.col("_copy").asc()]
-    numbered = bucketed_row_number(fails, "order_no", [], time_order_buckets(), order)
-    numbered = bucketed_row_number(numbered, "ip_order_no", ["ip"], time_order_buckets(), order)
-    return numbered.select("seq", "timestamp", "ip", "username", "order_no", "ip_order_no")
+    """Failures numbered in (timestamp, nulls last, seq) order overall and per address.
+
+    Copies of one event (same seq) are identical, so they are counted first
+    and numbered as one row standing for its copies; the copies are expanded
+    again in bounded blocks.  However many copies an event has, no window
+    holds more than the distinct events of one minute.
+    """
+    fails = failed_logins(events)
+    events_once = fails.groupBy("seq", "timestamp", "ip", "username").agg(
+        F.count(F.lit(1)).cast("long").alias("_copies"))
+    order = [F.col("timestamp").asc_nulls_last(), F.col("seq").asc()]
+    numbered = bucketed_ranges(events_once, "_first", [], time_order_buckets(), order, "_copies")
+    numbered = bucketed_ranges(numbered, "_ip_first", ["ip"], time_order_buckets(), order, "_copies")
+    copies = expand_weighted(numbered, "_copies", "_j")
+    return copies.select("seq", "timestamp", "ip", "username",
+                         (F.col("_first") + F.col("_j")).alias("order_no"),
+                         (F.col("_ip_first") + F.col("_j")).alias("ip_order_no"))
 
 
 def deduplicate_events(events: DataFrame) -> DataFrame:

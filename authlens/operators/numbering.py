@@ -70,3 +70,41 @@ def bucketed_row_number(df: DataFrame, name: str, partition_cols: Sequence[str],
     if keep_range is not None:
         out = out.where(F.col(name).between(keep_range[0], keep_range[1]))
     return out
+
+
+def bucketed_ranges(df: DataFrame, name: str, partition_cols: Sequence[str],
+                    bucket_exprs: Sequence[Column], order_cols: Sequence[Column],
+                    weight: str) -> DataFrame:
+    """Like :func:`bucketed_row_number` for rows standing for ``weight`` identical rows each.
+
+    Adds ``name``: the 1-based number of the first of a row's ``weight`` rows
+    in the order; the row's numbers run from there to ``name + weight - 1``.
+    """
+    part = list(partition_cols)
+    bnames = [f"_b{i}" for i in range(len(bucket_exprs))]
+    with_b = df.select("*", *[b.alias(n) for b, n in zip(bucket_exprs, bnames)])
+    counts = with_b.groupBy(*part, *bnames).agg(F.sum(weight).alias("_n"))
+    before = Window.partitionBy(*part).orderBy(*bnames) if part else Window.orderBy(*bnames)
+    offsets = counts.select(
+        *part, *bnames,
+        F.coalesce(F.sum("_n").over(before.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"))
+    joined = with_b.join(offsets, on=part + bnames, how="inner")
+    inner = Window.partitionBy(*part, *bnames).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("_off") + F.coalesce(F.sum(weight).over(inner), F.lit(0)) + 1
+    return joined.withColumn(name, first.cast("long")).drop("_off", *bnames)
+
+
+def expand_weighted(df: DataFrame, weight: str, index: str, block: int = 1 << 20) -> DataFrame:
+    """One row per unit of ``weight`` with ``index`` 0..weight-1, generated in blocks.
+
+    A row standing for many copies first becomes one row per block of at
+    most ``block`` copies, the blocks are spread over the cluster, and each
+    block is expanded there, so no task or array holds a whole hot group.
+    """
+    blocks = df.select("*", F.explode(F.sequence(F.lit(0), F.ceil(F.col(weight) / block).cast("long") - 1))
+                       .alias("_blk"))
+    spread = blocks.repartition(F.col("_blk"), *[F.col(c) for c in df.columns[:1]])
+    lo = F.col("_blk") * block
+    hi = F.least(F.col(weight), lo + block) - 1
+    return spread.select("*", F.explode(F.sequence(lo, hi)).alias(index)).drop("_blk")
