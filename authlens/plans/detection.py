@@ -175,29 +175,6 @@ SELECT count(*) AS total_events, count_if(event_id = 4625) AS failed_logins,
 FROM logon_events
 """
 
-_ON_TIME = """
-on_time AS (
-  SELECT * FROM logon_events WHERE seq NOT IN (
-    SELECT seq FROM (
-      SELECT seq, timestamp,
-             max(timestamp) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-               - INTERVAL 10 MINUTE AS watermark
-      FROM (SELECT DISTINCT seq, timestamp FROM logon_events))
-    WHERE timestamp < watermark))"""
-
-STREAMING_BRUTEFORCE_ALERTS_SQL = f"""
-WITH RECURSIVE {_ON_TIME},
-{_burst_walk_sql("ip", "ip", "username", 5, 120, "on_time")},
-{_burst_walk_sql("username", "username", "ip", 5, 600, "on_time")},
-alerts AS (
-  SELECT a.*, [a.flag_value] AS sample_ips, s.samples AS sample_users
-  FROM alerts_ip a JOIN samples_ip s USING (alert_no, flag_value)
-  UNION ALL
-  SELECT a.*, s.samples AS sample_ips, [a.flag_value] AS sample_users
-  FROM alerts_username a JOIN samples_username s USING (alert_no, flag_value))
-SELECT * FROM alerts
-"""
-
 def _utc_text_sql(col: str) -> str:
     return (f"strftime({col}, '%Y-%m-%d %H:%M:%S') || CASE WHEN epoch_us({col}) % 1000000 <> 0 "
             f"THEN '.' || lpad(CAST(epoch_us({col}) % 1000000 AS VARCHAR), 6, '0') ELSE '' END || '+00:00'")

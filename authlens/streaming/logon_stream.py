@@ -288,22 +288,3 @@ def alerts_result(spark: SparkSession, state_root: str, final: bool = True) -> D
         _emit_alerts(state, last + 1, None)
     return state.read("alerts", schemas.ALERTS)
 
-
-# Reference SQL (DuckDB dialect): what each stream holds once it has caught up.
-
-_LATE_SEQ = """
-late AS (
-  SELECT seq FROM (
-    SELECT seq, timestamp,
-           max(timestamp) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-             - INTERVAL 10 MINUTE AS watermark
-    FROM (SELECT DISTINCT seq, timestamp FROM logon_events))
-  WHERE timestamp < watermark)"""
-
-STREAMING_FAILURES_PER_MINUTE_SQL = f"""
-WITH {_LATE_SEQ}
-SELECT date_trunc('minute', timestamp) AS minute, count(*) AS failures
-FROM logon_events
-WHERE event_id = 4625 AND timestamp IS NOT NULL AND seq NOT IN (SELECT seq FROM late)
-GROUP BY 1
-"""
