@@ -2,12 +2,12 @@
 
 1. Counters over all n-grams tell common ones from rare ones.  Two similar
    sets must share one of the rarest quarter of their n-grams, so documents
-   that share none of these never meet.  Documents connected by shared rare
-   n-grams form a neighbourhood.
-2. Inside a neighbourhood each set is a point: its n-grams are hashed into
-   groups and counted.  An R-tree over the points bounds the overlap of a set
-   with a whole node by the sum of the smaller counts.
-3. Pairs that pass the bound are compared exactly.
+   that share none of these never meet.
+2. Each set is also a point: its n-grams are hashed into groups and counted.
+   Among the sets that share a rare n-gram, an R-tree over the points bounds
+   the overlap of a set with a whole node by the sum of the smaller counts.
+   Sets connected by pairs that pass the bound form a neighbourhood.
+3. Inside a neighbourhood, pairs that pass the bound are compared exactly.
 
 Documents with equal sets count as one throughout.  Neighbourhoods of more
 than ``PART_ROWS`` sets are dealt into parts, and each pair of parts is
@@ -33,11 +33,11 @@ WORDS = 5
 LEAST_PERCENT = 75
 COUNTERS = 1 << 22
 #: Groups that n-grams are hashed into: the dimensions of the R-tree.
-GROUPS = 128
+GROUPS = 512
 NODE_ROWS = 16
 PART_ROWS = 1000
 #: A task takes about so many documents that share one n-gram; more are dealt to several.
-SHARED_ROWS = 20_000
+SHARED_ROWS = 5_000
 #: Neighbourhood members up to this number are sent to every executor (16 bytes each), more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -117,13 +117,19 @@ def _counters(texts: DataFrame) -> np.ndarray:
 def _names(batches):
     for batch in chunks(batches):
         sets = shingle_sets(batch.column("text"))
+        points = [zlib.compress(p.astype("<i4").tobytes(), 1) for p in _points(sets)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_name(s) if len(s) else None for s in sets], pa.int64())],
-            ["doc_id", "n_shingles", "name"])
+            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_name(s) if len(s) else None for s in sets], pa.int64()),
+             pa.array(points, pa.binary())], ["doc_id", "n_shingles", "name", "point"])
 
 
-def _neighbours(texts: DataFrame) -> DataFrame:
-    """Edges (``a``, ``b``) that connect the names of all sets sharing a rare n-gram."""
+def _points(sets: list[np.ndarray]) -> np.ndarray:
+    """How many members of each set fall into each group."""
+    return np.stack([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]).astype(np.int32)
+
+
+def _neighbours(texts: DataFrame, points: DataFrame) -> DataFrame:
+    """Edges (``a``, ``b``) that connect the names of all sets that share a rare n-gram and may be similar."""
     shared = texts.sparkSession.sparkContext.broadcast(_counters(texts))
 
     def rarest(batches):
@@ -145,50 +151,79 @@ def _neighbours(texts: DataFrame) -> DataFrame:
                 part = (name.view(np.uint64) % (1 + often // SHARED_ROWS).astype(np.uint64)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(part), pa.array(name)], ["gram", "part", "name"])
 
-    def connect(batches):
-        """Connect each name with the first of its n-gram and part; pass that one on where there are more parts."""
-        last, first = None, 0
-        for batch in batches:
-            gram, part, name = (batch.column(c).to_numpy() for c in ("gram", "part", "name"))
-            if not len(gram):
-                continue
-            new = np.append(last != (gram[0], part[0]), (gram[1:] != gram[:-1]) | (part[1:] != part[:-1]))
-            start = np.maximum.accumulate(np.where(new, np.arange(len(gram)), -1))
-            head = np.where(start >= 0, name[start], first)
-            last, first = (gram[-1], part[-1]), head[-1]
-            pairs = np.unique(np.stack([name, head])[:, name != head], axis=1)
-            often = new & (shared.value[(gram.view(np.uint64) % np.uint64(COUNTERS)).astype(np.int64)] >= SHARED_ROWS)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(pairs[0], name[often])), pa.array(np.append(pairs[1], gram[often])),
-                 pa.array(np.append(np.zeros(len(pairs[0]), bool), np.ones(int(often.sum()), bool)))], ["a", "b", "is_gram"])
-
-    found = (texts.select("text").mapInArrow(rarest, "gram long, part int, name long").repartition("gram", "part")
-             .sortWithinPartitions("gram", "part", "name").mapInArrow(connect, "a long, b long, is_gram boolean"))
-    found = checkpointed(found.distinct())
-    heads = found.where("is_gram").select("a", F.col("b").alias("gram"))
-    across = heads.join(heads.groupBy("gram").agg(F.min("a").alias("b")), "gram").select("a", "b")
-    return found.where("not is_gram").select("a", "b").unionByName(across)
+    def share(batches):
+        """Names that share an n-gram, as rows of a group named after its members.
+
+        Where an n-gram's names are dealt into parts, each is an edge to the
+        first of its part instead, and the firsts are passed on with the n-gram.
+        """
+        for table in whole_groups(batches, "gram"):
+            gram, part, name = (table.column(c).to_numpy() for c in ("gram", "part", "name"))
+            new = np.append(True, (gram[1:] != gram[:-1]) | (part[1:] != part[:-1]))
+            once = new | np.append(True, name[1:] != name[:-1])
+            gram, name, new = gram[once], name[once], new[once]
+            start = np.flatnonzero(new)
+            run = np.cumsum(new) - 1
+            often = shared.value[(gram[start].view(np.uint64) % np.uint64(COUNTERS)).astype(np.int64)] >= SHARED_ROWS
+            members = np.add.reduceat(mix(name), start).view(np.int64)
+            several = np.diff(np.append(start, len(name))) > 1
+            for kind, rows, other in ((0, (several & ~often)[run], members[run]), (1, (several & often)[run] & ~new, name[start][run]),
+                                      (2, often[run] & new, gram)):
+                yield pa.RecordBatch.from_arrays([pa.array(name[rows]), pa.array(other[rows]), pa.array(np.full(int(rows.sum()), kind, np.int32))],
+                                                 ["name", "other", "kind"])
+
+    def link(batches):
+        for table in whole_groups(batches, "other"):
+            other, name = table.column("other").to_numpy(), table.column("name").to_numpy()
+            points = np.stack([np.frombuffer(zlib.decompress(p), "<i4") for p in table.column("point").to_pylist()])
+            a, b = [], []
+            for start, end in group_bounds(other):
+                first = CountTree(points[start:end]).neighbourhoods()
+                a.append(name[start:end])
+                b.append(name[start:end][first])
+            a, b = np.concatenate(a), np.concatenate(b)
+            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+
+    found = checkpointed(texts.select("text").mapInArrow(rarest, "gram long, part int, name long").repartition("gram", "part")
+                         .sortWithinPartitions("gram", "part", "name").mapInArrow(share, "name long, other long, kind int").distinct())
+    near = (found.where("kind = 0").join(points, "name").select("name", "other", "point")
+            .repartition("other").sortWithinPartitions("other").mapInArrow(link, "a long, b long"))
+    firsts = found.where("kind = 2")
+    across = firsts.join(firsts.groupBy("other").agg(F.min("name").alias("b")), "other").select(F.col("name").alias("a"), "b")
+    return near.unionByName(found.where("kind = 1").select(F.col("name").alias("a"), F.col("other").alias("b"))).unionByName(across)
 
 
 class CountTree:
     """An R-tree over count vectors, packed by size: leaves of ``NODE_ROWS`` points and one level of boxes."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        self.sizes = np.array([len(s) for s in sets])
-        self.points = np.stack([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]).astype(np.int32)
+    def __init__(self, points: np.ndarray):
+        self.points, self.sizes = points, points.sum(axis=1)
         self.order = np.argsort(self.sizes, kind="stable")
-        starts = np.arange(0, len(sets), NODE_ROWS)
+        starts = np.arange(0, len(points), NODE_ROWS)
         self.boxes = np.maximum.reduceat(self.points[self.order], starts, axis=0)
         self.smallest = self.sizes[self.order][starts]
 
-    def near(self, row: int) -> np.ndarray:
-        """Rows whose overlap with ``row`` may be large enough, judging by the counts."""
+    def near(self, row: int, wanted: np.ndarray) -> np.ndarray:
+        """Those of the ``wanted`` rows whose overlap with ``row`` may be large enough, judging by the counts."""
         point, size = self.points[row], self.sizes[row]
         nodes = np.flatnonzero(_enough(np.minimum(self.boxes, point).sum(axis=1), size + self.smallest))
         rows = (nodes[:, None] * NODE_ROWS + np.arange(NODE_ROWS)).ravel()
         rows = self.order[rows[rows < len(self.order)]]
+        rows = rows[wanted[rows]]
         return rows[_enough(np.minimum(self.points[rows], point).sum(axis=1), size + self.sizes[rows])]
 
+    def neighbourhoods(self) -> np.ndarray:
+        """For each row the first one it is connected to by pairs that pass the bound."""
+        first, left = np.arange(len(self.points)), np.ones(len(self.points), dtype=bool)
+        for row in range(len(self.points)):
+            if left[row]:
+                left[row], waiting = False, [row]
+                while waiting and left.any():
+                    found = self.near(waiting.pop(), left)
+                    first[found], left[found] = row, False
+                    waiting.extend(found.tolist())
+        return first
+
 
 def _enough(shared: np.ndarray, both: np.ndarray) -> np.ndarray:
     """Whether ``shared`` of ``both`` sets' members together reach the similarity."""
@@ -197,13 +232,12 @@ def _enough(shared: np.ndarray, both: np.ndarray) -> np.ndarray:
 
 def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
     """For each set the first one it is connected to by links."""
-    tree = CountTree(sets)
+    tree = CountTree(_points(sets))
     bounds = np.concatenate([[0], np.cumsum(tree.sizes)])
     distinct, member = np.unique(np.concatenate(sets), return_inverse=True)
     links, present = np.zeros((len(sets), len(sets)), dtype=bool), np.zeros(len(distinct), dtype=bool)
     for row in range(len(sets)):
-        rows = tree.near(row)
-        rows = rows[rows > row]
+        rows = tree.near(row, np.arange(len(sets)) > row)
         if len(rows):
             own = member[bounds[row]:bounds[row + 1]]
             present[own] = True
@@ -243,8 +277,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     prepare_session(documents.sparkSession)
     texts = only(documents, "doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
-    named = checkpointed(texts.mapInArrow(_names, f"doc_id {kind}, n_shingles long, name long"))
-    near = connected_components(_neighbours(texts))
+    named = checkpointed(texts.mapInArrow(_names, f"doc_id {kind}, n_shingles long, name long, point binary"))
+    points = named.where("name is not null").groupBy("name").agg(F.first("point").alias("point"))
+    near = connected_components(_neighbours(texts, points))
     sizes = near.groupBy("component").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     members = (named.join(near.withColumnRenamed("node", "name"), "name").groupBy("name", "component").agg(F.min("doc_id").alias("doc_id"))
                .join(sizes, "component").select("doc_id", "component", "parts", F.pmod(F.hash("name"), F.col("parts")).alias("part")))
