@@ -26,13 +26,13 @@ BETWEEN_SPACES = bytes(32 if b in b" \t\n\r\x0b\x0c" else b for b in _LOWER)
 BETWEEN_SPACES_CASED = bytes(32 if b in b" \t\n\r\x0b\x0c" else b for b in range(256))
 
 #: Text that one Python step holds at once.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 
 def prepare_session(spark: SparkSession) -> None:
     """Let executors import this package and bound Arrow batches by bytes, not only by rows."""
     ship_package(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(2 * CHUNK_BYTES))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(CHUNK_BYTES))
 
 
 def chunks(batches: Iterator[pa.RecordBatch], text_column: str = "text") -> Iterator[pa.RecordBatch]:
