@@ -22,9 +22,9 @@ from authlens.functions.text import strip_ws
 PLACEHOLDERS = ["", "-", "127.0.0.1", "::1"]
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_RE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+IPV4_RE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 _HEX_GROUP = r"[0-9a-f]{1,4}"
-_GROUPS_RE = rf"^({_HEX_GROUP}(:{_HEX_GROUP})*)?$"
+_GROUPS_RE = rf"^({_HEX_GROUP}(:{_HEX_GROUP})*)?\z"
 _MAPPED_PREFIX = "0000:0000:0000:0000:0000:ffff:"
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TIME_RE = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-           r"(\.([0-9]+))?(Z|([+-])([0-9]{2}):([0-9]{2}))?$")
+           r"(\.([0-9]+))?(Z|([+-])([0-9]{2}):([0-9]{2}))?\z")
 
 
 def with_event_time(df: DataFrame, src: str, dst: str) -> DataFrame:

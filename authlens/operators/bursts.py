@@ -322,8 +322,8 @@ def sample_lists(alerts: DataFrame, numbered: DataFrame) -> DataFrame:
 
     An alert's rows are its ``k`` counted rows, carried with the alert, plus
     any rows tied with its first or last instant.  Only alerts with such ties
-    join back to the failures, by (key, instant), so the work stays
-    proportional to the alerts.
+    join back to the failures, by (key, instant), where equal values of one
+    instant count as one row however many failures carry them.
     """
     values = lambda rows: F.array_distinct(F.transform(F.array_sort(rows), lambda r: r["value"]))
     plain = alerts.where(~F.col("tie")).select("key", "alert_no", values(F.col("win")).alias("samples"))
@@ -331,7 +331,7 @@ def sample_lists(alerts: DataFrame, numbered: DataFrame) -> DataFrame:
     own = tied.select("key", "alert_no", F.explode("win").alias("r")).select("key", "alert_no", "r.*")
     ends = (tied.select("key", "alert_no",
                         F.explode(F.array_distinct(F.array("first_us", "last_us"))).alias("t_us"))
-            .join(numbered.select("key", "t_us", "seq", "value"), ["key", "t_us"], "inner")
+            .join(numbered.groupBy("key", "t_us", "value").agg(F.min("seq").alias("seq")), ["key", "t_us"], "inner")
             .select("key", "alert_no", "t_us", "seq", "value"))
     extended = (own.unionByName(ends).groupBy("key", "alert_no")
                 .agg(values(F.collect_list(F.struct("t_us", "seq", "value"))).alias("samples")))

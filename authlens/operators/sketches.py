@@ -97,7 +97,7 @@ def heavy_hitters(keys: DataFrame, support: float = 0.01, capacity: int | None =
     total = merged.agg(F.sum("n")).first()[0] or 0
     err = 1.0 / (capacity + 1)
     # Estimates undercount by at most err * N; report at (support - err) * N.
-    return (merged.where(F.col("n") == 0)
+    return (merged.where(F.col("ip").isNotNull())
             .where(F.col("est") >= F.lit((support - err) * total))
             .select("ip", F.col("est").cast("long").alias("failures_est")))
 

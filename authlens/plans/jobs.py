@@ -24,6 +24,11 @@ def extract_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_store.extract_and_store(files, new_work_dir(spark, "events"))
 
 
+def extract_encoded_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract a folder of exported files in mixed encodings, store the event table and return it."""
+    return event_store.extract_and_store(tables.event_files(spark, data_dir), new_work_dir(spark, "encoded-events"))
+
+
 def parsed_events_csv_to(files: DataFrame, csv_path: str) -> DataFrame:
     """Parse a log folder, write the six parsed columns as one headed CSV, read it back."""
     spark = files.sparkSession
@@ -92,7 +97,7 @@ def partitioned_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     events = ev.classify_event_type(tables.logon_events(spark, data_dir)).select(
         "seq", "timestamp", "event_id", "event_type", "username", "ip", "status", "raw_event")
     event_store.write_partitioned_by_date(events, path)
-    return event_store.read_partitioned_by_date(spark, path).select(
+    return event_store.read_partitioned_by_date(spark, path, events.schema).select(
         "seq", "timestamp", "event_id", "event_type", "username", "ip", "status", "raw_event",
         "event_date")
 

@@ -7,14 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC instants, adaptive execution with skew
-# handling, and Arrow batches small enough for whole log files per row.
+# handling, and Arrow batches bounded by bytes, as a row may hold a whole log file.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
     "spark.ui.enabled": "false",
     # Remove checkpoint files of intermediate results once they are no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

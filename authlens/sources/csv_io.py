@@ -42,7 +42,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     ``single_file`` produces one part file (a header is written even with no
     rows); otherwise every task writes its own part, for large tables.
     """
-    out = df.coalesce(1) if single_file else df
+    # The shuffle keeps the work above it in as many tasks as before; only writing is done by one.
+    out = df.repartition(1) if single_file else df
     writer = out.write.mode("overwrite")
     for k, v in _WRITE_OPTIONS.items():
         writer = writer.option(k, v)

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from authlens import schemas
 from authlens.sources import files as fsx
@@ -29,13 +30,15 @@ def write_partitioned_by_date(events: DataFrame, path: str) -> None:
     (default) partition.
     """
     out = events.withColumn("event_date", F.to_date("timestamp"))
-    out.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    # Each day goes to a few tasks, so a day has a few files and not one from every task.
+    salt = F.pmod(F.xxhash64(*events.columns), F.lit(16))
+    out.repartition("event_date", salt).write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
-def read_partitioned_by_date(spark: SparkSession, path: str, first_day: str | None = None,
+def read_partitioned_by_date(spark: SparkSession, path: str, schema: T.StructType, first_day: str | None = None,
                              last_day: str | None = None) -> DataFrame:
-    """Read the date-partitioned table; day bounds prune whole partitions."""
-    df = spark.read.parquet(path)
+    """Read the date-partitioned table of rows with ``schema``; day bounds prune whole partitions."""
+    df = spark.read.schema(T.StructType([*schema.fields, T.StructField("event_date", T.DateType())])).parquet(path)
     if first_day is not None:
         df = df.where(F.col("event_date") >= F.lit(first_day).cast("date"))
     if last_day is not None:
@@ -65,21 +68,25 @@ def merge_batch(spark: SparkSession, store_path: str, batch: DataFrame, key: str
 
 
 def extract_and_store(files: DataFrame, table_path: str) -> DataFrame:
-    """Extract a log folder into the classified event table and store it (replacing).
+    """Extract a log folder into the classified event table and store it.
 
-    Rejected files are logged by count and written beside the table as
-    ``<table>_rejected``.  Returns the stored rows read back.
+    The table replaces an earlier one only when it has rows.  Each rejected
+    file is logged, and all are written beside the table as
+    ``<table>_rejected``.  Returns the extracted rows read back.
     """
     spark = files.sparkSession
     parsed = xml_logs.parse_files(xml_logs.folder_files(files)).cache()
     rejected = parsed.where(~F.col("well_formed")).select("path", "file_id")
     events = xml_logs.classify(_ingest_parsed(parsed))
-    events.write.mode("overwrite").parquet(table_path)
+    found = not events.isEmpty()
+    if found:
+        events.write.mode("overwrite").parquet(table_path)
     rejected.write.mode("overwrite").parquet(table_path.rstrip("/") + "_rejected")
-    n_bad = spark.read.parquet(table_path.rstrip("/") + "_rejected").count()
-    if n_bad:
-        log.warning("%d log files are not well-formed and were skipped", n_bad)
+    for row in spark.read.parquet(table_path.rstrip("/") + "_rejected").toLocalIterator():
+        log.warning("skipped, not well-formed: %s", row.path)
     parsed.unpersist()
+    if not found:
+        return spark.createDataFrame([], schemas.EXTRACTED_EVENTS)
     return spark.read.schema(schemas.EXTRACTED_EVENTS).parquet(table_path)
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens import schemas
+from authlens.session import ship_package
+from authlens.sources.encodings import document_text
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,3 +36,10 @@ def event_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered address-prefix location table."""
     return _read(spark, data_dir, "geo_prefixes", schemas.GEO_PREFIXES)
+
+
+def event_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder of exported log files in the shape of :func:`event_xml`, decoded from their raw bytes."""
+    ship_package(spark)
+    files = spark.read.parquet(table_path(data_dir, "event_files")).withColumn("content", document_text("content"))
+    return files.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.EVENT_XML.fields])

@@ -63,7 +63,7 @@ def tokenize(content: str | None, fragment: bool) -> tuple[bool, list[dict]]:
         return False, []
     body = content.encode("utf-8")
     data = _WRAP_OPEN + body + _WRAP_CLOSE if fragment else body
-    parser = expat.ParserCreate(namespace_separator=" ")
+    parser = expat.ParserCreate("utf-8", " ")  # the text is decoded already, whatever it declares
     stack: list[_Node] = []
     events: list[dict] = []
 

@@ -280,11 +280,14 @@ def _emit_alerts(state: BatchState, batch_id: int, wm_us: int | None) -> None:
     state.write("emit_marks", batch_id, spark.createDataFrame([(wm_us,)], _MARK))
 
 
-def alerts_result(spark: SparkSession, state_root: str, final: bool = True) -> DataFrame:
-    """Emitted alerts; with ``final`` (the stream has caught up) the remaining ones are emitted too."""
+def finish_alerts(spark: SparkSession, state_root: str) -> None:
+    """Emit the alerts still held back for late events.  Only for a stream that has ended."""
     state = BatchState(spark, state_root)
-    if final:
-        last = max([int(p.rsplit("=", 1)[1]) for p in state.batches("maxts")], default=-1)
-        _emit_alerts(state, last + 1, None)
-    return state.read("alerts", schemas.ALERTS)
+    last = max([int(p.rsplit("=", 1)[1]) for p in state.batches("maxts")], default=-1)
+    _emit_alerts(state, last + 1, None)
+
+
+def alerts_result(spark: SparkSession, state_root: str) -> DataFrame:
+    """The alerts emitted so far.  Reading changes nothing."""
+    return BatchState(spark, state_root).read("alerts", schemas.ALERTS)
 

@@ -23,15 +23,19 @@ def model(times, k, w):
     return out
 
 
-def test_reference_burst_one_alert_after_reset(spark):
-    rows = [event(i, 20 * i, username=f"user{i}") for i in range(6)]
-    rows.append(event(6, 600, event_id=4624, username="victim", ip="198.51.100.10"))
+def test_burst_gives_one_alert_and_starts_anew(spark):
+    rows = [event(i, 13 * i, username=f"guest{i}", ip="192.0.2.44") for i in range(8)]
+    rows.append(event(8, 500, event_id=4624, username="guest1", ip="192.0.2.45"))
     got = [r for r in _alerts(spark, rows) if r.flag_type == "ip"]
-    assert len(got) == 1
-    a = got[0]
-    assert a.flag_value == "203.0.113.50" and a["count"] == 5 and a.alert_no == 1
-    assert a.first_seen == NAIVE and a.last_seen == NAIVE + timedelta(seconds=80)
-    assert a.sample_users == [f"user{i}" for i in range(5)] and a.sample_ips == ["203.0.113.50"]
+    assert [(r.flag_value, r.alert_no, r["count"], r.first_seen, r.last_seen) for r in got] == [
+        ("192.0.2.44", 1, 5, NAIVE, NAIVE + timedelta(seconds=52))]
+    assert got[0].sample_users == [f"guest{i}" for i in range(5)] and got[0].sample_ips == ["192.0.2.44"]
+
+
+def test_failures_tied_at_one_instant(spark):
+    rows = [event(i, 0, username=f"u{i % 2}") for i in range(12)]
+    got = [r for r in _alerts(spark, rows) if r.flag_type == "ip"]
+    assert [(r.alert_no, r.sample_users) for r in got] == [(1, ["u0", "u1"]), (2, ["u0", "u1"])]
 
 
 def test_window_bound_is_inclusive(spark):

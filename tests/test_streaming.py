@@ -73,4 +73,7 @@ def test_late_rows_side_table_and_alerts(spark):
     assert late.count() > 0
     assert _same(logon_stream.late_side_table(spark, state).select("seq"), late.select("seq"))
     expected = bursts.bruteforce_alerts(lateness.on_time_events(events))
+    before = logon_stream.alerts_result(spark, state).count()
+    assert logon_stream.alerts_result(spark, state).count() == before
+    logon_stream.finish_alerts(spark, state)
     assert _same(logon_stream.alerts_result(spark, state), expected)
