@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from authlens.functions.events import FAILED_LOGON, failed_logins
 from authlens.operators.numbering import (bucket_of, bucketed_ranges, bucketed_row_number, expand_weighted,
-                                          time_order_buckets)
+                                          ordered_row_number, time_order_buckets)
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -53,14 +53,12 @@ def ip_failure_features(fails: DataFrame) -> DataFrame:
 def failures_by_ip(events: DataFrame) -> DataFrame:
     """Failures per address with rank_no (busiest first, then address in binary order).
 
-    The ranking is bucketed by (count, address prefix) so that no single task
-    sorts all addresses.
+    The ranking is cut into ranges of (count, address) so that no single task
+    sorts all addresses, or all those with one failure.
     """
     counts = failed_logins(events).groupBy("ip").agg(F.count(F.lit(1)).cast("long").alias("failures"))
-    ranked = bucketed_row_number(
-        counts, "rank_no", [],
-        [-F.col("failures"), F.substring("ip", 1, 3)],
-        [F.col("failures").desc(), F.col("ip").asc()])
+    ranked = ordered_row_number(
+        counts, "rank_no", [F.col("failures").desc(), F.col("ip").asc()])
     return ranked.select("ip", "failures", "rank_no")
 
 

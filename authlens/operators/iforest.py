@@ -20,10 +20,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from authlens.operators.numbering import bucketed_ranges, range_buckets
 from authlens.schemas import FEATURE_COLUMNS
 from authlens.session import checkpointed, ship_package
 
@@ -204,9 +205,9 @@ def raw_scores(features_df: DataFrame, forest: DataFrame, key: str = "ip",
 def exact_quantile(values: DataFrame, col: str, q: float, accuracy: int = 1_000_000) -> float | None:
     """Linearly interpolated ``q`` quantile of ``col``, computed exactly.
 
-    An approximate quantile brackets the two order statistics needed; only
-    the distinct values inside the bracket (with their counts) reach the
-    driver.  The bracket widens until it provably holds both ranks.
+    An approximate quantile brackets the two order statistics needed, and the
+    bracket widens until it provably holds both.  The distinct values inside
+    are numbered on the cluster; only the two wanted ones are fetched.
     """
     n = values.count()
     if n == 0:
@@ -227,16 +228,15 @@ def exact_quantile(values: DataFrame, col: str, q: float, accuracy: int = 1_000_
         if below <= lo_rank and below + inside > hi_rank:
             break
         eps *= 8
-    inner = (values.where(F.col(col).between(va, vb)).groupBy(col).count()
-             .orderBy(col).collect())
-    def at(rank: int) -> float:
-        seen = below
-        for r in inner:
-            seen += r["count"]
-            if rank < seen:
-                return float(r[col])
-        return float(inner[-1][col])
-    lo_v, hi_v = at(lo_rank), at(hi_rank)
+    inner = values.where(F.col(col).between(va, vb)).groupBy(col).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = bucketed_ranges(range_buckets(inner, [F.col(col)]), "_first", [], [F.col("_range")],
+                               [F.col(col)], "_copies")
+
+    def holds(rank: int) -> Column:
+        return F.lit(rank - below + 1).between(F.col("_first"), F.col("_first") + F.col("_copies") - 1)
+
+    found = numbered.where(holds(lo_rank) | holds(hi_rank)).agg(F.min(col), F.max(col)).first()
+    lo_v, hi_v = float(found[0]), float(found[1])
     return lo_v + (h - lo_rank) * (hi_v - lo_v)
 
 

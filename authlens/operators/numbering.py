@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from authlens.session import checkpointed
+
 MICROS_PER_MINUTE = 60_000_000
 # Rows without a timestamp are bucketed by their sequence number instead.
 SEQ_BUCKET = 1_000_000
@@ -72,6 +74,22 @@ def bucketed_row_number(df: DataFrame, name: str, partition_cols: Sequence[str],
     return out
 
 
+def range_buckets(df: DataFrame, order_cols: Sequence[Column]) -> DataFrame:
+    """``df``, stored, with ``_range``: a bucket of about equal size that agrees with the order.
+
+    The bounds are sampled over the whole sort key, so one value with most of
+    the rows is cut at the columns after it.
+    """
+    return checkpointed(df.repartitionByRange(*order_cols).withColumn("_range", F.spark_partition_id()))
+
+
+def ordered_row_number(df: DataFrame, name: str, order_cols: Sequence[Column],
+                       keep_range: tuple[int, int] | None = None) -> DataFrame:
+    """Add ``name`` = 1-based row number over all rows, in buckets from :func:`range_buckets`."""
+    return bucketed_row_number(range_buckets(df, order_cols), name, [], [F.col("_range")],
+                               order_cols, keep_range).drop("_range")
+
+
 def bucketed_ranges(df: DataFrame, name: str, partition_cols: Sequence[str],
                     bucket_exprs: Sequence[Column], order_cols: Sequence[Column],
                     weight: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authlens.operators.numbering import bucketed_row_number
+from authlens.operators.numbering import ordered_row_number
 from authlens.session import checkpointed
 
 
@@ -27,9 +27,8 @@ def alert_report_rows(alerts: DataFrame) -> DataFrame:
     With no alerts, a single placeholder row ('-' five times, 'No alerts detected').
     """
     alerts = checkpointed(alerts)
-    numbered = bucketed_row_number(
-        alerts, "row_no", [], [F.col("flag_type"), F.substring("flag_value", 1, 2)],
-        [F.col("flag_type"), F.col("flag_value"), F.col("alert_no")])
+    numbered = ordered_row_number(
+        alerts, "row_no", [F.col("flag_type"), F.col("flag_value"), F.col("alert_no")])
     rows = numbered.select(
         "row_no", F.col("flag_type").alias("type"), F.col("flag_value").alias("value"),
         _utc_text("first_seen").alias("first_seen"), _utc_text("last_seen").alias("last_seen"),
@@ -51,8 +50,7 @@ def anomaly_report_rows(scored: DataFrame) -> DataFrame:
     Java's formatter rounds half away from zero on the value's shortest
     decimal form, so 1.125 gives '1.13'.
     """
-    scored = checkpointed(scored)
-    numbered = bucketed_row_number(scored, "row_no", [], [F.substring("ip", 1, 2)], [F.col("ip")])
+    numbered = ordered_row_number(checkpointed(scored), "row_no", [F.col("ip")])
     return numbered.select(
         "row_no", "ip",
         F.col("total_failures").cast("string").alias("total_failures"),

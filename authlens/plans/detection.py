@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from authlens.functions import events as ev
 from authlens.operators import aggregates, bursts
-from authlens.operators.numbering import bucketed_row_number
+from authlens.operators.numbering import ordered_row_number
 from authlens.session import checkpointed
 from authlens.sources import tables
 
@@ -57,11 +57,8 @@ def page_of_alerts(alerts: DataFrame, page: int = 0, size: int = PAGE_SIZE) -> D
     """Alerts numbered by (flag_type, flag_value, alert_no); only the requested page is kept."""
     first, last = page * size + 1, (page + 1) * size
     alerts = checkpointed(alerts)
-    numbered = bucketed_row_number(
-        alerts, "row_no", [],
-        [F.col("flag_type"), F.substring("flag_value", 1, 2)],
-        [F.col("flag_type"), F.col("flag_value"), F.col("alert_no")],
-        keep_range=(first, last))
+    numbered = ordered_row_number(
+        alerts, "row_no", [F.col("flag_type"), F.col("flag_value"), F.col("alert_no")], keep_range=(first, last))
     return numbered.select("row_no", *alerts.columns)
 
 
