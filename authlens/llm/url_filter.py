@@ -52,7 +52,9 @@ def segment(names: DataFrame, counts: DataFrame) -> DataFrame:
     total = counts.agg(F.sum("n")).first()[0] or 1
     pieces = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start")).select(
         "name", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("start") + 1))).alias("size"))
-    known = pieces.withColumn("piece", F.expr("substring(name, start, size)")).join(counts, "piece", "left")
+    # Single letters stay even where unknown, so that every name keeps a row.
+    known = (pieces.withColumn("piece", F.expr("substring(name, start, size)")).join(counts, "piece", "left")
+             .where("n is not null or size = 1"))
     lattices = known.groupBy("name").agg(F.collect_list(F.struct("start", "size", "n")).alias("pieces"))
 
     def search(batches):
@@ -65,16 +67,22 @@ def segment(names: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _best_split(name: str, counts: dict[tuple[int, int], int | None], total: int) -> list[str]:
-    best: list[tuple[float, list[str]]] = [(0.0, [])]
+    """The cheapest words that make up ``name``; of equally cheap ways, the one with the shorter last word."""
+    unknown = [math.log(total) + size * math.log(10) for size in range(LONGEST_WORD + 1)]
+    costs, sizes = [0.0], [0]
     for end in range(1, len(name) + 1):
         ways = []
         for size in range(1, min(end, LONGEST_WORD) + 1):
             n = counts.get((end - size + 1, size))
-            cost = math.log(total / n) if n else math.log(total) + size * math.log(10)
-            score, words = best[end - size]
-            ways.append((score + cost, [*words, name[end - size:end]]))
-        best.append(min(ways))
-    return best[-1][1]
+            ways.append((costs[end - size] + (math.log(total / n) if n else unknown[size]), size))
+        cost, size = min(ways)
+        costs.append(cost)
+        sizes.append(size)
+    words, end = [], len(name)
+    while end:
+        words.append(name[end - sizes[end]:end])
+        end -= sizes[end]
+    return words[::-1]
 
 
 def _fitting_rule(urls: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
