@@ -6,24 +6,23 @@ window ``w``: number the key's failures 1..n in (timestamp, seq) order.  Row
 is at least ``k`` rows after the row that raised the key's previous alert.
 An alert therefore consumes its ``k`` failures.
 
-Distributed plan, built so that no task ever holds more than one time bucket
-of one key, however hot the key is:
-
-1. Failures are cut into (key, time bucket) partitions.  Each partition also
-   receives the last ``w`` of the previous bucket, so ``lag(t, k-1)`` inside
-   the partition is exact for every owned row.  A running sum over the small
-   per-bucket count table turns local row numbers into the key's global ones.
-2. Consecutive candidates collapse into runs ``[lo, hi]``.
-3. Inside a bucket, accepting from a run is arithmetic (every ``k``-th row
-   from an entry point), so the bucket is folded once for each of the ``k``
-   possible entry states.  That gives a ``k``-entry transfer table per bucket.
-4. Per key, the transfer tables are chained over the key's buckets (one small
-   row per bucket) to find each bucket's real entry state.
+Distributed plan, built so that no task ever holds more than one range of rows,
+however hot a key or a single instant of it is:
+
+1. Failures are cut into ranges of about equal size, sampled over (key,
+   timestamp, seq, copy).  A running sum over the small table of range sizes
+   turns local row numbers into the key's global ones.  Where a key goes on
+   from one range to the next, the times of its last ``k-1`` rows go along.
+2. Consecutive candidates form runs ``[lo, hi]``; only these bounds go on.
+3. Inside a range, accepting from a run is arithmetic (every ``k``-th row
+   from an entry point), so the range is folded once for each of the ``k``
+   possible entry states.  That gives a ``k``-entry transfer table per range.
+4. Per key, the transfer tables are chained over the key's ranges (one small
+   row per range) to find each range's real entry state.
 5. Accepted rows are the candidates ``e, e+k, ...`` of each run; alert numbers
-   come from running sums over bucket and run counts.
-6. Each alert carries its ``k`` counted rows from the numbering window; only
-   alerts with rows tied at their first or last instant join back to the
-   failures, by (key, instant), to complete their sample lists.
+   come from running sums over range and run counts.
+6. Only accepted alerts fetch their ``k`` rows; their sample lists come from
+   one row per (key, instant, value).
 
 Several parameter pairs (k, w) can be evaluated in one pass; each row of the
 result carries its ``param_id``.  A stream continues a key's numbering and
@@ -44,7 +43,7 @@ from pyspark.sql import types as T
 
 from authlens.functions.events import failed_logins
 from authlens.operators.grouped import map_sorted_groups
-from authlens.operators.numbering import bucket_of
+from authlens.operators.numbering import range_buckets
 from authlens.session import checkpointed, ship_package
 
 MICROS = 1_000_000
@@ -53,8 +52,6 @@ IP_THRESHOLD = 5
 IP_WINDOW_SECONDS = 120
 USER_THRESHOLD = 5
 USER_WINDOW_SECONDS = 600
-# Width of the time buckets that bound each task's share of a hot key.
-DEFAULT_BUCKET_SECONDS = 3600
 
 
 @dataclass(frozen=True)
@@ -81,58 +78,48 @@ def key_failures(events: DataFrame, key: str, value: str) -> DataFrame:
                     F.col(value).alias("value")))
 
 
-def number_failures(fails: DataFrame, rules: Sequence[BurstRule],
-                    bucket_us: int, with_samples: bool = False,
+def number_failures(fails: DataFrame, rules: Sequence[BurstRule], ranges: int | None = None,
                     prior: DataFrame | None = None, base: DataFrame | None = None) -> DataFrame:
-    """Step 1: global row numbers per key and, per rule, the time ``k-1`` rows back.
+    """Step 1: global row numbers per key and, per threshold, the time ``k-1`` rows back.
 
-    Output: key, b, rn, t_us, seq, value and ``first_us_<p>`` for each rule p
-    (null when there are fewer than k rows or the row k-1 back is too old to
-    matter).  With ``with_samples``, also ``win_<p>``, the k rows ending at
-    this one, and ``tie_<p>``, whether a row outside them shares the first or
-    last instant (rows at one instant always share a bucket).
+    Output: key, b (the range), rn, t_us, seq, value and ``first_us_<k>`` for
+    each threshold k (null when there are fewer than k rows).  ``ranges`` sets
+    the number of ranges; by default Spark chooses it by the size of the data.
 
     To continue an earlier numbering (a stream), ``prior`` holds each key's
     last rows before ``fails`` (key, t_us, seq, value) and ``base`` the
     number of rows already numbered per key (key, n_rows).
     """
-    max_w = max(r.window_us for r in rules)
-    width = max(bucket_us, max_w, 1)
-    owned = fails.withColumn("b", bucket_of(F.col("t_us"), width)).withColumn("own", F.lit(1))
-    every = owned
+    thresholds = sorted({r.threshold for r in rules})
+    reach = thresholds[-1] - 1
+    order = [F.col("t_us"), F.col("seq"), F.col("copy")]
+    # Copies of one event differ only in ``copy``, which lets a range end between them.
+    rows = range_buckets(fails.withColumn("copy", F.monotonically_increasing_id()), [F.col("key"), *order], ranges)
+    rows = rows.withColumn("b", F.col("_range").cast("long")).drop("_range")
+    by_range = Window.partitionBy("key").orderBy("b")
+    sizes = (rows.groupBy("key", "b").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("goes_on", F.lead("b").over(by_range).isNotNull()))
+    back = F.row_number().over(Window.partitionBy("key", "b").orderBy(F.desc("t_us")))
+    last = (rows.join(sizes.where("goes_on").select("key", "b"), ["key", "b"], "left_semi")
+            .withColumn("back", back).where(F.col("back") <= reach).select("key", "b", "t_us"))
     if prior is not None:
-        every = owned.unionByName(prior.select("key", "t_us", "seq", "value")
-                                  .withColumn("b", bucket_of(F.col("t_us"), width))
-                                  .withColumn("own", F.lit(0)))
-    # The last max_w of each bucket is also sent to the next bucket as context.
-    context = (every.where(F.col("t_us") >= (F.col("b") + 1) * width - max_w)
-               .withColumn("b", F.col("b") + 1).withColumn("own", F.lit(0)))
-    counts = owned.groupBy("key", "b").agg(F.count(F.lit(1)).alias("n"))
-    offsets = counts.select(
-        "key", "b",
-        F.coalesce(F.sum("n").over(Window.partitionBy("key").orderBy("b")
-                                   .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).cast("long").alias("offset"))
+        last = last.unionByName(prior.select("key", F.lit(-1).cast("long").alias("b"), "t_us"))
+    times = last.groupBy("key", "b").agg(F.sort_array(F.collect_list("t_us")).alias("times"))
+    before = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.join(times, ["key", "b"], "full").select(
+        "key", "b", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
+        F.flatten(F.collect_list("times").over(by_range.rowsBetween(-max(reach, 1), -1))).alias("earlier")
+    ).where("n is not null").drop("n")
     if base is not None:
-        offsets = (offsets.join(base.select("key", "n_rows"), "key", "left")
-                   .select("key", "b", (F.col("offset") + F.coalesce("n_rows", F.lit(0))).alias("offset")))
-    rows = every.unionByName(context).join(offsets, ["key", "b"], "inner")
-    w = Window.partitionBy("key", "b").orderBy("t_us", "seq")
-    cols = [F.col("key"), F.col("b"),
-            (F.col("offset") + F.sum("own").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .cast("long").alias("rn"),
-            F.col("t_us"), F.col("seq"), F.col("value"), F.col("own")]
-    for p, rule in enumerate(rules):
-        k = rule.threshold
-        first = F.lag("t_us", k - 1).over(w)
-        cols.append(first.alias(f"first_us_{p}"))
-        if with_samples:
-            cols.append(F.collect_list(F.struct("t_us", "seq", "value"))
-                        .over(w.rowsBetween(-(k - 1), 0)).alias(f"win_{p}"))
-            cols.append((F.coalesce(F.lag("t_us", k).over(w) == first, F.lit(False))
-                         | F.coalesce(F.lead("t_us", 1).over(w) == F.col("t_us"), F.lit(False)))
-                        .alias(f"tie_{p}"))
-    return rows.select(*cols).where(F.col("own") == 1).drop("own")
+        starts = (starts.join(base.select("key", "n_rows"), "key", "left")
+                  .withColumn("offset", F.col("offset") + F.coalesce("n_rows", F.lit(0))).drop("n_rows"))
+    w = Window.partitionBy("key", "b").orderBy(*order)
+    local = rows.join(starts, ["key", "b"]).select(
+        "*", F.row_number().over(w).alias("at"), *[F.lag("t_us", k - 1).over(w).alias(f"lag_{k}") for k in thresholds])
+    return local.select(
+        "key", "b", (F.col("offset") + F.col("at")).cast("long").alias("rn"), "t_us", "seq", "value",
+        *[F.coalesce(f"lag_{k}", F.get("earlier", F.size("earlier") + F.col("at") - k)).alias(f"first_us_{k}")
+          for k in thresholds])
 
 
 def _fold(lo: np.ndarray, hi: np.ndarray, k: int, nxt: int) -> tuple[list[int], int]:
@@ -156,7 +143,6 @@ _RUN_TABLE = T.StructType([
     T.StructField("param_id", T.IntegerType()),
     T.StructField("key", T.StringType()),
     T.StructField("b", T.LongType()),
-    T.StructField("grp", T.LongType()),
     T.StructField("lo", T.LongType()),
     T.StructField("hi", T.LongType()),
     T.StructField("c0", T.LongType()),
@@ -166,7 +152,7 @@ _RUN_TABLE = T.StructType([
 
 
 def _transfer_tables(thresholds: dict[int, int]):
-    """Per (rule, key, bucket): each run's entry row and the bucket's exit for every entry state."""
+    """Per (rule, key, range): each run's entry row and the range's exit for every entry state."""
     def process(pdf: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
         lo_all = pdf["lo"].to_numpy(dtype=np.int64)
         hi_all = pdf["hi"].to_numpy(dtype=np.int64)
@@ -183,7 +169,7 @@ def _transfer_tables(thresholds: dict[int, int]):
                 entries_col.append([per_state[s][0][j] for s in range(k)])
             c0s.extend([c0] * (z - a))
             exits_col.extend([exits] * (z - a))
-        out = pdf[["param_id", "key", "b", "grp", "lo", "hi"]].copy()
+        out = pdf[["param_id", "key", "b", "lo", "hi"]].copy()
         out["c0"] = c0s
         out["entry_by_state"] = entries_col
         out["exit_by_state"] = exits_col
@@ -200,7 +186,7 @@ _ENTRY_TABLE = T.StructType([
 
 
 def _chain_buckets(pdf: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-    """Per (rule, key), walk the buckets in time order and pick each one's entry state."""
+    """Per (rule, key), walk the ranges in time order and pick each one's entry state."""
     c0s = pdf["c0"].to_numpy()
     exits = pdf["exit_by_state"].tolist()
     inits = pdf["init"].tolist() if "init" in pdf.columns else [None] * len(pdf)
@@ -216,55 +202,55 @@ def _chain_buckets(pdf: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
                          "b": pdf["b"].to_numpy(), "state": states})
 
 
+def candidate_runs(numbered: DataFrame, rules: Sequence[BurstRule]) -> DataFrame:
+    """Step 2: first and last row of each run of candidates (param_id, key, b, lo, hi)."""
+    w = Window.partitionBy("key", "b").orderBy("rn")
+    every = range(len(rules))
+    flags = numbered.select("key", "b", "rn", *[
+        F.coalesce(F.col("t_us") - F.col(f"first_us_{r.threshold}") <= r.window_us, F.lit(False)).alias(f"is_{p}")
+        for p, r in enumerate(rules)])
+    bounds = flags.select("key", "b", "rn", *[
+        column for p in every for column in (
+            (F.col(f"is_{p}") & ~F.lag(f"is_{p}", 1, False).over(w)).alias(f"opens_{p}"),
+            (F.col(f"is_{p}") & ~F.lead(f"is_{p}", 1, False).over(w)).alias(f"closes_{p}"))])
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    runs = bounds.select("key", "b", F.array(*[
+        F.struct(F.lit(p).alias("param_id"), F.col(f"closes_{p}").alias("closes"),
+                 F.last(F.when(F.col(f"opens_{p}"), F.col("rn")), ignorenulls=True).over(so_far).alias("lo"),
+                 F.col("rn").alias("hi")) for p in every]).alias("runs"))
+    return (runs.select("key", "b", F.explode(F.filter("runs", lambda r: r["closes"])).alias("r"))
+            .select("r.param_id", "key", "b", "r.lo", "r.hi"))
+
+
 def accepted_runs(numbered: DataFrame, rules: Sequence[BurstRule],
-                  init: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Steps 2-4: candidates (with run id ``grp``) and runs with their entry row ``e``.
+                  init: DataFrame | None = None) -> DataFrame:
+    """Steps 2-4: runs of candidates with their entry row ``e``.
 
     ``init`` (key, nxt) gives, per key, the smallest row an earlier numbering
     allows to raise the next alert.
 
-    Returns ``(candidates, runs)``; runs carry ``e`` (-1 when nothing in the
-    run is accepted) and ``n_acc``, the number of alerts the run raises.
+    Runs carry ``e`` (-1 when nothing in the run is accepted), their rule's
+    threshold ``k`` and ``n_acc``, the number of alerts the run raises.
     """
-    extra = [c for c in ("win", "tie") if f"{c}_0" in numbered.columns]
-    per_rule = [
-        F.struct(F.lit(p).alias("param_id"), F.col(f"first_us_{p}").alias("first_us"),
-                 *[F.col(f"{c}_{p}").alias(c) for c in extra])
-        for p, rule in enumerate(rules)
-    ]
-    windows = F.array(*[F.lit(r.window_us) for r in rules])
-    cand = (numbered
-            .select("key", "b", "rn", "t_us", F.explode(F.array(*per_rule)).alias("r"))
-            .select("key", "b", "rn", "t_us", "r.param_id", "r.first_us", *[f"r.{c}" for c in extra])
-            .where(F.col("first_us").isNotNull()
-                   & (F.col("t_us") - F.col("first_us") <= F.element_at(windows, F.col("param_id") + 1))))
-    wr = Window.partitionBy("param_id", "key", "b").orderBy("rn")
-    # Candidates feed both the runs and the accepted alerts: materialise once.
-    cand = checkpointed(cand.withColumn("grp", F.col("rn") - F.row_number().over(wr)))
-    runs = cand.groupBy("param_id", "key", "b", "grp").agg(F.min("rn").alias("lo"),
-                                                          F.max("rn").alias("hi"))
     thresholds = {p: r.threshold for p, r in enumerate(rules)}
-    tables = map_sorted_groups(runs, ["param_id", "key", "b"], ["lo"],
-                               _transfer_tables(thresholds), _RUN_TABLE)
+    tables = checkpointed(map_sorted_groups(candidate_runs(numbered, rules), ["param_id", "key", "b"], ["lo"],
+                                            _transfer_tables(thresholds), _RUN_TABLE))
     buckets = tables.groupBy("param_id", "key", "b").agg(F.first("c0").alias("c0"),
                                                         F.first("exit_by_state").alias("exit_by_state"))
     if init is not None:
         buckets = buckets.join(init.select("key", F.col("nxt").alias("init")), "key", "left")
     states = map_sorted_groups(buckets, ["param_id", "key"], ["b"], _chain_buckets, _ENTRY_TABLE)
-    ks = F.array(*[F.lit(r.threshold) for r in rules])
-    k_col = F.element_at(ks, F.col("param_id") + 1)
-    runs_e = (tables.join(states, ["param_id", "key", "b"], "inner")
-              .withColumn("e", F.element_at("entry_by_state", F.col("state") + 1))
-              .withColumn("n_acc", F.when(F.col("e") >= 0, F.floor((F.col("hi") - F.col("e")) / k_col) + 1)
-                          .otherwise(F.lit(0)).cast("long"))
-              .select("param_id", "key", "b", "grp", "lo", "hi", "e", "n_acc"))
-    return cand, checkpointed(runs_e)
-
-
-def detect(fails: DataFrame, rules: Sequence[BurstRule],
-           bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
-           with_samples: bool = False, prior: DataFrame | None = None,
-           base: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    ks = F.array(*[F.lit(r.threshold).cast("long") for r in rules])
+    return (tables.join(states, ["param_id", "key", "b"], "inner")
+            .withColumn("e", F.element_at("entry_by_state", F.col("state") + 1))
+            .withColumn("k", F.element_at(ks, F.col("param_id") + 1))
+            .withColumn("n_acc", F.when(F.col("e") >= 0, F.floor((F.col("hi") - F.col("e")) / F.col("k")) + 1)
+                        .otherwise(F.lit(0)).cast("long"))
+            .select("param_id", "key", "b", "lo", "hi", "e", "k", "n_acc"))
+
+
+def detect(fails: DataFrame, rules: Sequence[BurstRule], ranges: int | None = None,
+           prior: DataFrame | None = None, base: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Alerts for every rule over prepared failures (key, t_us, seq, value).
 
     Returns ``(alerts, numbered)`` where alerts hold param_id, key, alert_no,
@@ -273,69 +259,51 @@ def detect(fails: DataFrame, rules: Sequence[BurstRule],
     """
     rules = list(rules)
     ship_package(fails.sparkSession)
-    numbered = number_failures(fails, rules, int(bucket_seconds * MICROS), with_samples, prior, base)
-    cand, runs = accepted_runs(numbered, rules, None if base is None else base.select("key", "nxt"))
-    ks = F.array(*[F.lit(r.threshold) for r in rules])
-    k_col = F.element_at(ks, F.col("param_id") + 1)
-    bucket_acc = runs.groupBy("param_id", "key", "b").agg(F.sum("n_acc").alias("nb"))
-    bucket_off = bucket_acc.select(
-        "param_id", "key", "b",
-        F.coalesce(F.sum("nb").over(Window.partitionBy("param_id", "key").orderBy("b")
-                                    .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("b_off"))
+    numbered = checkpointed(number_failures(fails, rules, ranges, prior, base))
+    runs = accepted_runs(numbered, rules, None if base is None else base.select("key", "nxt")).where("n_acc > 0")
+    earlier = Window.partitionBy("param_id", "key").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    in_range = Window.partitionBy("param_id", "key", "b").orderBy("lo").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.groupBy("param_id", "key", "b").agg(F.sum("n_acc").alias("n")).select(
+        "param_id", "key", "b", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
     if base is not None:
-        bucket_off = (bucket_off.join(base.select("key", "n_alerts"), "key", "left")
-                      .select("param_id", "key", "b",
-                              (F.col("b_off") + F.coalesce("n_alerts", F.lit(0))).alias("b_off")))
-    run_off = runs.where(F.col("n_acc") > 0).select(
-        "param_id", "key", "b", "grp", "e",
-        F.coalesce(F.sum("n_acc").over(Window.partitionBy("param_id", "key", "b").orderBy("lo")
-                                       .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("r_off"))
-    alerts = (cand.join(run_off, ["param_id", "key", "b", "grp"], "inner")
-              .where((F.col("rn") >= F.col("e")) & (F.pmod(F.col("rn") - F.col("e"), k_col) == 0))
-              .join(bucket_off, ["param_id", "key", "b"], "inner")
-              .select("param_id", "key",
-                      (F.col("b_off") + F.col("r_off") + (F.col("rn") - F.col("e")) / k_col + 1)
-                      .cast("long").alias("alert_no"),
-                      "rn", F.col("first_us"), F.col("t_us").alias("last_us"),
-                      *[c for c in ("win", "tie") if c in cand.columns]))
+        offsets = (offsets.join(base.select("key", "n_alerts"), "key", "left")
+                   .select("param_id", "key", "b", (F.col("offset") + F.coalesce("n_alerts", F.lit(0))).alias("offset")))
+    accepted = (runs.withColumn("in_range", F.coalesce(F.sum("n_acc").over(in_range), F.lit(0)))
+                .join(offsets, ["param_id", "key", "b"])
+                .select("param_id", "key", (F.col("offset") + F.col("in_range") + 1).alias("first_no"),
+                        F.posexplode(F.sequence("e", "hi", "k")).alias("i", "rn")))
+    first_us = F.element_at(F.array(*[F.col(f"first_us_{r.threshold}") for r in rules]), F.col("param_id") + 1)
+    alerts = accepted.join(numbered, ["key", "rn"]).select(
+        "param_id", "key", (F.col("first_no") + F.col("i")).cast("long").alias("alert_no"), "rn",
+        first_us.alias("first_us"), F.col("t_us").alias("last_us"))
     if prior is not None:
-        # Earlier rows take part in sample lists (ties at an alert's first instant).
+        # Earlier rows take part in sample lists.
         numbered = numbered.unionByName(prior.select("key", "t_us", "seq", "value", "rn"),
                                         allowMissingColumns=True)
     return alerts, numbered
 
 
-def alert_counts(fails: DataFrame, rules: Sequence[BurstRule],
-                 bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def alert_counts(fails: DataFrame, rules: Sequence[BurstRule], ranges: int | None = None) -> DataFrame:
     """Number of alerts per rule (param_id, alerts), without materialising alerts."""
     rules = list(rules)
     ship_package(fails.sparkSession)
-    numbered = number_failures(fails, rules, int(bucket_seconds * MICROS))
-    _, runs = accepted_runs(numbered, rules)
+    runs = accepted_runs(number_failures(fails, rules, ranges), rules)
     return runs.groupBy("param_id").agg(F.sum("n_acc").cast("long").alias("alerts"))
 
 
-def sample_lists(alerts: DataFrame, numbered: DataFrame) -> DataFrame:
+def sample_lists(alerts: DataFrame, numbered: DataFrame, threshold: int) -> DataFrame:
     """Distinct ``value``s of each alert's key within [first_seen, last_seen], in first-seen order.
 
-    An alert's rows are its ``k`` counted rows, carried with the alert, plus
-    any rows tied with its first or last instant.  Only alerts with such ties
-    join back to the failures, by (key, instant), where equal values of one
-    instant count as one row however many failures carry them.
+    The instants of an alert are those of its ``threshold`` rows.  Equal values
+    of one instant count as one row however many failures carry them.
     """
-    values = lambda rows: F.array_distinct(F.transform(F.array_sort(rows), lambda r: r["value"]))
-    plain = alerts.where(~F.col("tie")).select("key", "alert_no", values(F.col("win")).alias("samples"))
-    tied = alerts.where(F.col("tie"))
-    own = tied.select("key", "alert_no", F.explode("win").alias("r")).select("key", "alert_no", "r.*")
-    ends = (tied.select("key", "alert_no",
-                        F.explode(F.array_distinct(F.array("first_us", "last_us"))).alias("t_us"))
-            .join(numbered.groupBy("key", "t_us", "value").agg(F.min("seq").alias("seq")), ["key", "t_us"], "inner")
-            .select("key", "alert_no", "t_us", "seq", "value"))
-    extended = (own.unionByName(ends).groupBy("key", "alert_no")
-                .agg(values(F.collect_list(F.struct("t_us", "seq", "value"))).alias("samples")))
-    return plain.unionByName(extended)
+    instants = (alerts.select("key", "alert_no", F.explode(F.sequence(F.col("rn") - (threshold - 1), F.col("rn"))).alias("rn"))
+                .join(numbered.select("key", "rn", "t_us"), ["key", "rn"])
+                .select("key", "alert_no", "t_us").distinct())
+    values = numbered.groupBy("key", "t_us", "value").agg(F.min("seq").alias("seq"))
+    seen = F.array_sort(F.collect_list(F.struct("t_us", "seq", "value")))
+    return (instants.join(values, ["key", "t_us"]).groupBy("key", "alert_no")
+            .agg(F.array_distinct(F.transform(seen, lambda r: r["value"])).alias("samples")))
 
 
 def assemble_alerts(alerts: DataFrame, numbered: DataFrame, flag_type: str, key: str,
@@ -351,7 +319,7 @@ def assemble_alerts(alerts: DataFrame, numbered: DataFrame, flag_type: str, key:
         F.lit(threshold).cast("long").alias("count"), F.col("key"))
     if not with_samples:
         return out.drop("key")
-    joined = out.join(sample_lists(alerts, numbered), ["key", "alert_no"], "left")
+    joined = out.join(sample_lists(alerts, numbered, threshold), ["key", "alert_no"], "left")
     own = F.array(F.col("flag_value"))
     lists = F.coalesce(F.col("samples"), F.array().cast("array<string>"))
     ips, users = (own, lists) if key == "ip" else (lists, own)
@@ -360,9 +328,9 @@ def assemble_alerts(alerts: DataFrame, numbered: DataFrame, flag_type: str, key:
 
 
 def _rule_alerts(events: DataFrame, flag_type: str, key: str, value: str, rule: BurstRule,
-                 bucket_seconds: float, with_samples: bool) -> DataFrame:
+                 ranges: int | None, with_samples: bool) -> DataFrame:
     fails = key_failures(events, key, value)
-    alerts, numbered = detect(fails, [rule], bucket_seconds, with_samples)
+    alerts, numbered = detect(fails, [rule], ranges)
     return assemble_alerts(alerts, numbered, flag_type, key, rule.threshold, with_samples)
 
 
@@ -371,11 +339,11 @@ RULE_KINDS = (("ip", "ip", "username"), ("username", "username", "ip"))
 
 
 def rule_alerts(events: DataFrame, flag_type: str, rule: BurstRule | None = None,
-                with_samples: bool = True, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                with_samples: bool = True, ranges: int | None = None) -> DataFrame:
     """Alerts of one rule kind ('ip' or 'username'), by default with its sample lists."""
     _, key, value = next(k for k in RULE_KINDS if k[0] == flag_type)
     return _rule_alerts(events, flag_type, key, value, rule or default_rule(flag_type),
-                        bucket_seconds, with_samples)
+                        ranges, with_samples)
 
 
 def default_rule(flag_type: str) -> BurstRule:
@@ -385,30 +353,30 @@ def default_rule(flag_type: str) -> BurstRule:
 
 def ip_bursts(events: DataFrame, threshold: int = IP_THRESHOLD,
               window_seconds: float = IP_WINDOW_SECONDS,
-              bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+              ranges: int | None = None) -> DataFrame:
     """Address alerts: flag_type, flag_value, alert_no, first_seen, last_seen, count."""
     return _rule_alerts(events, "ip", "ip", "username", BurstRule(threshold, window_seconds),
-                        bucket_seconds, with_samples=False)
+                        ranges, with_samples=False)
 
 
 def username_bursts(events: DataFrame, threshold: int = USER_THRESHOLD,
                     window_seconds: float = USER_WINDOW_SECONDS,
-                    bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """Account alerts (case-sensitive, across all addresses)."""
     return _rule_alerts(events, "username", "username", "ip", BurstRule(threshold, window_seconds),
-                        bucket_seconds, with_samples=False)
+                        ranges, with_samples=False)
 
 
 def bruteforce_alerts(events: DataFrame,
                       ip_threshold: int = IP_THRESHOLD, ip_window_seconds: float = IP_WINDOW_SECONDS,
                       user_threshold: int = USER_THRESHOLD,
                       user_window_seconds: float = USER_WINDOW_SECONDS,
-                      bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                      ranges: int | None = None) -> DataFrame:
     """The full alert table: address alerts and account alerts with their sample lists."""
     ip = _rule_alerts(events, "ip", "ip", "username", BurstRule(ip_threshold, ip_window_seconds),
-                      bucket_seconds, with_samples=True)
+                      ranges, with_samples=True)
     user = _rule_alerts(events, "username", "username", "ip",
-                        BurstRule(user_threshold, user_window_seconds), bucket_seconds,
+                        BurstRule(user_threshold, user_window_seconds), ranges,
                         with_samples=True)
     return ip.unionByName(user)
 
@@ -421,7 +389,7 @@ def alert_context(events: DataFrame, **kwargs) -> DataFrame:
 
 def threshold_sweep(events: DataFrame, thresholds: Sequence[int] = (3, 5, 10),
                     window_minutes: Sequence[int] = (1, 2, 5, 10),
-                    bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """Alert counts for every (rule kind, threshold, window) combination, zeros included.
 
     All combinations of one rule kind share one numbering pass.
@@ -433,7 +401,7 @@ def threshold_sweep(events: DataFrame, thresholds: Sequence[int] = (3, 5, 10),
                                     "param_id int, threshold int, window_minutes int")
     parts = []
     for flag_type, key, value in (("ip", "ip", "username"), ("username", "username", "ip")):
-        counts = alert_counts(key_failures(events, key, value), rules, bucket_seconds)
+        counts = alert_counts(key_failures(events, key, value), rules, ranges)
         parts.append(F.broadcast(grid_df).join(counts, "param_id", "left").select(
             F.lit(flag_type).alias("flag_type"), "threshold", "window_minutes",
             F.coalesce(F.col("alerts"), F.lit(0)).cast("long").alias("alerts")))
@@ -451,6 +419,6 @@ def alert_total(events: DataFrame, **kwargs) -> DataFrame:
                              ("username", "ip", kwargs.get("user_threshold", USER_THRESHOLD),
                               kwargs.get("user_window_seconds", USER_WINDOW_SECONDS))):
         parts.append(alert_counts(key_failures(events, key, value), [BurstRule(k, w)],
-                                  kwargs.get("bucket_seconds", DEFAULT_BUCKET_SECONDS)))
+                                  kwargs.get("ranges")))
     return parts[0].unionByName(parts[1]).agg(
         F.coalesce(F.sum("alerts"), F.lit(0)).cast("long").alias("alerts"))

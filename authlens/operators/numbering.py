@@ -74,13 +74,14 @@ def bucketed_row_number(df: DataFrame, name: str, partition_cols: Sequence[str],
     return out
 
 
-def range_buckets(df: DataFrame, order_cols: Sequence[Column]) -> DataFrame:
+def range_buckets(df: DataFrame, order_cols: Sequence[Column], ranges: int | None = None) -> DataFrame:
     """``df``, stored, with ``_range``: a bucket of about equal size that agrees with the order.
 
     The bounds are sampled over the whole sort key, so one value with most of
-    the rows is cut at the columns after it.
+    the rows is cut at the columns after it.  Without ``ranges``, Spark chooses
+    their number by the size of the data.
     """
-    return checkpointed(df.repartitionByRange(*order_cols).withColumn("_range", F.spark_partition_id()))
+    return checkpointed(df.repartitionByRange(*([ranges] if ranges else []), *order_cols).withColumn("_range", F.spark_partition_id()))
 
 
 def ordered_row_number(df: DataFrame, name: str, order_cols: Sequence[Column],

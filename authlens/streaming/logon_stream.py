@@ -253,7 +253,7 @@ def _emit_alerts(state: BatchState, batch_id: int, wm_us: int | None) -> None:
         base = state.latest(f"{flag_type}_state", _DETECTOR, before=batch_id)
         tail = state.latest(f"{flag_type}_tail", _TAIL, before=batch_id)
         fails = bursts.key_failures(new, key, value)
-        alerts, numbered = bursts.detect(fails, [rule], with_samples=True, prior=tail, base=base)
+        alerts, numbered = bursts.detect(fails, [rule], prior=tail, base=base)
         alerts = checkpointed(alerts)
         parts.append(bursts.assemble_alerts(alerts, numbered, flag_type, key, k))
         added = fails.groupBy("key").agg(F.count(F.lit(1)).cast("long").alias("n_new"))

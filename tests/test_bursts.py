@@ -92,13 +92,13 @@ def test_no_alerts_gives_empty_typed_table(spark):
 
 @settings(max_examples=12, deadline=None)
 @given(st.lists(st.integers(min_value=0, max_value=900), min_size=0, max_size=60),
-       st.sampled_from([(3, 60), (5, 120), (4, 30)]), st.integers(min_value=30, max_value=400))
-def test_matches_sequential_model_across_bucket_edges(spark, seconds, rule, bucket):
+       st.sampled_from([(3, 60), (5, 120), (4, 30)]), st.integers(min_value=1, max_value=12))
+def test_matches_sequential_model_across_range_edges(spark, seconds, rule, ranges):
     k, w = rule
     rows = [event(i, s, username=f"u{i % 3}", ip="203.0.113.9") for i, s in enumerate(seconds)]
     # Copies of one event with the same seq count each time.
     rows += [rows[j] for j in range(0, len(rows), 7)]
-    got = (bursts.ip_bursts(frame(spark, rows), threshold=k, window_seconds=w, bucket_seconds=bucket)
+    got = (bursts.ip_bursts(frame(spark, rows), threshold=k, window_seconds=w, ranges=ranges)
            .orderBy("alert_no").collect())
     times = sorted((r[1].replace(tzinfo=None), r[0]) for r in rows)
     expected = model([t for t, _ in times], k, timedelta(seconds=w))
@@ -118,3 +118,16 @@ def test_sweep_counts_match_single_rule_runs(spark):
         for m in (1, 2):
             assert sweep[("ip", k, m)] == bursts.ip_bursts(df, k, m * 60).count()
             assert sweep[("username", k, m)] == bursts.username_bursts(df, k, m * 60).count()
+
+
+def test_copies_of_one_event_are_cut_into_ranges(spark):
+    """100,000 copies of one failure: every fifth raises an alert, and no range holds most of them."""
+    copies = frame(spark, [event(1, 0, username="root", ip="203.0.113.9")]).crossJoin(spark.range(100_000)).drop("id")
+    got = bursts.bruteforce_alerts(copies, ranges=8).where("flag_type = 'ip'")
+    row = got.selectExpr("count(*) n", "max(alert_no) last", "count(distinct alert_no) numbers",
+                         "min(sample_users) low", "max(sample_users) high").first()
+    assert tuple(row) == (20_000, 20_000, 20_000, ["root"], ["root"])
+    fails = bursts.key_failures(copies, "ip", "username")
+    largest = (bursts.number_failures(fails, [bursts.default_rule("ip")], ranges=8)
+               .groupBy("key", "b").count().agg({"count": "max"}).first()[0])
+    assert largest < 30_000
