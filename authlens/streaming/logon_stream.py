@@ -240,12 +240,12 @@ def _emit_alerts(state: BatchState, batch_id: int, wm_us: int | None) -> None:
     spark = state.spark
     prev = state.read("emit_marks", _MARK, before=batch_id).agg(F.max("wm_us")).first()[0]
     history = state.read("failures", schemas.LOGON_EVENTS, before=batch_id + 1)
-    t_us = F.unix_micros("timestamp")
+    # Bounds on the column itself reach the scan, which then skips files of earlier failures.
     new = history.where(F.col("timestamp").isNotNull())
     if prev is not None:
-        new = new.where(t_us >= F.lit(prev))
+        new = new.where(F.col("timestamp") >= F.timestamp_micros(F.lit(prev)))
     if wm_us is not None:
-        new = new.where(t_us < F.lit(wm_us))
+        new = new.where(F.col("timestamp") < F.timestamp_micros(F.lit(wm_us)))
     parts = []
     for flag_type, key, value in bursts.RULE_KINDS:
         rule = bursts.default_rule(flag_type)
