@@ -17,46 +17,56 @@ from authlens.session import checkpointed
 MOST_SITES = 3
 #: Shorter lines recur by chance and stay.
 LEAST_CHARACTERS = 20
+#: Lines of so many words do not recur by chance, so two sites are enough.
+LONG_WORDS = 50
 #: Sketches have 2 ** LOG_BUCKETS buckets; their relative standard error is 1.04 / 2 ** (LOG_BUCKETS / 2).
 LOG_BUCKETS = 10
 _NEAR = 5 * 1.04 / 2 ** (LOG_BUCKETS / 2)
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """Each line long enough to count: its hash, place, document and site."""
+def _lines(documents: DataFrame, most_sites: int) -> DataFrame:
+    """Each line long enough to count: its hash, place, document and site, and how many sites make it boilerplate."""
     texts = documents.select(F.xxhash64("doc_id", "text").alias("copy"), F.col("doc_id").alias("document"),
                              F.xxhash64("source").alias("site"), F.col("source").isNotNull().alias("known"),
                              F.posexplode(F.split("text", "\n")).alias("place", "content"))
     content = F.lower(F.trim("content"))
+    # Only a line of 2 * LONG_WORDS - 1 characters or more can hold so many words.
+    long = (F.length(content) >= 2 * LONG_WORDS - 1) & (F.size(F.split(content, r"\s+")) >= LONG_WORDS)
+    needed = F.when(long, min(2, most_sites)).otherwise(most_sites)
     return texts.where(F.length(content) >= LEAST_CHARACTERS).select(
-        F.xxhash64(content).alias("line"), "place", "copy", "document", F.when(F.col("known"), F.col("site")).alias("site"))
+        F.xxhash64(content).alias("line"), needed.alias("needed"), "place", "copy", "document",
+        F.when(F.col("known"), F.col("site")).alias("site"))
 
 
 def shared_lines(documents: DataFrame, most_sites: int = MOST_SITES) -> DataFrame:
-    """Lines on ``most_sites`` or more distinct sites: ``line`` (hash), ``sites`` and the ``first`` document."""
-    lines = _lines(documents)
+    """Lines on enough distinct sites to be boilerplate: ``line`` (hash), ``sites`` and the ``first`` document."""
+    lines = _lines(documents, most_sites)
     order = F.struct(F.col("document").isNull(), F.col("document"), F.col("copy"))
-    spread = checkpointed(lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(LOG_BUCKETS)).alias("sketch"), F.min(order).alias("first"))
-                          .select("line", F.hll_sketch_estimate("sketch").alias("sites"), "first.copy")
-                          .where(F.col("sites") >= most_sites * (1 - _NEAR) - 1))
-    near = F.col("sites") <= most_sites * (1 + _NEAR) + 1
+    # Whether a line stands on one site or on several is known exactly, so most lines end here.
+    several = (F.col("needed") < 2) | (F.col("lowest") < F.col("highest"))
+    spread = checkpointed(lines.groupBy("line", "needed").agg(F.hll_sketch_agg("site", F.lit(LOG_BUCKETS)).alias("sketch"), F.min(order).alias("first"),
+                                                              F.min("site").alias("lowest"), F.max("site").alias("highest"))
+                          .where(several).select("line", "needed", F.hll_sketch_estimate("sketch").alias("sites"), "first.copy")
+                          .where(F.col("sites") >= F.col("needed") * (1 - _NEAR) - 1))
+    near = F.col("sites") <= F.col("needed") * (1 + _NEAR) + 1
     exact = (lines.select("line", "site").join(spread.where(near).select("line"), "line").groupBy("line", "site").agg(F.lit(1).alias("one"))
              .groupBy("line").agg(F.count("site").alias("sites")))
-    counted = spread.where(near).drop("sites").join(exact, "line").select("line", "sites", "copy")
-    return spread.where(~near).unionByName(counted).where(F.col("sites") >= most_sites).withColumnRenamed("copy", "first")
+    counted = spread.where(near).drop("sites").join(exact, "line").select("line", "needed", "sites", "copy")
+    return (spread.where(~near).unionByName(counted).where(F.col("sites") >= F.col("needed"))
+            .select("line", "sites", F.col("copy").alias("first")))
 
 
 def remove_shared_lines(documents: DataFrame, most_sites: int = MOST_SITES) -> DataFrame:
     """The documents without lines shared by ``most_sites`` or more sites (``source``).
 
-    Lines are compared without case and outer white space.  The document with
+    Two sites are enough for a line of ``LONG_WORDS`` words or more.  Lines are compared without case and outer white space.  The document with
     the smallest id keeps a shared line, so nothing is lost altogether.  All
     columns are kept and ``n_lines`` and ``n_removed`` added (replacing columns
     of these names).  Null texts stay null, with no lines; a null site is none;
     texts without a shared line are unchanged, and no document is dropped.
     """
     shared = shared_lines(documents, most_sites).select("line", "first")
-    removed = (_lines(documents).select("line", "place", "copy").join(shared, "line").where(F.col("copy") != F.col("first"))
+    removed = (_lines(documents, most_sites).select("line", "place", "copy").join(shared, "line").where(F.col("copy") != F.col("first"))
                .groupBy("copy").agg(F.collect_set("place").alias("removed")).withColumnRenamed("copy", "removed_from"))
     lines = F.split("text", "\n")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed")), lambda i: F.get(lines, i))

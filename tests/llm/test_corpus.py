@@ -91,6 +91,13 @@ def test_shared_lines_stay_in_one_document(spark):
     assert [rows[i].n_removed for i in range(7)] == [0, 1, 1, 1, 1, 0, 0]
 
 
+def test_long_lines_need_only_two_sites(spark):
+    passage, notice = " ".join(_words(9, 50)), " ".join(_words(10, 49))
+    texts = [f"{passage}\n{notice}", f"{notice}\n{passage}"]
+    rows = line_dedup.remove_shared_lines(_documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], notice]
+
+
 def test_similar_vectors_against_all_pairs(spark):
     rng, rows = random.Random(3), []
     for i in range(40):
