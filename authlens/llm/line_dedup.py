@@ -15,8 +15,8 @@ from authlens.session import checkpointed
 
 #: A line on this many distinct sites is boilerplate.
 MOST_SITES = 3
-#: Shorter lines recur by chance and stay.
-LEAST_CHARACTERS = 20
+#: Shorter lines recur by chance more easily: at half the length, twice as many sites are needed.
+SHORT_CHARACTERS = 20
 #: Lines of so many words do not recur by chance, so two sites are enough.
 LONG_WORDS = 50
 #: Sketches have 2 ** LOG_BUCKETS buckets; their relative standard error is 1.04 / 2 ** (LOG_BUCKETS / 2).
@@ -25,15 +25,16 @@ _NEAR = 5 * 1.04 / 2 ** (LOG_BUCKETS / 2)
 
 
 def _lines(documents: DataFrame, most_sites: int) -> DataFrame:
-    """Each line long enough to count: its hash, place, document and site, and how many sites make it boilerplate."""
+    """Each line that is not blank: its hash, place, document and site, and how many sites make it boilerplate."""
     texts = documents.select(F.xxhash64("doc_id", "text").alias("copy"), F.col("doc_id").alias("document"),
                              F.xxhash64("source").alias("site"), F.col("source").isNotNull().alias("known"),
                              F.posexplode(F.split("text", "\n")).alias("place", "content"))
-    content = F.lower(F.trim("content"))
+    content = F.lower(F.btrim("content", F.lit(" \t\r")))
     # Only a line of 2 * LONG_WORDS - 1 characters or more can hold so many words.
     long = (F.length(content) >= 2 * LONG_WORDS - 1) & (F.size(F.split(content, r"\s+")) >= LONG_WORDS)
-    needed = F.when(long, min(2, most_sites)).otherwise(most_sites)
-    return texts.where(F.length(content) >= LEAST_CHARACTERS).select(
+    short = F.ceil(most_sites * SHORT_CHARACTERS / F.length(content))
+    needed = F.when(long, min(2, most_sites)).otherwise(F.greatest(F.lit(most_sites).cast("long"), short))
+    return texts.where(F.length(content) > 0).select(
         F.xxhash64(content).alias("line"), needed.alias("needed"), "place", "copy", "document",
         F.when(F.col("known"), F.col("site")).alias("site"))
 
@@ -59,7 +60,8 @@ def shared_lines(documents: DataFrame, most_sites: int = MOST_SITES) -> DataFram
 def remove_shared_lines(documents: DataFrame, most_sites: int = MOST_SITES) -> DataFrame:
     """The documents without lines shared by ``most_sites`` or more sites (``source``).
 
-    Two sites are enough for a line of ``LONG_WORDS`` words or more.  Lines are compared without case and outer white space.  The document with
+    Two sites are enough for a line of ``LONG_WORDS`` words or more; one under
+    ``SHORT_CHARACTERS`` needs more sites the shorter it is.  Blank lines stay.  Lines are compared without case and outer white space.  The document with
     the smallest id keeps a shared line, so nothing is lost altogether.  All
     columns are kept and ``n_lines`` and ``n_removed`` added (replacing columns
     of these names).  Null texts stay null, with no lines; a null site is none;

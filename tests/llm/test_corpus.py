@@ -98,6 +98,15 @@ def test_long_lines_need_only_two_sites(spark):
     assert [r.text for r in rows] == [texts[0], notice]
 
 
+def test_short_lines_need_more_sites(spark):
+    # "Contact us" has half of 20 characters, so it takes six sites; "Home" would take fifteen.
+    texts = [f"Contact us\r\n\r\nHome\r\nnumber {i}" for i in range(6)]
+    rows = line_dedup.remove_shared_lines(_documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], *[f"\r\nHome\r\nnumber {i}" for i in range(1, 6)]]
+    fewer = line_dedup.remove_shared_lines(_documents(spark, texts[:5])).orderBy("doc_id").collect()
+    assert [r.text for r in fewer] == texts[:5]
+
+
 def test_similar_vectors_against_all_pairs(spark):
     rng, rows = random.Random(3), []
     for i in range(40):
