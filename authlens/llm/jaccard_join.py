@@ -297,8 +297,16 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents, all columns kept, without those linked to one with a smaller id."""
-    extra = checkpointed(similar_documents(documents).where("component_id <> doc_id").select("doc_id").distinct())
+    """One row of each group of linked documents, all columns kept: the one with the smallest id.
+
+    Rows are told apart by a key of their own, so rows delivered twice and
+    copies without an id go as well.  Null and empty texts have no links and stay.
+    """
+    rows = checkpointed(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")))
+    linked = similar_documents(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id")
+    linked = checkpointed(linked.join(rows.select("row", "document.doc_id"), "row"))
+    firsts = linked.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row")
+    extra = checkpointed(linked.select("row").join(firsts, "row", "left_anti"))
     if extra.count() <= BROADCAST_ROWS:
         extra = F.broadcast(extra)
-    return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
+    return rows.join(extra, "row", "left_anti").select("document.*")

@@ -83,6 +83,13 @@ def test_similar_documents_against_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group)) and kept.columns == documents.columns
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, other = " ".join(_words(31, 30)), " ".join(_words(32, 30))
+    rows = [(5, one), (5, one), (None, one), (None, other), (None, other), (7, None)]
+    kept = jaccard_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, one), (None, other), (7, None)], key=str)
+
+
 def test_shared_lines_stay_in_one_document(spark):
     footer, own = "Read more on our partner pages today", "A line that stands on one site only, number "
     texts = [f"{own}{i}\n{footer}\nshort" for i in range(5)] + [None, ""]
