@@ -206,26 +206,43 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     """
     spark = documents.sparkSession
     prepare_session(spark)
+    # Every block reads the unchanged text; only then is it decided what goes.
+    columns = documents.columns
+    hits = "_".join(["hits", *columns])
+    marked = documents.withColumn(hits, F.expr("cast(array() as array<int>)"))
     for automaton in _automata(benchmark, window):
         shared = spark.sparkContext.broadcast(automaton)
 
-        def clean(batches, shared=shared):
+        def mark(batches, shared=shared):
             for batch in chunks(batches):
-                column = batch.schema.get_field_index("text")
-                texts = batch.column(column)
-                offsets, coded = _coded(texts, shared.value.vocabulary)
+                offsets, coded = _coded(batch.column("text"), shared.value.vocabulary)
                 found = shared.value.search(offsets, coded)
                 if found:
-                    changed, keep = texts.to_pylist(), np.ones(batch.num_rows, dtype=bool)
+                    marks = batch.column(hits).to_pylist()
                     for i, (hit, _) in found.items():
-                        keep[i] = hit.mean() <= most_covered
-                        changed[i] = _without(changed[i], hit)
-                    batch = batch.set_column(column, batch.schema.field(column), pa.array(changed, texts.type))
-                    batch = batch.filter(pa.array(keep))
+                        marks[i] = sorted({*marks[i], *np.flatnonzero(hit).tolist()})
+                    column = batch.schema.get_field_index(hits)
+                    batch = batch.set_column(column, batch.schema.field(column), pa.array(marks, batch.schema.field(column).type))
                 yield batch
 
-        documents = documents.mapInArrow(clean, documents.schema)
-    return documents
+        marked = marked.mapInArrow(mark, marked.schema)
+
+    def clean(batches):
+        for batch in chunks(batches):
+            marks, column = batch.column(hits).to_pylist(), batch.schema.get_field_index("text")
+            if any(marks):
+                texts, keep = batch.column(column).to_pylist(), np.ones(batch.num_rows, dtype=bool)
+                for i, places in enumerate(marks):
+                    if places:
+                        hit = np.zeros(sum(1 for _ in _WORD.finditer(texts[i])), dtype=bool)
+                        hit[places] = True
+                        keep[i] = hit.mean() <= most_covered
+                        texts[i] = _without(texts[i], hit)
+                field = batch.schema.field(column)
+                batch = batch.set_column(column, field, pa.array(texts, field.type)).filter(pa.array(keep))
+            yield batch.select(columns)
+
+    return marked.mapInArrow(clean, documents.schema)
 
 
 def _without(text: str, hit: np.ndarray) -> str:

@@ -56,6 +56,18 @@ def test_leaks_and_their_removal(spark):
     assert short
 
 
+def test_leaks_of_several_blocks_count_together(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 20)
+    items = [_words(seed, 30) for seed in (21, 22, 23)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    assert sum(bool(a.vocabulary) for a in decontamination._automata(benchmark, 10)) > 1
+    # Three items with 20 % of the words each: no single one makes up more than half, all together do.
+    mixed = [word for item in items for word in item[:20]] + _words(24, 40)
+    documents = _documents(spark, [" ".join(mixed), " ".join(items[0][:20] + _words(25, 40))])
+    left = decontamination.remove_leaks(documents, benchmark).collect()
+    assert [(r.doc_id, r.text.split()) for r in left] == [(1, _words(25, 40))]
+
+
 def test_similar_documents_against_all_pairs(spark):
     rng, texts = random.Random(5), [None, "", "One two", "one  TWO"]
     for seed in range(12):
