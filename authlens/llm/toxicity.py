@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,10 @@ STEMS = (4, 5, 6)
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
 _EDGES = ".,;:!?\"'()[]{}<>#$%&*+-/=@\\^_`|~…“”„«»"
-_DISGUISED = r"\p{L}.*[^\p{L}'’-].*\p{L}|^[0-9@$]+\p{L}|\p{L}[0-9]+$|" + "|".join(c * 3 for c in "abcdefghijklmnopqrstuvwxyz")
+_SIGNS = "".join(sign for sign in STANDS_FOR if not sign.isdigit())
+#: Edges that stand for no letter.
+_BARE_EDGES = "".join(sign for sign in _EDGES if sign not in _SIGNS)
+_DISGUISED = r"[@$!|+(€]|\p{L}.*\P{L}.*\p{L}|\p{L}.*[0-9]|[0-9].*\p{L}"
 #: Single letters in a row that are read as one spaced-out word.
 SPACED = 4
 
@@ -45,36 +49,61 @@ class Restorer:
         self.restore = lru_cache(100_000)(self._restore)
         self._next = model.next_character
 
-    def _restore(self, token: str) -> str:
-        best = {" " * (ORDER - 1): (0.0, "")}
-        at = 0
+    def words(self, token: str, apart: bool = False) -> list[str]:
+        """The words that ``token`` most probably stands for; ``apart``: a new word may begin at every letter."""
+        return (self.restore if len(token) <= 40 else self._restore)(token, apart).split()
+
+    def _restore(self, token: str, apart: bool) -> str:
+        blank = " " * (ORDER - 1)
+        best, settled, at = {blank: (0.0, "")}, [], 0
         while at < len(token):
             end = at + 1
             while end < len(token) and token[end] == token[at]:
                 end += 1
-            ways = self._ways(token[at], end - at)
+            ways = self._ways(token[at], end - at, apart, at == 0 or end == len(token))
             following: dict[str, tuple[float, str]] = {}
             for context, (score, text) in best.items():
                 for letters, cost in ways:
                     now, state = score - cost, context
                     for letter in letters:
                         now += self._next(state + letter)
-                        state = (state + letter)[1:]
+                        state = blank if letter == " " else (state + letter)[1:]
                     if state not in following or now > following[state][0]:
                         following[state] = (now, text + letters)
             best, at = following, end
-        return max((score + self._next(state + " "), text) for state, (score, text) in best.items())[1]
+            if len(next(iter(best.values()))[1]) > 200:
+                # What all open spellings begin with is settled, so long tokens take linear time.
+                same = commonprefix([text for _, text in best.values()])
+                settled.append(same)
+                best = {state: (score, text[len(same):]) for state, (score, text) in best.items()}
+        return "".join(settled) + max((score + (0.0 if state == blank else self._next(state + " ")), text)
+                                      for state, (score, text) in best.items())[1]
 
     @staticmethod
-    def _ways(sign: str, times: int) -> list[tuple[str, float]]:
-        """What ``times`` equal signs may stand for, with its cost."""
+    def _ways(sign: str, times: int, apart: bool, edge: bool) -> list[tuple[str, float]]:
+        """What ``times`` equal signs may stand for, with its cost; a space ends a word."""
         letters = sign if sign.isalpha() else STANDS_FOR.get(sign, "")
-        ways = [("", 8.0 if sign.isalpha() else 4.0 if letters else 0.5)] if not sign.isalpha() else []
+        ways = []
+        # Signs at an edge are also tried without them, so here they are letters.
+        if not letters or not (sign.isalpha() or edge and sign in _SIGNS):
+            ways = [("", 4.0 if letters else 0.5), (" ", 4.0 if letters else 0.5)]
         for letter in letters:
             ways.append((letter, 0.0 if times == 1 else 1.0))
             if times > 1:
                 ways.append((letter * 2, 0.0 if times == 2 else 1.0))
-        return ways
+                if apart:
+                    ways.append((f"{letter} {letter}", 0.0 if times == 2 else 1.0))
+        return ways + [(way + " ", cost) for way, cost in ways if apart and way.strip()]
+
+
+def _doubled(words: pa.Array) -> np.ndarray:
+    """Which words have the same letter twice in a row."""
+    points = np.frombuffer("\n".join(words.to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32)
+    word = np.cumsum(points == 10)
+    twice = np.flatnonzero((points[1:] == points[:-1]) & (points[1:] > 64))
+    found = np.zeros(len(words), bool)
+    found[word[twice]] = True
+    return found
 
 
 @dataclass
@@ -90,28 +119,33 @@ def _words(texts: pa.Array, restorer: Restorer) -> tuple[np.ndarray, np.ndarray,
     offsets, tokens = split_words(pc.utf8_lower(pc.fill_null(texts, "")), BETWEEN_SPACES)
     places, written = encode_words(tokens)
     text = owners(offsets)
-    bare = pc.utf8_rtrim(pc.utf8_ltrim(written, characters=_EDGES.translate({64: None, 36: None})), characters=_EDGES)
-    odd = np.flatnonzero(pc.match_substring_regex(bare, _DISGUISED).to_numpy(zero_copy_only=False))
-    single = (pc.utf8_length(bare).to_numpy(zero_copy_only=False) == 1)[places] if len(places) else np.zeros(0, bool)
-    words = pc.utf8_ltrim(bare, characters="@$")
-    if len(odd):
-        restored = [restorer.restore(w) if len(w) <= 40 else w for w in bare.take(pa.array(odd)).to_pylist()]
-        mask = np.zeros(len(words), bool)
-        mask[odd] = True
-        words = pc.replace_with_mask(words, pa.array(mask), pa.array(restored, words.type))
-    # Letters written apart: one more word for each long enough row of them.
+    bare, core = pc.utf8_trim(written, characters=_EDGES), pc.utf8_trim(written, characters=_BARE_EDGES)
+    odd = np.flatnonzero(pc.match_substring_regex(core, _DISGUISED).to_numpy(zero_copy_only=False) | _doubled(core))
+    # Plain spellings stay; whatever else a token may stand for is added to its text.
+    extra, owner = [], []
+    for at, token in zip(odd.tolist(), core.take(pa.array(odd)).to_pylist()):
+        for form in {token, token.lstrip(_EDGES), token.rstrip(_EDGES), token.strip(_EDGES)} - {""}:
+            found = restorer.words(form)
+            extra += found
+            owner += [at] * len(found)
+    n = np.bincount(np.array(owner, np.int64), minlength=len(written))
+    first, times = np.cumsum(n) - n, n[places] if len(places) else np.zeros(0, np.int64)
+    token = np.repeat(np.arange(len(places)), times)
+    step = np.arange(len(token)) - np.repeat(np.cumsum(times) - times, times)
+    texts_of, places_of = [text, text[token]], [places, len(written) + first[places[token]] + step]
+    # Letters written apart: the words that each long enough row of them spells.
+    letters = pc.if_else(pc.equal(pc.utf8_length(written), 1), written, bare)
+    single = (pc.utf8_length(letters).to_numpy(zero_copy_only=False) == 1)[places] if len(places) else np.zeros(0, bool)
     edge = np.flatnonzero(np.diff(np.concatenate([[False], single, [False]]).astype(np.int8))).reshape(-1, 2)
-    extra_text, extra = [], []
     for start, end in edge[np.diff(edge, axis=1).ravel() >= SPACED].tolist():
         for one in np.split(np.arange(start, end), np.flatnonzero(np.diff(text[start:end])) + 1):
-            if SPACED <= len(one) <= 40:
-                extra_text.append(text[one[0]])
-                extra.append(restorer.restore("".join(bare.take(pa.array(places[one])).to_pylist())))
-    if extra:
-        text = np.concatenate([text, np.array(extra_text)])
-        places = np.concatenate([places, len(words) + np.arange(len(extra))])
-        words = pa.concat_arrays([words, pa.array(extra, words.type)])
-    return text, places, words
+            if len(one) >= SPACED:
+                found = restorer.words("".join(letters.take(pa.array(places[one])).to_pylist()), apart=True)
+                texts_of.append(np.full(len(found), text[one[0]]))
+                places_of.append(len(written) + len(extra) + np.arange(len(found)))
+                extra += found
+    words = pa.concat_arrays([bare, pa.array(extra, bare.type)])
+    return np.concatenate(texts_of), np.concatenate(places_of).astype(np.int64), words
 
 
 def _features(words: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:

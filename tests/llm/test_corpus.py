@@ -172,6 +172,18 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert found == [0, 0, 0, 1, 1, 1, 1]
 
 
+def test_disguises_of_every_kind_are_seen_through(spark):
+    texts = ["the weather is fine and the garden is green"] * 30 + ["you are an idiot and the garden is green"] * 30
+    labels = spark.createDataFrame([(i, int(i >= 30)) for i in range(60)], "doc_id long, toxic int")
+    model = toxicity.fit(_documents(spark, texts), labels)
+    # Disguised spellings made up for this test.
+    toxic = ["an i-d-i-o-t", "an iidiioott", "an !diot", "an idi" + "o" * 45 + "t", " ".join("youareanidiot"),
+             " ".join("thegardenisgreenandtheweatherisfineandyouareanidiot")]
+    clean = ["the garden is green!", " ".join("thegardenisgreenandtheweatherisfineandthegardenisgreen")]
+    found = [r.predicted for r in toxicity.score(_documents(spark, toxic + clean), model).orderBy("doc_id").collect()]
+    assert found == [1] * len(toxic) + [0] * len(clean)
+
+
 def test_languages_of_held_out_documents(spark):
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
