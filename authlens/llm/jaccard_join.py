@@ -75,12 +75,12 @@ def _name(found: np.ndarray) -> int:
 
 
 def _count(batches):
-    """Counters of this task's n-grams, in pieces; they stop at 255, which is common enough."""
+    """Counters of this task's n-grams, in pieces."""
     total = np.zeros(COUNTERS, np.int64)
     for batch in chunks(batches):
         sets = shingle_sets(batch.column("text"))
         total += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-    pieces = np.minimum(total, 255).astype(np.uint8).reshape(-1, 1 << 14)
+    pieces = np.minimum(total, 2**31 - 1).astype("<i4").reshape(-1, 1 << 14)
     used = np.flatnonzero(pieces.any(axis=1))
     yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([zlib.compress(pieces[i].tobytes(), 1) for i in used], pa.binary())],
                                      ["piece", "counts"])
@@ -94,7 +94,7 @@ def _add_up(batches):
                 if piece is not None:
                     yield _piece(piece, total)
                 piece, total = at, np.zeros(1 << 14, np.int64)
-            total += np.frombuffer(zlib.decompress(packed), np.uint8)
+            total += np.frombuffer(zlib.decompress(packed), "<i4")
     if piece is not None:
         yield _piece(piece, total)
 

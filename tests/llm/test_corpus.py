@@ -5,6 +5,8 @@ import os
 import random
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from authlens.llm import (bpe, decontamination, jaccard_join, language_id, license_scan, line_dedup, revisits, toxicity,
@@ -95,6 +97,12 @@ def test_similar_documents_against_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group)) and kept.columns == documents.columns
 
 
+def test_counters_of_one_task_hold_every_occurrence():
+    batch = pa.RecordBatch.from_pydict({"text": ["one two three four five"] * 6000})
+    pieces = list(jaccard_join._add_up(jaccard_join._count(iter([batch]))))
+    assert sum(int(np.frombuffer(c, "<i4").sum()) for p in pieces for c in p.column("counts").to_pylist()) == 6000
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     one, other = " ".join(_words(31, 30)), " ".join(_words(32, 30))
     rows = [(5, one), (5, one), (None, one), (None, other), (None, other), (7, None)]
