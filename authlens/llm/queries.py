@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authlens.llm import bpe, decontamination, jaccard_join, language_id, license_scan, line_dedup, toxicity, url_filter, vector_dedup
+from authlens.llm import (bpe, decontamination, jaccard_join, language_id, lexical_search, license_scan, line_dedup, toxicity, url_filter,
+                          vector_dedup, whitening)
 from authlens.sources.tables import table_path
 
 
@@ -72,3 +73,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label that point in nearly the same direction."""
     return vector_dedup.similar_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings' first 16 uncorrelated components of variance one."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
