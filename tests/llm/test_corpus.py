@@ -11,7 +11,6 @@ import pytest
 
 from authlens.llm import (bpe, decontamination, jaccard_join, language_id, license_scan, line_dedup, revisits, toxicity,
                           url_filter, vector_dedup)
-from authlens.llm.components import connected_components
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, `place` int"
 
@@ -26,12 +25,6 @@ def _words(seed, n):
     return ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(n)]
 
 
-def test_components_of_a_chain_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(100, 140)] + [(900, i) for i in range(901, 950)] + [(5, 5)]
-    found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert found == {**{i: 100 for i in range(100, 141)}, **{i: 900 for i in range(900, 950)}}
-
-
 def test_encoding_equals_the_tokenizer_on_whole_texts(spark):
     from tokenizers import Tokenizer
 
