@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,22 +32,24 @@ def trailing_lookback(events: DataFrame, window_minutes: float | None = 60) -> D
     return fails.where(F.col("timestamp") >= F.timestamp_micros(F.lit(cutoff_us)))
 
 
-def ip_failure_features(fails: DataFrame) -> DataFrame:
+def ip_failure_features(fails: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Per address: failures, distinct accounts and failures per minute of activity span.
 
+    With ``within``, columns such as a period, each of their values is treated alone.
+
     ``failures_per_min`` is total / max(1, minutes from first to last timed
     failure), null when no failure of the address has a time.  The grouping
     aggregates partially before the shuffle, so a hot address costs no more
     than a cold one.
     """
-    agg = fails.groupBy("ip").agg(
+    agg = fails.groupBy(*within, "ip").agg(
         F.count(F.lit(1)).alias("total_failures"),
         F.count_distinct("username").alias("distinct_user_count"),
         F.min(F.unix_micros("timestamp")).alias("_first"),
         F.max(F.unix_micros("timestamp")).alias("_last"))
     span_min = (F.col("_last") - F.col("_first")) / F.lit(float(MICROS_PER_MINUTE))
     return agg.select(
-        "ip", F.col("total_failures").cast("long"), F.col("distinct_user_count").cast("long"),
+        *within, "ip", F.col("total_failures").cast("long"), F.col("distinct_user_count").cast("long"),
         F.when(F.col("_last").isNotNull(),
                F.col("total_failures") / F.greatest(span_min, F.lit(1.0))).alias("failures_per_min"))
 

@@ -67,38 +67,41 @@ def _uniform(seed: int, tree, key) -> F.Column:
     return h.cast("double") / F.lit(float(2 ** 64)) + F.lit(0.5)
 
 
-def _tree_builder(seed: int, m: int, features: list[str]):
+def grow_tree(X: np.ndarray, tree_id: int, m: int, seed: int, features: list[str]) -> list[tuple]:
+    """The nodes of one tree over its rows ``X``, in the order of ``FOREST_SCHEMA``."""
     max_depth = int(math.ceil(math.log2(max(m, 2))))
+    rows = []
+    queue = [(np.arange(len(X)), 0, 0)]
+    next_id = 1
+    while queue:
+        idx, depth, node_id = queue.pop(0)
+        size = len(idx)
+        feat, thr, left, right = None, None, None, None
+        if depth < max_depth and size > 1:
+            sub = X[idx]
+            lo, hi = sub.min(axis=0), sub.max(axis=0)
+            varying = np.flatnonzero(hi > lo)
+            if len(varying):
+                rng = np.random.default_rng([seed, tree_id, node_id])
+                f = int(varying[rng.integers(len(varying))])
+                t = float(rng.uniform(lo[f], hi[f]))
+                if t >= hi[f]:
+                    t = float(lo[f])
+                go_left = sub[:, f] <= t
+                left, right = next_id, next_id + 1
+                next_id += 2
+                feat, thr = features[f], t
+                queue.append((idx[go_left], depth + 1, left))
+                queue.append((idx[~go_left], depth + 1, right))
+        rows.append((tree_id, node_id, depth, feat, thr, left, right, size))
+    return rows
+
 
+def _tree_builder(seed: int, m: int, features: list[str]):
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        tree_id = int(pdf["tree_id"].iloc[0])
         X = np.array(pdf["_x"].tolist(), dtype=float).reshape(len(pdf), len(features))
-        rows = []
-        queue = [(np.arange(len(X)), 0, 0)]
-        next_id = 1
-        while queue:
-            idx, depth, node_id = queue.pop(0)
-            size = len(idx)
-            feat, thr, left, right = None, None, None, None
-            if depth < max_depth and size > 1:
-                sub = X[idx]
-                lo, hi = sub.min(axis=0), sub.max(axis=0)
-                varying = np.flatnonzero(hi > lo)
-                if len(varying):
-                    rng = np.random.default_rng([seed, tree_id, node_id])
-                    f = int(varying[rng.integers(len(varying))])
-                    t = float(rng.uniform(lo[f], hi[f]))
-                    if t >= hi[f]:
-                        t = float(lo[f])
-                    go_left = sub[:, f] <= t
-                    left, right = next_id, next_id + 1
-                    next_id += 2
-                    feat, thr = features[f], t
-                    queue.append((idx[go_left], depth + 1, left))
-                    queue.append((idx[~go_left], depth + 1, right))
-            rows.append((tree_id, node_id, depth, feat, thr, left, right, size))
-        return pd.DataFrame(rows, columns=[f.name for f in FOREST_SCHEMA.fields]).astype(
-            {"left_child": "Int32", "right_child": "Int32"})
+        rows = grow_tree(X, int(pdf["tree_id"].iloc[0]), m, seed, features)
+        return pd.DataFrame(rows, columns=FOREST_SCHEMA.names).astype({"left_child": "Int32", "right_child": "Int32"})
     return build
 
 
@@ -163,6 +166,23 @@ def _forest_arrays(forest_rows, features: list[str]):
     return packed
 
 
+def walk_trees(packed, c_m: float, X: np.ndarray) -> np.ndarray:
+    """-2^(-mean path length / c_m) of every row of ``X``; 0 for trees of a single row."""
+    total = np.zeros(len(X))
+    rows = np.arange(len(X))
+    for feat, thr, left, right, leaf_h in packed:
+        node = np.zeros(len(X), dtype=np.int64)
+        while True:
+            f = feat[node]
+            inner = f >= 0
+            if not inner.any():
+                break
+            go_left = X[rows, np.where(inner, f, 0)] <= thr[node]
+            node = np.where(inner, np.where(go_left, left[node], right[node]), node)
+        total += leaf_h[node]
+    return np.zeros(len(X)) if c_m == 0.0 else -np.power(2.0, -(total / len(packed)) / c_m)
+
+
 def raw_scores(features_df: DataFrame, forest: DataFrame, key: str = "ip",
                features: list[str] | None = None) -> DataFrame:
     """key and ``raw`` = -2^(-mean path length / c(m)); lower is more anomalous."""
@@ -179,24 +199,7 @@ def raw_scores(features_df: DataFrame, forest: DataFrame, key: str = "ip",
 
     @F.pandas_udf(T.DoubleType())
     def score(x: pd.Series) -> pd.Series:
-        X = np.array(x.tolist(), dtype=float).reshape(len(x), len(features))
-        total = np.zeros(len(X))
-        rows = np.arange(len(X))
-        for feat, thr, left, right, leaf_h in bc.value:
-            node = np.zeros(len(X), dtype=np.int64)
-            while True:
-                f = feat[node]
-                inner = f >= 0
-                if not inner.any():
-                    break
-                fi = np.where(inner, f, 0)
-                go_left = X[rows, fi] <= thr[node]
-                node = np.where(inner, np.where(go_left, left[node], right[node]), node)
-            total += leaf_h[node]
-        mean_h = total / len(bc.value)
-        if c_m == 0.0:
-            return pd.Series(np.zeros(len(X)))
-        return pd.Series(-np.power(2.0, -mean_h / c_m))
+        return pd.Series(walk_trees(bc.value, c_m, np.array(x.tolist(), dtype=float).reshape(len(x), len(features))))
 
     vec = _feature_vector(features_df.select(key, *features), features)
     return vec.select(key, score(F.col("_x")).alias("raw"))

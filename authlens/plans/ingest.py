@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from authlens.session import checkpointed
 from authlens.sources import tables, xml_logs
+from authlens.sources.event_store import log_rejected
 
 
 def _folder_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +71,7 @@ def rootless_fragment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_file_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The read files that are not well-formed."""
-    return xml_logs.rejected_files(tables.event_xml(spark, data_dir))
+    """The read files that are not well-formed, each logged by its path."""
+    rejected = checkpointed(xml_logs.rejected_files(tables.event_xml(spark, data_dir)))
+    log_rejected(rejected)
+    return rejected

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from authlens.functions import events as ev
 from authlens.operators import aggregates, anomaly, iforest
+from authlens.operators import anomaly_history as history
 from authlens.sources import tables
 
 # Failures before this instant train the model; later ones are scored with it.
@@ -42,6 +43,11 @@ def anomalous_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.anomalous_ips(tables.logon_events(spark, data_dir))
 
 
+def anomaly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses of every two-hour period, scored as the report scores the latest one."""
+    return history.anomaly_history(tables.logon_events(spark, data_dir))
+
+
 def flagged_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the addresses the model flags."""
     return anomaly.flagged(anomaly.anomalous_ips(tables.logon_events(spark, data_dir)))

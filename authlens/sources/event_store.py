@@ -67,6 +67,12 @@ def merge_batch(spark: SparkSession, store_path: str, batch: DataFrame, key: str
     return n
 
 
+def log_rejected(rejected: DataFrame) -> None:
+    """Log the path of every rejected file."""
+    for row in rejected.toLocalIterator():
+        log.warning("skipped, not well-formed: %s", row.path)
+
+
 def extract_and_store(files: DataFrame, table_path: str) -> DataFrame:
     """Extract a log folder into the classified event table and store it.
 
@@ -82,8 +88,7 @@ def extract_and_store(files: DataFrame, table_path: str) -> DataFrame:
     if found:
         events.write.mode("overwrite").parquet(table_path)
     rejected.write.mode("overwrite").parquet(table_path.rstrip("/") + "_rejected")
-    for row in spark.read.parquet(table_path.rstrip("/") + "_rejected").toLocalIterator():
-        log.warning("skipped, not well-formed: %s", row.path)
+    log_rejected(spark.read.parquet(table_path.rstrip("/") + "_rejected"))
     parsed.unpersist()
     if not found:
         return spark.createDataFrame([], schemas.EXTRACTED_EVENTS)

@@ -28,22 +28,22 @@ class BatchState:
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
 
-    def batches(self, name: str, before: int | None = None) -> list[str]:
+    def batches(self, name: str, before: int | None = None, after: int | None = None) -> list[str]:
         out = []
         for d in fsx.list_dirs(self.spark, f"{self.root}/{name}"):
             if not d.startswith(_PREFIX):
                 continue
             bid = int(d[len(_PREFIX):])
-            if before is not None and bid >= before:
+            if (before is not None and bid >= before) or (after is not None and bid <= after):
                 continue
             p = f"{self.root}/{name}/{d}"
             if fsx.is_complete(self.spark, p):
                 out.append(p)
         return out
 
-    def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """Union of the committed outputs of ``name`` (of batches before ``before``)."""
-        paths = self.batches(name, before)
+    def read(self, name: str, schema: T.StructType, before: int | None = None, after: int | None = None) -> DataFrame:
+        """Union of the committed outputs of ``name`` (of batches between ``after`` and ``before``, both excluded)."""
+        paths = self.batches(name, before, after)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -54,3 +54,7 @@ class BatchState:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(paths[-1])
+
+    def newest(self, name: str) -> int | None:
+        """The number of the last batch with a committed output of ``name``."""
+        return max((int(p.rsplit("=", 1)[1]) for p in self.batches(name)), default=None)

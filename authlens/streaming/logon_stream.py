@@ -288,6 +288,9 @@ def finish_alerts(spark: SparkSession, state_root: str) -> None:
 
 
 def alerts_result(spark: SparkSession, state_root: str) -> DataFrame:
-    """The alerts emitted so far.  Reading changes nothing."""
-    return BatchState(spark, state_root).read("alerts", schemas.ALERTS)
+    """The stored alerts: the last corrected table, if any, and those emitted since.  Reading changes nothing."""
+    state = BatchState(spark, state_root)
+    corrected = state.newest("corrected_alerts")
+    emitted = state.read("alerts", schemas.ALERTS, after=corrected)
+    return emitted if corrected is None else state.latest("corrected_alerts", schemas.ALERTS).unionByName(emitted)
 

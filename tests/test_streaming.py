@@ -7,8 +7,8 @@ import shutil
 import tempfile
 from collections import Counter
 
-from authlens.operators import aggregates, bursts, lateness
-from authlens.streaming import logon_stream
+from authlens.operators import aggregates, anomaly, bursts, lateness
+from authlens.streaming import corrections, file_ingest, live_scores, logon_stream
 from events_builder import event, frame
 
 
@@ -77,3 +77,55 @@ def test_late_rows_side_table_and_alerts(spark):
     assert logon_stream.alerts_result(spark, state).count() == before
     logon_stream.finish_alerts(spark, state)
     assert _same(logon_stream.alerts_result(spark, state), expected)
+
+
+def test_late_alert_corrections(spark):
+    events, state = _run(spark, logon_stream.alerts_handler, logon_stream.emit_alerts)
+    logon_stream.finish_alerts(spark, state)
+    keys = corrections.ALERT
+    streamed = Counter(tuple(r) for r in logon_stream.alerts_result(spark, state).select(*keys).collect())
+    complete = bursts.bruteforce_alerts(events)
+    expected = Counter(tuple(r) for r in complete.select(*keys).collect())
+    changed = {tuple(r[:4]): (r[4], r[5]) for r in corrections.correct_alerts(spark, state, events).collect()}
+    assert changed == {k: (streamed[k], expected[k]) for k in streamed.keys() | expected.keys() if streamed[k] != expected[k]} and changed
+
+    def stored():
+        return sorted(map(str, logon_stream.alerts_result(spark, state).select(complete.columns).collect()))
+
+    assert stored() == sorted(map(str, complete.collect()))
+    written = os.listdir(os.path.join(state, "corrected_alerts"))
+    assert corrections.correct_alerts(spark, state, events).count() == 0
+    assert os.listdir(os.path.join(state, "corrected_alerts")) == written
+
+
+def test_live_scores_equal_those_of_the_whole_table(spark):
+    events, state = _run(spark, live_scores.scores_handler)
+    expected = anomaly.anomalous_ips(events, 120, 0.1)
+    found = live_scores.current_scores(spark, state)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.select(found.columns).collect()))
+    assert len(os.listdir(os.path.join(state, "window"))) == 3  # two of the first run, one of the second
+
+
+def test_files_of_any_name_and_encoding_arrive_as_rows(spark):
+    # Made-up log files; the second is cut off.
+    text = '<?xml version="1.0" encoding="{0}"?><Events><Event><System><EventID>4625</EventID></System><EventData><Data Name="TargetUserName">{1}</Data></EventData></Event></Events>'
+    files = [("_a b%20.xml", text.format("utf-16", "Zoë").encode("utf-16")), ("cut.xml", b"<Events><Event>"),
+             ("é.xml", text.format("windows-1252", "Zoë").encode("cp1252")), ("sub/x.xml", text.format("utf-8", "no").encode())]
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    for i, (path, content) in enumerate(files):
+        row = spark.createDataFrame([(i, path, None, content)], "file_id long, path string, modified_at timestamp, content binary")
+        row.write.parquet(f"{root}/landing/part-{i}")
+        logon_stream.run_until_caught_up(file_ingest.read_table_stream(spark, f"{root}/landing/part-*"), f"{root}/ckpt", file_ingest.ingest_handler(f"{root}/state"))
+    found = file_ingest.ingested_events(spark, f"{root}/state").collect()
+    assert sorted((r.path, r.username, r.event_id) for r in found) == [("_a b%20.xml", "Zoë", 4625), ("é.xml", "Zoë", 4625)]
+    assert [r.path for r in file_ingest.rejected_files(spark, f"{root}/state").collect()] == ["cut.xml"]
+
+
+def test_files_landing_in_a_folder(spark):
+    # A made-up log file whose name Spark's readers would encode.
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    os.makedirs(f"{root}/landing")
+    with open(f"{root}/landing/a b.xml", "wb") as file:
+        file.write("<Events><Event><System><EventID>4624</EventID></System></Event></Events>".encode("utf-16"))
+    logon_stream.run_until_caught_up(file_ingest.read_file_stream(spark, f"{root}/landing"), f"{root}/ckpt", file_ingest.ingest_handler(f"{root}/state"))
+    assert [(r.path, r.event_id) for r in file_ingest.ingested_events(spark, f"{root}/state").collect()] == [("a b.xml", 4624)]
