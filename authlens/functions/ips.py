@@ -12,7 +12,7 @@ expression once per row instead of inlining it wherever it is used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.text import strip_ws
@@ -25,6 +25,12 @@ _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4_RE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 _HEX_GROUP = r"[0-9a-f]{1,4}"
 _GROUPS_RE = rf"^({_HEX_GROUP}(:{_HEX_GROUP})*)?\z"
+_DOTTED_TAIL = rf"(?<=:){_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
+# Eight groups, or '::' in place of at least one: at most seven colons, or eight with '::' at either end.
+_GROUP, _COLON = "[0-9A-Fa-f]{1,4}", "(?:[^:]*:)"
+_SOME_GROUPS = f"(?:{_GROUP}(?::{_GROUP})*)?"
+_IPV6_RE = (rf"^(?:(?:{_GROUP}:){{7}}{_GROUP}|(?={_COLON}{{2,7}}[^:]*\z|::{_COLON}{{6}}[^:]+\z|{_COLON}{{8}}\z)"
+            rf"{_SOME_GROUPS}::{_SOME_GROUPS})\z")
 _MAPPED_PREFIX = "0000:0000:0000:0000:0000:ffff:"
 
 
@@ -78,10 +84,7 @@ def with_normalized_ip(df: DataFrame, src: str, dst: str) -> DataFrame:
     return df.withColumn(dst, out).drop(s, v6, v6 + "in")
 
 
-def with_valid_ip_flag(df: DataFrame, src: str, dst: str) -> DataFrame:
-    """Add boolean ``dst``: ``src`` is a valid IPv4 or IPv6 address text (any standard form)."""
-    v6 = f"_{dst}_v6"
-    df = df.withColumn(v6 + "in", F.when(F.col(src).contains(":"), F.lower(F.col(src))))
-    df = _with_ipv6_expanded(df, v6 + "in", v6)
-    flag = F.coalesce(F.col(src).rlike(IPV4_RE), F.lit(False)) | F.col(v6).isNotNull()
-    return df.withColumn(dst, flag).drop(v6, v6 + "in")
+def is_valid_ip(text: Column) -> Column:
+    """Whether ``text`` is a valid IPv4 or IPv6 address in any standard form; null for null."""
+    groups = F.when(text.contains("."), F.regexp_replace(text, _DOTTED_TAIL, "0:0")).otherwise(text)
+    return F.when(text.contains(":"), groups.rlike(_IPV6_RE)).otherwise(text.rlike(IPV4_RE))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.events import failed_logins
-from authlens.functions.ips import with_valid_ip_flag
+from authlens.functions.ips import is_valid_ip
 
 UNKNOWN = "Unknown"
 # Prefix tables up to this many rows are broadcast; larger ones are shuffled.
@@ -46,7 +46,7 @@ def ip_locations(ips: DataFrame, prefixes: DataFrame,
     if info["n"] <= max_broadcast_rows:
         pref = F.broadcast(pref)
     lengths = sorted(int(v) for v in info["lens"])
-    valid = with_valid_ip_flag(ips.select("ip"), "ip", "_valid").where(F.col("_valid")).select("ip")
+    valid = ips.select("ip").where(is_valid_ip(F.col("ip")))
     if not lengths:
         # An empty prefix table locates nothing.
         lengths = [0]
@@ -99,10 +99,10 @@ def attacker_first_events(events: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 def failures_by_location(events: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Failures and distinct failing addresses per (country, region, city)."""
-    located = geo_enrich(events, prefixes)
+    counts = failed_logins(events).groupBy("ip").agg(F.count(F.lit(1)).alias("failures"))
+    located = with_location(counts, ip_locations(counts, prefixes))
     return located.groupBy("country", "region", "city").agg(
-        F.count(F.lit(1)).cast("long").alias("failures"),
-        F.count_distinct("ip").cast("long").alias("distinct_ips"))
+        F.sum("failures").alias("failures"), F.count(F.lit(1)).alias("distinct_ips"))
 
 
 def alerts_with_locations(alerts: DataFrame, prefixes: DataFrame) -> DataFrame:

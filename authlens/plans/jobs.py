@@ -118,7 +118,8 @@ def refresh_report_tables_to(files: DataFrame, prefixes: DataFrame, out_dir: str
     Returns (table_name, row_count) for the eight tables written.
     """
     events = event_store.load_or_extract(files, f"{out_dir}/events")
-    events = ev.with_arrival_order(events).persist(StorageLevel.MEMORY_AND_DISK)
+    # The tables need no event's own text, by far the largest column.
+    events = ev.with_arrival_order(events).drop("raw_event").persist(StorageLevel.MEMORY_AND_DISK)
     alerts = bursts.bruteforce_alerts(events).persist(StorageLevel.MEMORY_AND_DISK)
     scored = anomaly.anomalous_ips(events, anomaly.REPORT_WINDOW_MINUTES,
                                    anomaly.REPORT_CONTAMINATION).persist(StorageLevel.MEMORY_AND_DISK)
@@ -144,7 +145,8 @@ def refresh_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_tables_refresh_to(files: DataFrame, prefixes: DataFrame, out_dir: str) -> DataFrame:
     """Dashboard start-up/refresh: write the six dashboard tables and return their row counts."""
     events = event_store.load_or_extract(files, f"{out_dir}/events")
-    events = ev.with_arrival_order(events).persist(StorageLevel.MEMORY_AND_DISK)
+    # The tables need no event's own text, by far the largest column.
+    events = ev.with_arrival_order(events).drop("raw_event").persist(StorageLevel.MEMORY_AND_DISK)
     alerts = bursts.bruteforce_alerts(events).persist(StorageLevel.MEMORY_AND_DISK)
     named = {
         "kpis": aggregates.dashboard_kpis(events, alerts.agg(F.count(F.lit(1)).alias("alerts"))),
