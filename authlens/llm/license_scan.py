@@ -4,6 +4,9 @@ Every pair of neighbouring words is joined to the places where it stands in a
 template.  Pairs that match at the same offset between document and template
 lie on one diagonal and vote for a copy of the template starting there.
 Diagonals close to each other belong to one copy with words added or left out.
+A copy counts when enough different pairs of the template stand in it and enough
+of its own span, from the first to the last of them, consists of such pairs, so
+a phrase of a notice repeated over and over is no notice.
 The join compares the words themselves besides their hash, so a name whose
 pairs all vote for one diagonal stands there word for word.
 """
@@ -28,7 +31,7 @@ NOTICES = {
     "this work is licensed under a creative commons attribution": "cc-by",
     "all rights reserved": "all-rights-reserved",
 }
-#: Share of a notice's word pairs that must be found.
+#: Share of a notice's word pairs that must be found, and of the pairs in the span they cover.
 LEAST_COVERAGE = 0.75
 #: Diagonals at most this far apart are one copy.
 NEIGHBOURS = 3
@@ -71,17 +74,20 @@ def scan_licenses(documents: DataFrame, names: dict[str, str] = NAMES, notices:
     found = (pairs.withColumn("hash", F.xxhash64("pair")).join(F.broadcast(templates), ["hash", "pair"], "left")
              .where("template is not null or place = 0")
              .select("row", "doc_id", "n_words", "template", "label", "exact", "pairs",
-                     (F.col("place") - 1 - F.col("at")).alias("diagonal"))
+                     "at", (F.col("place") - 1 - F.col("at")).alias("diagonal"))
              .repartition("row"))
     votes = (found.groupBy("row", "doc_id", "n_words", "template", "label", "exact", "pairs", "diagonal")
-             .agg(F.count("*").alias("votes"))
+             .agg(F.count("*").alias("votes"), F.array_sort(F.collect_set("at")).alias("found"),
+                  F.min(F.col("diagonal") + F.col("at")).alias("first"), F.max(F.col("diagonal") + F.col("at")).alias("last"))
              .where("template is null or votes >= least(2, pairs)"))
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     far = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > NEIGHBOURS)
     copies = (votes.withColumn("far", F.coalesce(far, F.lit(True)).cast("int"))
               .withColumn("copy", F.sum("far").over(order))
               .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "pairs", "copy")
-              .agg(F.min("diagonal").alias("start"), F.least(F.lit(1.0), F.sum("votes") / F.first("pairs")).alias("covered")))
+              .agg(F.min("diagonal").alias("start"), (F.sum("votes") / (F.max("last") - F.min("first") + 1)).alias("dense"),
+                   (F.size(F.array_distinct(F.flatten(F.collect_set("found")))) / F.first("pairs")).alias("covered"))
+              .withColumn("covered", F.when(F.col("exact") | (F.col("dense") >= LEAST_COVERAGE), F.col("covered")).otherwise(0.0)))
     name = F.col("exact") & (F.col("covered") == 1)
     notice = ~F.col("exact") & (F.col("covered") >= LEAST_COVERAGE)
 

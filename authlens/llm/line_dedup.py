@@ -21,6 +21,8 @@ SHORT_CHARACTERS = 20
 LONG_WORDS = 50
 #: Sketches have 2 ** LOG_BUCKETS buckets; their relative standard error is 1.04 / 2 ** (LOG_BUCKETS / 2).
 LOG_BUCKETS = 10
+#: Lines (a few numbers each) up to which they are sent to every executor.
+MOST_SENT = 500_000
 _NEAR = 5 * 1.04 / 2 ** (LOG_BUCKETS / 2)
 
 
@@ -39,6 +41,11 @@ def _lines(documents: DataFrame, most_sites: int) -> DataFrame:
         F.when(F.col("known"), F.col("site")).alias("site"))
 
 
+def _sent_if_few(lines: DataFrame) -> DataFrame:
+    """Stored ``lines``, marked to be sent to every executor if they are few: then no common line gathers in one task."""
+    return F.broadcast(lines) if lines.count() <= MOST_SENT else lines
+
+
 def shared_lines(documents: DataFrame, most_sites: int = MOST_SITES) -> DataFrame:
     """Lines on enough distinct sites to be boilerplate: ``line`` (hash), ``sites`` and the ``first`` document."""
     lines = _lines(documents, most_sites)
@@ -50,7 +57,7 @@ def shared_lines(documents: DataFrame, most_sites: int = MOST_SITES) -> DataFram
                           .where(several).select("line", "needed", F.hll_sketch_estimate("sketch").alias("sites"), "first.copy")
                           .where(F.col("sites") >= F.col("needed") * (1 - _NEAR) - 1))
     near = F.col("sites") <= F.col("needed") * (1 + _NEAR) + 1
-    exact = (lines.select("line", "site").join(spread.where(near).select("line"), "line").groupBy("line", "site").agg(F.lit(1).alias("one"))
+    exact = (lines.select("line", "site").join(_sent_if_few(spread.where(near).select("line")), "line").groupBy("line", "site").agg(F.lit(1).alias("one"))
              .groupBy("line").agg(F.count("site").alias("sites")))
     counted = spread.where(near).drop("sites").join(exact, "line").select("line", "needed", "sites", "copy")
     return (spread.where(~near).unionByName(counted).where(F.col("sites") >= F.col("needed"))
@@ -67,18 +74,28 @@ def remove_shared_lines(documents: DataFrame, most_sites: int = MOST_SITES) -> D
     of these names).  Null texts stay null, with no lines; a null site is none;
     texts without a shared line are unchanged, and no document is dropped.
     """
-    shared = shared_lines(documents, most_sites).select("line", "first")
+    shared = _sent_if_few(checkpointed(shared_lines(documents, most_sites).select("line", "first")))
     removed = (_lines(documents, most_sites).select("line", "place", "copy").join(shared, "line").where(F.col("copy") != F.col("first"))
-               .groupBy("copy").agg(F.collect_set("place").alias("removed")).withColumnRenamed("copy", "removed_from"))
+               .groupBy("copy").agg(F.collect_set("place").alias("removed")))
     lines = F.split("text", "\n")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed")), lambda i: F.get(lines, i))
-    others = [F.col(f"`{c}`") for c in documents.columns if c not in ("text", "n_lines", "n_removed", "removed", "removed_from")]
-    return (documents.join(removed, F.xxhash64("doc_id", "text") == F.col("removed_from"), "left")
+    # The documents' own columns travel in a struct, so none of them can clash with a column used here.
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), "text",
+                            F.xxhash64("doc_id", "text").alias("copy"))
+    others = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("text", "n_lines", "n_removed")]
+    return (rows.join(removed, "copy", "left")
             .select(*others, F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
                     F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
                     F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed")))
 
 
+def without_shared_lines(documents: DataFrame) -> DataFrame:
+    """As :func:`remove_shared_lines`, with exactly the columns of ``documents``, whatever their names."""
+    names = {c: f"own_{c}" for c in documents.columns if c in ("n_lines", "n_removed")}
+    changed = remove_shared_lines(documents.withColumnsRenamed(names)).drop("n_lines", "n_removed")
+    return with_length(changed.withColumnsRenamed({own: c for c, own in names.items()}), documents)
+
+
 def with_length(changed: DataFrame, documents: DataFrame) -> DataFrame:
     """The columns of ``documents``, with ``n_chars`` (where it is one of them) set to the length of the changed text."""
     if "n_chars" in documents.columns:

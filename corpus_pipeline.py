@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without lines that recur on many sites."""
-    return line_dedup.with_length(line_dedup.remove_shared_lines(docs), docs)
+    return line_dedup.without_shared_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -111,6 +111,25 @@ def test_shared_lines_stay_in_one_document(spark):
     assert [rows[i].n_removed for i in range(7)] == [0, 1, 1, 1, 1, 0, 0]
 
 
+def test_line_removal_equals_counting_sites(spark, monkeypatch):
+    rng = random.Random(12)
+    lines = ["", "  ", "A line of more than twenty characters", "a LINE of more than twenty characters ", "Next page of this site, please", *(f"some other sentence, number {i}" for i in range(60))]
+    rows = [(i, None if i % 40 == 0 else "\n".join(rng.choices(lines, k=rng.randrange(1, 9))), rng.choice([None, "a", "b", "c", "d"]), "kept", i, -i) for i in range(300)]
+    rows += [rows[7], rows[7]]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, removed string, n_lines int, removed_from int")
+    places = {}
+    for doc, text, site, *_ in rows:
+        for line in (text or "").split("\n"):
+            places.setdefault(line.strip().lower(), []).append((doc, site))
+    shared = {line: min(p)[0] for line, p in places.items() if line and len({s for _, s in p if s}) >= 3}
+    expected = sorted((r[0], None if r[1] is None else "\n".join(x for x in r[1].split("\n") if shared.get(x.strip().lower(), r[0]) == r[0]), *r[2:]) for r in rows)
+    for most in (500_000, 0):
+        monkeypatch.setattr(line_dedup, "MOST_SENT", most)
+        found = line_dedup.without_shared_lines(documents)
+        assert found.columns == documents.columns
+        assert sorted((tuple(r) for r in found.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_long_lines_need_only_two_sites(spark):
     passage, notice = " ".join(_words(9, 50)), " ".join(_words(10, 49))
     texts = [f"{passage}\n{notice}", f"{notice}\n{passage}"]
@@ -154,6 +173,15 @@ def test_licences(spark):
                      (14, 2, 0, 12, "cc-by", "cc-by"), (16, 0, None, None, "", "mit")]
 
 
+def test_repeated_phrases_are_no_notice(spark):
+    # Made up from pieces of notices: one phrase again and again, and a notice's words far apart.
+    notice = "redistribution and use in source and binary forms with or without modification are permitted"
+    apart = " ".join(f"{a} {b} and so on" for a, b in zip(notice.split()[::2], notice.split()[1::2]))
+    texts = ["in source and " * 8, apart, notice + " provided that", "x " * 9 + notice.replace("binary ", "")]
+    found = license_scan.scan_licenses(_documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == ["", "", "bsd", "bsd"] and found[0].score < 0.5 and found[2].score == 1
+
+
 def test_addresses(spark):
     urls = [None, "no address", "http://Best-Casino.example.com/en/1", "https://a.example.net/en/x?y", "https://a.example.net/fr/#b", "http://x.org/fr/", "http://garden.example.com/de"]
     pages = spark.createDataFrame([(i, u, "<p>garden casino best</p>") for i, u in enumerate(urls)], "page_id long, url string, html string")
