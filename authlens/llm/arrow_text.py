@@ -95,6 +95,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def mix_one(value: int) -> int:
+    """:func:`mix` for a single value."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        value = (value ^ value >> shift) * factor & (1 << 64) - 1
+    return value ^ value >> 31
+
+
 def only(frame: DataFrame, *columns: str) -> DataFrame:
     """The named columns alone, so that further columns of any name do no harm."""
     return frame.select(*[frame[c] for c in columns])

@@ -64,7 +64,7 @@ def shared_lines(documents: DataFrame, most_sites: int = MOST_SITES) -> DataFram
             .select("line", "sites", F.col("copy").alias("first")))
 
 
-def remove_shared_lines(documents: DataFrame, most_sites: int = MOST_SITES) -> DataFrame:
+def remove_shared_lines(documents: DataFrame, most_sites: int = MOST_SITES, most_removed: float = 1.0) -> DataFrame:
     """The documents without lines shared by ``most_sites`` or more sites (``source``).
 
     Two sites are enough for a line of ``LONG_WORDS`` words or more; one under
@@ -73,26 +73,34 @@ def remove_shared_lines(documents: DataFrame, most_sites: int = MOST_SITES) -> D
     columns are kept and ``n_lines`` and ``n_removed`` added (replacing columns
     of these names).  Null texts stay null, with no lines; a null site is none;
     texts without a shared line are unchanged, and no document is dropped.
+
+    A text that would lose more than the share ``most_removed`` of its
+    characters stays whole: it is a copy of other documents and not one with
+    boilerplate, and only as a whole can it be recognised as such later.
     """
     shared = _sent_if_few(checkpointed(shared_lines(documents, most_sites).select("line", "first")))
     removed = (_lines(documents, most_sites).select("line", "place", "copy").join(shared, "line").where(F.col("copy") != F.col("first"))
                .groupBy("copy").agg(F.collect_set("place").alias("removed")))
     lines = F.split("text", "\n")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed")), lambda i: F.get(lines, i))
+    kept = F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed")), lambda i: F.get(lines, i)), "\n")
     # The documents' own columns travel in a struct, so none of them can clash with a column used here.
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), "text",
                             F.xxhash64("doc_id", "text").alias("copy"))
     others = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("text", "n_lines", "n_removed")]
-    return (rows.join(removed, "copy", "left")
-            .select(*others, F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+    changed = rows.join(removed, "copy", "left").withColumn("rest", F.when(F.col("removed").isNotNull(), kept))
+    if most_removed < 1:
+        copied = F.length("rest") < (1 - most_removed) * F.length("text")
+        changed = changed.withColumn("removed", F.when(~copied, F.col("removed")))
+    return (changed
+            .select(*others, F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.col("rest")).alias("text"),
                     F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
                     F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed")))
 
 
-def without_shared_lines(documents: DataFrame) -> DataFrame:
+def without_shared_lines(documents: DataFrame, most_removed: float = 1.0) -> DataFrame:
     """As :func:`remove_shared_lines`, with exactly the columns of ``documents``, whatever their names."""
     names = {c: f"own_{c}" for c in documents.columns if c in ("n_lines", "n_removed")}
-    changed = remove_shared_lines(documents.withColumnsRenamed(names)).drop("n_lines", "n_removed")
+    changed = remove_shared_lines(documents.withColumnsRenamed(names), most_removed=most_removed).drop("n_lines", "n_removed")
     return with_length(changed.withColumnsRenamed({own: c for c, own in names.items()}), documents)
 
 

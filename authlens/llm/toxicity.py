@@ -25,8 +25,6 @@ from authlens.llm.character_model import ORDER, CharacterModel, fit_models
 
 #: Labelled documents that the classifier is fitted on at most (chosen by a hash of their id).
 MOST_LABELLED = 50_000
-#: Features that the classifier has at most, the most telling first.
-MOST_FEATURES = 50_000
 #: Beginnings of words that count as features besides whole words.
 STEMS = (4, 5, 6)
 #: Letters that digits and signs stand for.
@@ -37,8 +35,8 @@ _SIGNS = "".join(sign for sign in STANDS_FOR if not sign.isdigit())
 #: Edges that stand for no letter.
 _BARE_EDGES = "".join(sign for sign in _EDGES if sign not in _SIGNS)
 _DISGUISED = r"[@$!|+(€]|\p{L}.*\P{L}.*\p{L}|\p{L}.*[0-9]|[0-9].*\p{L}"
-#: Single letters in a row that are read as one spaced-out word.
-SPACED = 4
+#: Single letters in a row from which on they are also read as words written apart.
+SPACED = 2
 
 
 class Restorer:
@@ -181,7 +179,7 @@ def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABEL
     """
     spark = documents.sparkSession
     prepare_session(spark)
-    spelling = fit_models(documents.select(F.lit("all").alias("name"), "text")).get("all") or CharacterModel({" " * ORDER: 1})
+    spelling = fit_models(documents.select(F.lit("all").alias("name"), "text")).get("all") or CharacterModel()
     shared = spark.sparkContext.broadcast(spelling)
     rows = _select(documents, labels, most_labelled)
 
@@ -209,7 +207,7 @@ def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABEL
     # How far the toxic share of a feature's documents lies above the overall share, in standard errors.
     surprise = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
     chosen = (counts.where("toxic >= 3").withColumn("surprise", surprise).where("surprise >= 5")
-              .orderBy(F.desc("surprise"), "feature").limit(MOST_FEATURES).select("feature").toPandas()["feature"])
+              .select("feature").toPandas()["feature"])
     features = np.sort(chosen.to_numpy(dtype=np.int64))
     listed = spark.sparkContext.broadcast(features)
 

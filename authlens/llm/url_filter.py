@@ -22,8 +22,8 @@ RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "b
 #: Words that mark an address as unwanted; the model learns what else such addresses contain.
 SEED_WORDS = ["ads", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "payday", "pharmacy",
               "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "warez", "xxx"]
-#: No word in an address is taken to be longer.
-LONGEST_WORD = 20
+#: Longest word looked for: as long as a part of a host name can be.
+LONGEST_WORD = 63
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 

@@ -13,6 +13,9 @@ from authlens.llm import bpe, decontamination, jaccard_join, line_dedup, toxicit
 from authlens.session import new_work_dir
 from authlens.sources.tables import table_path
 
+#: A document that shares more than this part of its text is left to the removal of near-duplicates.
+MOST_REMOVED = 0.5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones does not call toxic."""
@@ -21,8 +24,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without lines that recur on many sites."""
-    return line_dedup.without_shared_lines(docs)
+    """All documents, without lines that recur on many sites.
+
+    Those made up mostly of such lines are copies; they stay whole, so the next stage can recognise them.
+    """
+    return line_dedup.without_shared_lines(docs, MOST_REMOVED)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -236,3 +236,17 @@ def test_revisits(spark):
     frame = spark.createDataFrame(records, "record_id long, kind string, url string, fetched timestamp, status int, headers map<string,string>")
     found = {r.record_id: (r.original_id, r.resolution, r.headers.get("content-type")) for r in revisits.resolve_revisits(frame).collect()}
     assert found == {4: (1, "resolved", "text/html"), 5: (2, "resolved", "text/html"), 6: (2, "changed", None), 7: (None, "missing", None), 8: (None, "missing", None)}
+
+
+def test_near_copies_leave_one_whole_document(spark, tmp_path):
+    # Made-up pages: five near copies on five sites, and five texts that only share a footer.
+    import corpus_pipeline
+
+    shared = [" ".join(_words(50 + i, 25)) for i in range(5)]
+    footer = "Read more on our partner pages today"
+    texts = ["\n".join([*shared, f"seen {i} times"]) for i in range(5)] + ["\n".join([" ".join(_words(80 + i, 40)), footer]) for i in range(5)]
+    left = _documents(spark, texts)
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_near_duplicates):
+        left = stage(spark, left, str(tmp_path))
+    found = {r.doc_id: r.text for r in left.collect()}
+    assert found == {0: texts[0], 5: texts[5], **{i: texts[i].split("\n")[0] for i in range(6, 10)}}
