@@ -35,17 +35,19 @@ def prepare_session(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(CHUNK_BYTES))
 
 
-def chunks(batches: Iterator[pa.RecordBatch], text_column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds about ``CHUNK_BYTES`` of text (one row at least)."""
+def chunks(batches: Iterator[pa.RecordBatch], text_column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece holds about ``size`` bytes of text (one row at least)."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
+        part = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+    # The process lives on for other tasks; what this one needed goes back.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, table: bytes) -> tuple[np.ndarray, pa.Array]:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authlens.llm.arrow_text import BETWEEN_SPACES, chunks, encode_words, hash_words, only, owners, prepare_session, split_words
+from authlens.llm.arrow_text import BETWEEN_SPACES, CHUNK_BYTES, chunks, encode_words, hash_words, only, owners, prepare_session, split_words
 from authlens.llm.character_model import ORDER, CharacterModel, fit_models
 
 #: Labelled documents that the classifier is fitted on at most (chosen by a hash of their id).
@@ -185,7 +185,7 @@ def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABEL
 
     def count(batches):
         restorer = Restorer(shared.value)
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=CHUNK_BYTES // 4):
             text, places, words = _words(batch.column("text"), restorer)
             size = max(1, len(words))
             pairs = _distinct(text * size + places)
@@ -213,7 +213,7 @@ def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABEL
 
     def active(batches):
         restorer = Restorer(shared.value)
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=CHUNK_BYTES // 4):
             text, place = _active(batch.column("text"), restorer, listed.value)
             order = np.argsort(text, kind="stable")
             parts = np.split(place[order], np.searchsorted(text[order], np.arange(1, batch.num_rows)))
@@ -283,7 +283,7 @@ def _scored(documents: DataFrame, model: ToxicityModel, keep: bool = False) -> D
     def run(batches):
         fitted = shared.value
         restorer = Restorer(fitted.spelling)
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=CHUNK_BYTES // 4):
             text, place = _active(batch.column("text"), restorer, fitted.features)
             total = fitted.bias + np.bincount(text, weights=fitted.weights[place], minlength=batch.num_rows)
             value = 1 / (1 + np.exp(-total))
