@@ -88,3 +88,23 @@ def is_valid_ip(text: Column) -> Column:
     """Whether ``text`` is a valid IPv4 or IPv6 address in any standard form; null for null."""
     groups = F.when(text.contains("."), F.regexp_replace(text, _DOTTED_TAIL, "0:0")).otherwise(text)
     return F.when(text.contains(":"), groups.rlike(_IPV6_RE)).otherwise(text.rlike(IPV4_RE))
+
+
+def with_address_bits(df: DataFrame, src: str) -> DataFrame:
+    """The rows whose ``src`` is a valid address, with its bits: ``family`` (4 or 6), ``high`` and ``low``.
+
+    The two halves hold the address's bits from the left, so an IPv4 address
+    fills the first half of ``high``.  All texts of one address give the same bits.
+    """
+    c = F.col
+    df = df.where(is_valid_ip(c(src))).withColumn("family", F.when(c(src).contains(":"), 6).otherwise(4))
+    df = _with_ipv6_expanded(df.withColumn("_lower", F.when(c("family") == 6, F.lower(c(src)))), "_lower", "_full")
+    df = df.withColumn("_octets", F.split(F.substring_index(F.coalesce("_full", src), ":", -1), r"\."))
+    dotted = F.concat(*[F.lpad(F.hex(F.get("_octets", F.lit(i)).try_cast("int")), 2, "0") for i in range(4)])
+    digits = (F.when(c("family") == 4, F.rpad(dotted, 32, "0"))
+              .when(c("_full").contains("."), F.concat(F.lit("0" * 20 + "ffff"), dotted))
+              .otherwise(F.replace("_full", F.lit(":"), F.lit(""))))
+    df = df.withColumn("_digits", digits)
+    return (df.withColumn("high", F.conv(F.substring("_digits", 1, 16), 16, -10).cast("long"))
+            .withColumn("low", F.conv(F.substring("_digits", 17, 16), 16, -10).cast("long"))
+            .drop("_lower", "_full", "_octets", "_digits"))

@@ -127,3 +127,30 @@ def expand_weighted(df: DataFrame, weight: str, index: str, block: int = 1 << 20
     lo = F.col("_blk") * block
     hi = F.least(F.col(weight), lo + block) - 1
     return spread.select("*", F.explode(F.sequence(lo, hi)).alias(index)).drop("_blk")
+
+
+def with_nearest(df: DataFrame, value: Column, order_cols: Sequence[str], before: str = "before",
+                 after: str | None = None, ranges: int | None = None) -> DataFrame:
+    """Add ``before`` (and ``after``): the nearest non-null ``value`` of an earlier (later) row in the order.
+
+    The order must be free of ties.  Rows are cut into ranges of about equal
+    size, and a range hands only its last (first) value on to the next, so a
+    key with most of the rows is no heavier than many small ones.
+    """
+    placed = range_buckets(df.withColumn("_value", value), [F.col(c) for c in order_cols], ranges)
+    place = F.struct(*order_cols)
+    held = F.when(F.col("_value").isNotNull(), place)
+    edges = placed.groupBy("_range").agg(F.max_by("_value", held).alias("_last"), F.min_by("_value", held).alias("_first"))
+    # One small row per range, so these windows need no partitions.
+    rest = (Window.unboundedPreceding, -1)
+    carried = edges.select(
+        "_range", F.last("_last", ignorenulls=True).over(Window.orderBy("_range").rowsBetween(*rest)).alias("_earlier"),
+        F.last("_first", ignorenulls=True).over(Window.orderBy(F.desc("_range")).rowsBetween(*rest)).alias("_later"))
+    inside = Window.partitionBy("_range")
+    sides = [(before, "_earlier", [F.col(c) for c in order_cols])]
+    if after is not None:
+        sides.append((after, "_later", [F.desc(c) for c in order_cols]))
+    near = placed.select("*", *[F.last("_value", ignorenulls=True).over(inside.orderBy(*order).rowsBetween(*rest)).alias(name)
+                                for name, _, order in sides])
+    return near.join(carried, "_range").select(
+        *df.columns, *[F.coalesce(name, edge).alias(name) for name, edge, _ in sides])

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from authlens.operators import accounts, bursts, campaigns, rate_changes, trailing
+from authlens.operators import accounts, blocklist, bursts, campaigns, rate_changes, trailing, travel
 from authlens.plans.detection import _IP_WALK, _USER_WALK
+from authlens.plans.locations import _LOCATED
 from authlens.session import new_work_dir
 from authlens.sources import tables
 
@@ -45,6 +46,22 @@ def failure_rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_changes.failure_rate_changes(tables.logon_events(spark, data_dir))
 
 
+def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful logins too far from the account's previous one to be one person travelling."""
+    return travel.impossible_travel(tables.logon_events(spark, data_dir), tables.geo_prefixes(spark, data_dir))
+
+
+def network_blocklist_to(events: DataFrame, table_path: str) -> DataFrame:
+    """Store the networks to block in place of an earlier list, and return them."""
+    blocklist.network_blocklist(events).write.mode("overwrite").parquet(table_path)
+    return events.sparkSession.read.parquet(table_path)
+
+
+def network_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The networks to block at the firewall that hold no trusted address."""
+    return network_blocklist_to(tables.logon_events(spark, data_dir), new_work_dir(spark, "blocklist"))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names).
 
 LOGINS_AFTER_BRUTEFORCE_SQL = """
@@ -102,3 +119,16 @@ SELECT t.name AS tried, a.name AS account, failures, ips FROM t JOIN a
   ON abs(length(t.name) - length(a.name)) <= 1 AND levenshtein(t.name, a.name) = 1
 WHERE strlen(t.name) = length(t.name) AND strlen(a.name) = length(a.name)
 """
+
+IMPOSSIBLE_TRAVEL_SQL = f"""
+WITH {_LOCATED.replace("WHERE event_id = 4625 AND (", "WHERE (")},
+e AS (SELECT DISTINCT e.seq, e.timestamp, e.username, e.ip, loc.l.lat AS lat, loc.l.lon AS lon
+      FROM logon_events e JOIN loc ON loc.ip = e.ip
+      WHERE event_id = 4624 AND timestamp IS NOT NULL AND username <> ''),
+p AS (SELECT *, lag(seq) OVER w AS previous_seq, lag(ip) OVER w AS previous_ip, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0,
+             (epoch_us(timestamp) - epoch_us(lag(timestamp) OVER w)) / 3.6e9 AS hours
+      FROM e WINDOW w AS (PARTITION BY username ORDER BY timestamp, seq)),
+d AS (SELECT *, 2 * 6371 * asin(sqrt(least(1, sin(radians(lat - lat0) / 2) ** 2
+             + cos(radians(lat)) * cos(radians(lat0)) * sin(radians(lon - lon0) / 2) ** 2))) AS km FROM p WHERE previous_seq IS NOT NULL)
+SELECT seq, timestamp, username, ip, previous_seq, previous_ip, km, hours FROM d WHERE km >= 100 AND km > 900 * hours
+"""

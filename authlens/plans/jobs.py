@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from authlens.functions import events as ev
 from authlens.operators import aggregates, anomaly, bursts, geo, reports
 from authlens.session import new_work_dir
-from authlens.sources import csv_io, event_store, tables, xml_logs
+from authlens.sources import csv_io, event_store, reparse, tables, xml_logs
 
 
 
@@ -102,6 +102,11 @@ def partitioned_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_date")
 
 
+def reparse_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table rebuilt from the XML text kept with each event, and which fields changed."""
+    return reparse.rebuild_event_table(tables.logon_events(spark, data_dir), new_work_dir(spark, "reparsed")).drop("raw_event")
+
+
 def _write_tables(named: dict[str, DataFrame], out_dir: str) -> DataFrame:
     spark = next(iter(named.values())).sparkSession
     counts = []

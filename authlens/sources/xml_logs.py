@@ -74,6 +74,11 @@ def folder_files(files: DataFrame) -> DataFrame:
                        & (path.endswith(XML_SUFFIX) | path.endswith(EVTX_SUFFIX)))
 
 
+def with_parsed(df: DataFrame, content: Column, fragment: Column) -> DataFrame:
+    """Add ``_p``: ``well_formed`` and ``events`` of the XML text ``content``."""
+    return df.withColumn("_p", _parse_file(content, fragment))
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """Tokenize each file: adds ``well_formed`` and ``events`` (array of raw event records).
 
@@ -88,7 +93,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     if files.rdd.getNumPartitions() < cores:
         files = files.repartition(cores, "file_id")
     fragment = F.col("path").endswith(EVTX_SUFFIX)
-    parsed = files.withColumn("_p", _parse_file(F.col("content"), fragment))
+    parsed = with_parsed(files, F.col("content"), fragment)
     return parsed.select(*[c for c in files.columns if c != "content"],
                          F.col("_p.well_formed").alias("well_formed"),
                          F.col("_p.events").alias("events"))

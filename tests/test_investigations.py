@@ -1,13 +1,15 @@
 """Follow-up queries on hand-made events, and against their SQL on the stored tables."""
 
+import ipaddress
 import math
 import os
 import random
 
 import pytest
 
-from authlens.operators import accounts, campaigns, rate_changes, trailing
+from authlens.operators import accounts, blocklist, bursts, campaigns, rate_changes, trailing, travel
 from authlens.plans import investigations
+from authlens.sources import tables
 from events_builder import event, frame
 from oracle import compare, duck
 
@@ -15,6 +17,7 @@ CASES = [
     (investigations.logins_after_bruteforce, investigations.LOGINS_AFTER_BRUTEFORCE_SQL),
     (investigations.attack_campaigns, investigations.ATTACK_CAMPAIGNS_SQL),
     (investigations.first_seen_sources, investigations.FIRST_SEEN_SOURCES_SQL),
+    (investigations.impossible_travel, investigations.IMPOSSIBLE_TRAVEL_SQL),
 ]
 
 
@@ -118,3 +121,76 @@ def test_rate_changes_equal_trying_every_hour(spark):
     found = rate_changes.failure_rate_changes(frame(spark, rows + rows[:50] + [event(10**6, None), event(10**6 + 1, 0, ip="")])).collect()
     got = sorted((r.ip, round((r.changed_at.timestamp() - rows[0][1].timestamp()) // 3600), r.rate_before, r.rate_after) for r in found)
     assert got == [(ip, hour, pytest.approx(a), pytest.approx(b)) for ip, hour, a, b in sorted(expected)] and len(got) > 12
+
+
+@pytest.mark.parametrize("ranges", [1, 6])
+def test_travel_between_logins(spark, ranges):
+    # Made-up places: 90 degrees along the equator are a quarter of 2 * pi * 6371 km.
+    prefixes = spark.createDataFrame([(1, "10.1.", "A", None, None, 0.0, 0.0), (2, "10.2.", "B", None, None, 0.0, 90.0),
+                                      (3, "10.3.", "C", None, None, 0.0, 0.5)], tables.schemas.GEO_PREFIXES)
+    hour = 3600
+    rows = [event(1, 0, 4624, "ann", "10.1.0.1"), event(2, 1, 4624, "ann", "192.0.2.1"), event(3, 2, 4625, "ann", "10.3.0.1"),
+            event(4, hour, 4624, "ann", "10.2.0.1"), event(4, hour, 4624, "ann", "10.2.0.1"),
+            event(5, 20 * hour, 4624, "ann", "10.1.0.1"),                                       # slow enough
+            event(6, 20 * hour, 4624, "ann", "10.3.0.1"),                                       # under 100 km
+            event(7, 20 * hour, 4624, "ann", "10.2.0.2"),                                       # at the same instant
+            event(8, 0, 4624, "bob", "10.2.0.1"), event(9, None, 4624, "bob", "10.1.0.1"), event(10, 1, 4624, "", "10.1.0.1")]
+    found = travel.impossible_travel(frame(spark, rows), prefixes, ranges=ranges).collect()
+    assert sorted((r.seq, r.previous_seq, r.previous_ip, r.km, r.hours) for r in found) == [
+        (4, 1, "10.1.0.1", pytest.approx(math.pi * 6371 / 2), 1.0),
+        (7, 6, "10.3.0.1", pytest.approx(math.pi * 6371 * 89.5 / 180), 0.0)]
+
+
+def _networks(logins, alerts):
+    """The block list by trying every width of every flagged address; ``logins`` are (ip, event code)."""
+    def parse(text):
+        try:
+            return None if "%" in text else ipaddress.ip_address(text)
+        except ValueError:
+            return None
+
+    score, flagged = {}, {}
+    for ip, code in logins:
+        score[parse(ip)] = score.get(parse(ip), 0) + (code == 4624) - (code == 4625)
+    for ip in alerts:
+        flagged[parse(ip)] = flagged.get(parse(ip), 0) + 1
+    trusted = [a for a, n in score.items() if a and n > 0]
+    found = {}
+    for address, n in flagged.items():
+        if address and score[address] <= 0:
+            whole = (24, 33) if address.version == 4 else (64, 129)
+            network = next(w for w in (ipaddress.ip_network((address, bits), strict=False) for bits in range(*whole))
+                           if not any(t in w for t in trusted if t.version == address.version))
+            lowest = network.network_address
+            text = str(lowest) if lowest.version == 4 else ":".join(f"{int(lowest):032x}"[i:i + 4] for i in range(0, 32, 4))
+            ips, total = found.get(f"{text}/{network.prefixlen}", (0, 0))
+            found[f"{text}/{network.prefixlen}"] = (ips + 1, total + n)
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_blocklist_equals_trying_every_network(spark, data_root, folder):
+    events = tables.logon_events(spark, os.path.join(data_root, folder))
+    expected = _networks([tuple(r) for r in events.select("ip", "event_id").collect()], [r.flag_value for r in bursts.ip_bursts(events).collect()])
+    assert {r.network: (r.flagged_ips, r.alerts) for r in blocklist.network_blocklist(events).collect()} == expected and expected
+
+
+@pytest.mark.parametrize("ranges", [1, 5])
+def test_blocklist_of_close_neighbours(spark, ranges):
+    rng = random.Random(5)
+    texts = [f"198.51.100.{i}" for i in range(0, 256, 5)] + [f"2001:db8::{rng.getrandbits(16):x}" for _ in range(40)]
+    texts += [f"2001:DB8:0:0:{rng.getrandbits(16):x}::{i:x}" for i in range(20)] + ["::ffff:198.51.100.7", "::FFFF:c633:6407", "ffff::1", "127.0.0.1", "::1"]
+    texts += ["198.51.100.010", "fe80::1%eth0", " 198.51.100.1", "host"]
+    rows = []
+    for ip in texts:
+        trusted = rng.random() < 0.3
+        rows += [event(len(rows) + i, 10 * i, 4625, ip=ip) for i in range(5)]
+        rows += [event(len(rows) + i, None, 4624, ip=ip) for i in range(6 if trusted else 5)]
+    expected = _networks([(r[4], r[2]) for r in rows], texts)
+    assert {r.network: (r.flagged_ips, r.alerts) for r in blocklist.network_blocklist(frame(spark, rows), ranges).collect()} == expected
+
+
+def test_blocklist_replaces_an_earlier_one(spark, tmp_path):
+    attack = [event(i, i, ip="198.51.100.1") for i in range(5)]
+    assert investigations.network_blocklist_to(frame(spark, attack), str(tmp_path / "list")).count() == 1
+    assert investigations.network_blocklist_to(frame(spark, attack[:4]), str(tmp_path / "list")).count() == 0
