@@ -7,12 +7,14 @@ shorter item, is a leak.  Only stretches whose neighbouring words also stand
 side by side in an item reach the automaton; all others cannot match.
 
 The automaton is built from at most ``BLOCK_WORDS`` benchmark words at a time,
-so what is sent to the executors has a fixed bound.  A larger benchmark is
-dealt into blocks, and each block reads the documents once.
+so what a task holds has a fixed bound.  A larger benchmark is dealt into
+blocks, and each block reads the documents once, in tasks of its own.
 """
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import math
 import re
 from collections.abc import Iterator
@@ -21,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from authlens.llm.arrow_text import WORD_CHARACTERS, chunks, encode_words, only, prepare_session, split_words
 
@@ -161,6 +164,58 @@ def _automata(benchmark: DataFrame, window: int) -> Iterator[SuffixAutomaton]:
 _LOWER_AZ = {c: c + 32 for c in range(65, 91)}
 
 
+def _with_hits(documents: DataFrame, benchmark: DataFrame, window: int, hits: str, items: str, n_words: str) -> DataFrame:
+    """``documents`` with the places of each text's hit words, the items found in it, and its number of words.
+
+    The first block of items marks the rows as they are read.  Each further
+    block reads the texts in tasks of its own, so a task holds one automaton
+    however large the benchmark is; what these find joins the rows by text.
+    """
+    spark = documents.sparkSession
+    prepare_session(spark)
+    first, *others = [spark.sparkContext.broadcast(automaton) for automaton in _automata(benchmark, window)]
+
+    def mark(batches):
+        for batch in chunks(batches):
+            offsets, coded = _coded(batch.column("text"), first.value.vocabulary)
+            found = first.value.search(offsets, coded)
+            marks = [np.flatnonzero(found[i][0]) if i in found else [] for i in range(batch.num_rows)]
+            names = [sorted(found[i][1]) if i in found else [] for i in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(marks, pa.list_(pa.int32())), pa.array(names, pa.list_(pa.string())), pa.array(np.diff(offsets), pa.int64())],
+                [*batch.schema.names, hits, items, n_words])
+
+    def scan(shared):
+        def found_texts(batches):
+            for batch in chunks(batches):
+                offsets, coded = _coded(batch.column("text"), shared.value.vocabulary)
+                found = shared.value.search(offsets, coded)
+                texts = batch.column("text").take(pa.array(list(found), pa.int64())).to_pylist()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string()),
+                     pa.array([np.flatnonzero(hit) for hit, _ in found.values()], pa.list_(pa.int32())),
+                     pa.array([sorted(names) for _, names in found.values()], pa.list_(pa.string()))], ["key", "hits", "items"])
+        return found_texts
+
+    added = T.StructType([T.StructField(hits, T.ArrayType(T.IntegerType())), T.StructField(items, T.ArrayType(T.StringType())),
+                          T.StructField(n_words, T.LongType())])
+    marked = documents.mapInArrow(mark, T.StructType([*documents.schema.fields, *added.fields]))
+    if not others:
+        return marked
+    scans = [documents.select("text").mapInArrow(scan(shared), "key string, hits array<int>, items array<string>") for shared in others]
+    # Copies of a text give equal rows, so a text keeps one row for each block at most.
+    found = functools.reduce(DataFrame.unionByName, scans).distinct().groupBy("key").agg(
+        F.flatten(F.collect_list("hits")).alias("hits"), F.flatten(F.collect_list("items")).alias("items"))
+    found = found.select(F.struct("key", "hits", "items").alias("_".join(["more", *documents.columns])))
+    more = found[found.columns[0]]
+    merged = marked.join(found, F.sha2(marked["text"], 256) == more["key"], "left")
+
+    def both(name: str, field: str) -> F.Column:
+        return F.when(more.isNull(), marked[name]).otherwise(F.array_sort(F.array_union(marked[name], more[field]))).alias(name)
+
+    return merged.select(*[marked[c] for c in documents.columns], both(hits, "hits"), both(items, "items"), marked[n_words])
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_hit`` and ``items``.
 
@@ -171,29 +226,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 10) ->
     item without an id counts hits but is not listed; repeated documents and
     items are treated alike each time; further columns are ignored.
     """
-    spark = documents.sparkSession
-    prepare_session(spark)
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {kind}, text string, n_words long, hits array<int>, items array<string>"
-    found_so_far = only(documents, "doc_id", "text").selectExpr(
-        "doc_id", "text", "0L n_words", "cast(array() as array<int>) hits", "cast(array() as array<string>) items")
-    for automaton in _automata(benchmark, window):
-        shared = spark.sparkContext.broadcast(automaton)
-
-        def scan(batches, shared=shared):
-            for batch in chunks(batches):
-                offsets, coded = _coded(batch.column("text"), shared.value.vocabulary)
-                hits, items = batch.column("hits").to_pylist(), batch.column("items").to_pylist()
-                for i, (hit, names) in shared.value.search(offsets, coded).items():
-                    hits[i] = sorted({*hits[i], *np.flatnonzero(hit).tolist()})
-                    items[i] = sorted({*items[i], *names})
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("text"), pa.array(np.diff(offsets), pa.int64()),
-                     pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))],
-                    ["doc_id", "text", "n_words", "hits", "items"])
-
-        found_so_far = found_so_far.mapInArrow(scan, columns)
-    return found_so_far.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), "items")
+    found = _with_hits(only(documents, "doc_id", "text"), benchmark, window, "hits", "items", "n_words")
+    return found.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), "items")
 
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 10,
@@ -204,37 +238,19 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     with more than ``most_covered`` of its words leaked is dropped whole.
     Texts without a leak (null and empty ones too) come back unchanged.
     """
-    spark = documents.sparkSession
-    prepare_session(spark)
     # Every block reads the unchanged text; only then is it decided what goes.
     columns = documents.columns
-    hits = "_".join(["hits", *columns])
-    marked = documents.withColumn(hits, F.expr("cast(array() as array<int>)"))
-    for automaton in _automata(benchmark, window):
-        shared = spark.sparkContext.broadcast(automaton)
-
-        def mark(batches, shared=shared):
-            for batch in chunks(batches):
-                offsets, coded = _coded(batch.column("text"), shared.value.vocabulary)
-                found = shared.value.search(offsets, coded)
-                if found:
-                    marks = batch.column(hits).to_pylist()
-                    for i, (hit, _) in found.items():
-                        marks[i] = sorted({*marks[i], *np.flatnonzero(hit).tolist()})
-                    column = batch.schema.get_field_index(hits)
-                    batch = batch.set_column(column, batch.schema.field(column), pa.array(marks, batch.schema.field(column).type))
-                yield batch
-
-        marked = marked.mapInArrow(mark, marked.schema)
+    hits, items, n_words = ("_".join([name, *columns]) for name in ("hits", "items", "words"))
+    marked = _with_hits(documents, benchmark, window, hits, items, n_words).drop(items)
 
     def clean(batches):
         for batch in chunks(batches):
             marks, column = batch.column(hits).to_pylist(), batch.schema.get_field_index("text")
             if any(marks):
                 texts, keep = batch.column(column).to_pylist(), np.ones(batch.num_rows, dtype=bool)
-                for i, places in enumerate(marks):
+                for i, (places, total) in enumerate(zip(marks, batch.column(n_words).to_pylist())):
                     if places:
-                        hit = np.zeros(sum(1 for _ in _WORD.finditer(texts[i])), dtype=bool)
+                        hit = np.zeros(total, dtype=bool)
                         hit[places] = True
                         keep[i] = hit.mean() <= most_covered
                         texts[i] = _without(texts[i], hit)

@@ -63,6 +63,32 @@ def test_leaks_of_several_blocks_count_together(spark, monkeypatch):
     assert [(r.doc_id, r.text.split()) for r in left] == [(1, _words(25, 40))]
 
 
+@pytest.mark.parametrize("block_words", [1_000_000, 25])
+def test_leaks_equal_looking_up_every_window(spark, monkeypatch, block_words):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+    rng = random.Random(6)
+    items = {str(i): [rng.choice("abc") for _ in range(rng.choice([0, 3, 12, 25]))] for i in range(12)}
+    benchmark = spark.createDataFrame([(k, " ".join(v)) for k, v in items.items()], "item_id string, text string")
+    texts = [[rng.choice("abc") for _ in range(rng.randrange(60))] + rng.choice(list(items.values()))[:rng.randrange(8, 26)] for _ in range(60)]
+    texts += [texts[0], []]
+    expected = {}
+    for i, words in enumerate(texts):
+        hit, names = set(), set()
+        for name, item in items.items():
+            size = min(len(item), 10)
+            windows = {tuple(item[a:a + size]) for a in range(len(item) - size + 1)} if item else set()
+            for a in range(len(words) - size + 1):
+                if tuple(words[a:a + size]) in windows:
+                    hit.update(range(a, a + size))
+                    names.add(name)
+        expected[i] = (len(words), len(hit), sorted(names))
+    documents = _documents(spark, [*(" ".join(t) for t in texts), None]).withColumnRenamed("lang", "hits")
+    found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontamination.find_leaks(documents, benchmark).collect()}
+    assert found == {**expected, len(texts): (0, 0, [])}
+    left = {r.doc_id: r for r in decontamination.remove_leaks(documents, benchmark, most_covered=1).collect()}
+    assert {i: len((r.text or "").split()) for i, r in left.items()} == {i: n - hit for i, (n, hit, _) in found.items()}
+
+
 def test_similar_documents_against_all_pairs(spark):
     rng, texts = random.Random(5), [None, "", "One two", "one  TWO"]
     for seed in range(12):
