@@ -13,6 +13,8 @@ cells of more than ``PART_ROWS`` vectors are dealt into parts.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -81,7 +83,60 @@ def links_between(vectors: np.ndarray, least_cosine: float) -> np.ndarray:
     return links
 
 
-def _centres(distinct: DataFrame, cell_rows: int) -> dict[tuple[int, int], np.ndarray]:
+class CellIndex:
+    """Cell centres (unit vectors) in groups around some of them, so vectors only meet the groups they are near to."""
+
+    def __init__(self, centres: np.ndarray):
+        self.centres = centres
+        self.middles = centres[::max(1, math.isqrt(len(centres)))]
+        away = _squared(centres, self.middles)
+        group = away.argmin(axis=1)
+        self.groups = [np.flatnonzero(group == g) for g in range(len(self.middles))]
+        self.radius = np.array([math.sqrt(away[rows, g].max()) if len(rows) else -np.inf for g, rows in enumerate(self.groups)])
+
+    def cells(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows of unit ``vectors`` with a cell of theirs, and whether it is the nearest one.
+
+        The others are earlier cells that hold vectors within ``reach`` of the row, or may do so.
+        """
+        rows, cells, homes = [], [], []
+        for start in range(0, len(vectors), 1024):
+            row, cell, home = self._cells(vectors[start:start + 1024], reach)
+            rows.append(row + start)
+            cells.append(cell)
+            homes.append(home)
+        return np.concatenate(rows), np.concatenate(cells), np.concatenate(homes)
+
+    def _cells(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        to_group = np.sqrt(_squared(vectors, self.middles)) - self.radius
+        nearest, own = np.full(len(vectors), 5.0), np.zeros(len(vectors), np.int64)
+        for g in np.argsort(to_group.mean(axis=0)):
+            rows = np.flatnonzero(to_group[:, g] <= np.sqrt(nearest) + 1e-6)
+            if len(rows) and len(self.groups[g]):
+                far = _squared(vectors[rows], self.centres[self.groups[g]])
+                least = far.min(axis=1)
+                nearer = least < nearest[rows]
+                nearest[rows[nearer]], own[rows[nearer]] = least[nearer], self.groups[g][far.argmin(axis=1)[nearer]]
+        row, cell = [np.arange(len(vectors))], [own]
+        for g, members in enumerate(self.groups):
+            # A cell that holds a vector within reach has its centre at most twice the reach further away than the nearest.
+            rows = np.flatnonzero(to_group[:, g] <= np.sqrt(nearest) + 2 * reach + 1e-6)
+            if len(rows) and len(members):
+                far = _squared(vectors[rows], self.centres[members]) - nearest[rows, None]
+                border = 2 * reach * np.sqrt(_squared(self.centres[own[rows]], self.centres[members]))
+                a, b = np.nonzero((far <= border + 1e-9) & (members < own[rows, None]))
+                row.append(rows[a])
+                cell.append(members[b])
+        home = np.arange(sum(map(len, row))) < len(vectors)
+        return np.concatenate(row), np.concatenate(cell), home
+
+
+def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances between unit vectors."""
+    return np.maximum(0, 2 - 2 * a @ b.T)
+
+
+def _centres(distinct: DataFrame, cell_rows: int) -> dict[tuple[int, int], CellIndex]:
     """For each label and length, sampled vectors as cell centres: one for about ``cell_rows`` vectors."""
     total = distinct.count()
     share = max(cell_rows, total / MOST_CELLS)
@@ -89,7 +144,7 @@ def _centres(distinct: DataFrame, cell_rows: int) -> dict[tuple[int, int], np.nd
     found: dict[tuple[int, int], list] = {}
     for row in chosen.select("label", "width", "vector").limit(2 * MOST_CELLS).toLocalIterator():
         found.setdefault((row.label, row.width), []).append(row.vector)
-    return {key: _unit(np.array(rows, dtype=np.float64)) for key, rows in found.items()}
+    return {key: CellIndex(_unit(np.array(rows, dtype=np.float64))) for key, rows in found.items()}
 
 
 def similar_vectors(embeddings: DataFrame, least_cosine: float = 0.98, cell_rows: int = CELL_ROWS) -> DataFrame:
@@ -125,14 +180,8 @@ def similar_vectors(embeddings: DataFrame, least_cosine: float = 0.98, cell_rows
                 if centres is None:
                     row, cell, home = np.array(members), np.zeros(len(members), np.int64), np.ones(len(members), bool)
                 else:
-                    vectors = _unit(_matrix(batch.column("vector").take(pa.array(members))))
-                    far = np.maximum(0, 2 - 2 * vectors @ centres.T)
-                    own = far.argmin(axis=1)
-                    between = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[own]
-                    close = far - far[np.arange(len(own)), own][:, None] <= 2 * between * reach + 1e-9
-                    close &= np.arange(len(centres)) <= own[:, None]
-                    row, cell = np.nonzero(close)
-                    home, row = cell == own[row], np.array(members)[row]
+                    row, cell, home = centres.cells(_unit(_matrix(batch.column("vector").take(pa.array(members)))), reach)
+                    row = np.array(members)[row]
                 take = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(c).take(take) for c in ("label", "width", "node", "copies", "vector")] + [pa.array(cell), pa.array(home)],

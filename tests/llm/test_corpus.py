@@ -191,6 +191,31 @@ def test_similar_vectors_against_all_pairs(spark):
     assert all(r.kept == (r.component_id == r.vec_id) and r.component_id <= r.vec_id for r in found)
 
 
+@pytest.mark.parametrize("width,count", [(3, 700), (24, 500), (5, 1)])
+def test_cells_equal_comparing_all_centres(width, count):
+    rng = np.random.default_rng(width)
+
+    def units(n):
+        found = rng.normal(size=(n, width))
+        return found / np.linalg.norm(found, axis=1, keepdims=True)
+
+    centres, vectors, reach = units(count), units(1500), 0.2
+    centres[count // 2] = centres[0]
+    row, cell, home = vector_dedup.CellIndex(centres).cells(vectors, reach)
+    far = np.linalg.norm(vectors[:, None] - centres, axis=2)
+    own = np.zeros(len(vectors), int)
+    own[row[home]] = cell[home]
+    assert home.sum() == len(vectors) and np.allclose(far[np.arange(len(vectors)), own], far.min(axis=1))
+    # Two vectors within reach of each other meet in the nearest cell of one of them.
+    cells = [set() for _ in vectors]
+    for r, c in zip(row.tolist(), cell.tolist()):
+        assert c not in cells[r]
+        cells[r].add(c)
+    close = np.argwhere(np.triu(np.linalg.norm(vectors[:, None] - vectors, axis=2) <= reach, 1))
+    assert all(own[a] in cells[b] or own[b] in cells[a] for a, b in close.tolist())
+    assert width > 3 or len(close) > 1000 and len(row) < 100 * len(vectors)
+
+
 def test_licences(spark):
     texts = [None, "", "See the MIT License. GNU General Public License, gnu general license", "cc by" + " x" * 10 + " CC-BY",
              "Permission is hereby granted, free of charge, to every person obtaining a copy of this software"]
