@@ -46,31 +46,36 @@ def resolve_revisits(records: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -
     ``changed`` when ETag, or else Last-Modified, stands in both and differs, or
     ``missing`` without an earlier response, address or time.  ``headers`` are the original's with
     the permitted ones of the revisit (its own alone unless resolved).
-    Responses with equal ids count once; further columns are ignored.
+
+    Each revisit row is resolved by itself, so repeated ids and rows without an
+    id do no harm; an original without an id gives a null ``original_id``.  Of
+    responses equal in address, time and id, the one with the greatest headers
+    counts.  Further columns are ignored.
     """
     known = records.select(
-        "record_id", "url", F.xxhash64(canonical_url(F.col("url"))).alias("address"), F.unix_micros(F.col("fetched").cast("timestamp")).alias("at"),
+        "record_id", "url", canonical_url(F.col("url")).alias("address"), F.unix_micros(F.col("fetched").cast("timestamp")).alias("at"),
         (F.col("kind") == "revisit").alias("revisit"), ((F.col("kind") == "response") & (F.col("status") == 200)).alias("full"),
-        "headers").withColumn("bucket", F.floor(F.col("at") / (bucket_seconds * 1_000_000)))
-    events = known.where("(revisit or full) and url is not null and at is not null").select(
-        "record_id", "address", "at", "bucket", "revisit", F.when(F.col("full"), F.struct("at", "record_id")).alias("response"))
+        _plain(F.col("headers")).alias("fields")).withColumn("bucket", F.floor(F.col("at") / (bucket_seconds * 1_000_000)))
+    placed = F.col("address").isNotNull() & F.col("at").isNotNull()
+    response = F.struct("at", "record_id")
+    events = known.where(placed & F.expr("revisit or full")).select(
+        "record_id", "url", "address", "at", "bucket", "revisit", F.when(F.col("full"), response).alias("response"), F.when(F.col("revisit"), F.col("fields")).alias("sent"))
     # Inside a bucket the latest response before each event; before the bucket the latest of all earlier buckets.
     within = Window.partitionBy("address", "bucket").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("address").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (events.groupBy("address", "bucket").agg(F.max("response").alias("last"))
                .select("address", "bucket", F.max("last").over(earlier).alias("before")))
-    originals = (events.withColumn("own", F.max("response").over(within)).where("revisit")
-                 .join(buckets, ["address", "bucket"], "left")
-                 .select("record_id", F.coalesce("own", "before")["record_id"].alias("original_id")).dropDuplicates(["record_id"]))
-    stored = known.where("full").select(F.col("record_id").alias("original_id"), _plain(F.col("headers")).alias("stored")).dropDuplicates(["original_id"])
-    found = (known.where("revisit").select("record_id", "url", _plain(F.col("headers")).alias("sent"))
-             .join(originals, "record_id", "left").join(stored, "original_id", "left"))
+    revisits = (events.withColumn("own", F.max("response").over(within)).where("revisit").join(buckets, ["address", "bucket"], "left")
+                .select("record_id", "url", "sent", "address", F.coalesce("own", "before").alias("original")))
+    stored = known.where(placed & F.col("full")).groupBy("address", response.alias("original")).agg(F.max("fields").alias("stored"))
+    without_place = known.where(F.col("revisit") & ~placed).select("record_id", "url", F.col("fields").alias("sent"))
+    found = revisits.join(stored, ["address", "original"], "left").unionByName(without_place, allowMissingColumns=True)
     etags = [F.regexp_replace(_value(F.col(c), "etag"), "^W/", "") for c in ("sent", "stored")]
     dates = [_value(F.col(c), "last-modified") for c in ("sent", "stored")]
     changed = F.coalesce(etags[0] != etags[1], dates[0] != dates[1], F.lit(False))
-    resolution = F.when(F.col("original_id").isNull(), "missing").when(changed, "changed").otherwise("resolved")
+    resolution = F.when(F.col("original").isNull(), "missing").when(changed, "changed").otherwise("resolved")
     news = F.filter("sent", lambda e: e["name"].isin(PERMITTED_HEADERS))
     merged = F.concat(F.filter("stored", lambda e: ~F.exists(news, lambda x: x["name"] == e["name"])), news)
     return found.withColumn("resolution", resolution).select(
-        "record_id", "url", "original_id", "resolution",
+        "record_id", "url", F.col("original.record_id").alias("original_id"), "resolution",
         F.map_from_entries(F.when(F.col("resolution") == "resolved", merged).otherwise(F.col("sent"))).alias("headers"))

@@ -289,6 +289,34 @@ def test_revisits(spark):
     assert found == {4: (1, "resolved", "text/html"), 5: (2, "resolved", "text/html"), 6: (2, "changed", None), 7: (None, "missing", None), 8: (None, "missing", None)}
 
 
+def test_revisits_equal_searching_all_responses(spark):
+    # Made-up records: few addresses, times and ids, so that all of them repeat or are missing.
+    rng, rows = random.Random(14), []
+    for _ in range(600):
+        response = rng.random() < 0.4
+        headers = rng.choice([None, {}, {"ETag": rng.choice("ab")}, {"Last-Modified": rng.choice("xy"), "Server": "s"}])
+        rows.append((rng.choice([None, *range(90)]), "response" if response else "revisit", rng.choice([None, "http://a.example/", "http://b.example/x"]),
+                     None if rng.random() < 0.05 else datetime(2025, 1, 1 + rng.randrange(3), rng.randrange(24)), 200 if response and rng.random() < 0.8 else 304, headers, "kept"))
+    expected = []
+    for number, kind, url, at, _, headers, _ in rows:
+        if kind == "revisit":
+            sent = {k.lower(): v for k, v in (headers or {}).items()}
+            earlier = [(r[3], -1 if r[0] is None else r[0], sorted((k.lower(), v) for k, v in (r[5] or {}).items()))
+                       for r in rows if r[1] == "response" and r[4] == 200 and url and r[2] == url and at and r[3] and r[3] < at]
+            if not earlier:
+                expected.append((number, url, None, "missing", sorted(sent.items())))
+                continue
+            _, original, stored = max(earlier, key=lambda e: (e[0], e[1], [(k, v) for k, v in e[2]]))
+            stored = dict(stored)
+            same = next((sent[k] == stored[k] for k in ("etag", "last-modified") if k in sent and k in stored), True)
+            merged = {**stored, **{k: v for k, v in sent.items() if k != "server"}} if same else sent
+            expected.append((number, url, None if original < 0 else original, "resolved" if same else "changed", sorted(merged.items())))
+    frame = spark.createDataFrame(rows, "record_id long, kind string, url string, fetched timestamp, status int, headers map<string,string>, address string")
+    found = [(r.record_id, r.url, r.original_id, r.resolution, sorted(r.headers.items())) for r in revisits.resolve_revisits(frame).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str) and {r[3] for r in found} == {"missing", "changed", "resolved"}
+    assert revisits.resolve_revisits(frame.limit(0)).count() == 0
+
+
 def test_near_copies_leave_one_whole_document(spark, tmp_path):
     # Made-up pages: five near copies on five sites, and five texts that only share a footer.
     import corpus_pipeline
