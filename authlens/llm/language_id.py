@@ -24,8 +24,6 @@ UNKNOWN = "und"
 EVIDENCE = 40
 #: Standard deviations above a language's mean cross-entropy at which a text is no longer accepted.
 TOLERANCE = 4.0
-#: Labelled texts that these limits are set on at most (chosen by a hash of the text).
-MOST_CALIBRATED = 20_000
 
 
 @dataclass
@@ -35,16 +33,13 @@ class LanguageModels:
     limits: dict[str, float]
 
 
-def fit(labelled: DataFrame, most_calibrated: int = MOST_CALIBRATED) -> LanguageModels:
+def fit(labelled: DataFrame) -> LanguageModels:
     """Learn from rows (``lang``, ``text``); null languages and texts add nothing.
 
-    The models count every text; only the limits for acceptance are set on a sample.
+    Both the models and the limits for acceptance come from every text.
     """
     known = labelled.where("lang is not null and text is not null")
     models = LanguageModels(fit_models(known.select(F.col("lang").alias("name"), "text")), {})
-    n = known.count()
-    if n > most_calibrated:
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * most_calibrated / n))
     own = identify(known.select(F.col("lang").alias("doc_id"), "text"), models).where("doc_id = lang_pred")
     for row in own.groupBy("lang_pred").agg(F.avg("cross_entropy").alias("mean"),
                                             F.coalesce(F.stddev("cross_entropy"), F.lit(0.0)).alias("spread")).collect():

@@ -276,6 +276,13 @@ def test_languages_of_held_out_documents(spark):
     assert [(r.lang_pred, r.score, r.accepted) for r in odd] == [("und", 0.0, False)] * 3
 
 
+def test_limits_for_acceptance_come_from_every_labelled_text(spark):
+    texts = spark.range(25_000).selectExpr("'en' as lang", "concat('word ', translate(id, '0123456789', 'abcdefghij')) as text", "id as doc_id")
+    models = language_id.fit(texts)
+    mean, spread = language_id.identify(texts, models).selectExpr("avg(cross_entropy)", "stddev(cross_entropy)").first()
+    assert models.limits["en"] == pytest.approx(mean + language_id.TOLERANCE * spread, rel=1e-9)
+
+
 def test_revisits(spark):
     def record(number, kind, minute, etag, url="http://A.example/x#top", status=200):
         headers = {"ETag": etag, "Content-Type": "text/html"} if kind == "response" else {"etag": etag, "Server": "s"}
