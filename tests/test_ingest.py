@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from authlens import schemas
@@ -113,3 +114,15 @@ def test_empty_folder_gives_typed_empty_table(spark):
     assert out.count() == 0
     assert out.columns == [f.name for f in schemas.EXTRACTED_EVENTS.fields]
     assert out.where(F.col("raw_event").isNull()).count() == 0
+
+
+def test_parser_holds_the_events_of_few_files_at_once(spark):
+    content = doc(*[ev("<EventID>4625</EventID>", '<Data Name="ip">203.0.113.7</Data>')] * 2000)
+    n, texts = 30, pa.array([content] * 30)
+    pieces = list(xml_logs._parse_texts(iter([(texts, pa.array([False] * n))])))
+    assert sum(map(len, pieces)) == n
+    assert max(map(len, pieces)) * len(content) <= xml_logs.PIECE_BYTES + len(content)
+    # Pieces shorter than their batch still meet their own files.
+    rows = [(f"{i}.xml", doc(*[ev(f"<EventID>{i}</EventID>")] * (3000 if i % 3 else 1))) for i in range(1, n)]
+    found = xml_logs.canonical_events(xml_logs.scan_events(xml_logs.parse_files(files(spark, rows)))).groupBy("path", "event_id").count()
+    assert {(r.path, r.event_id, r["count"]) for r in found.collect()} == {(f"{i}.xml", i, 3000 if i % 3 else 1) for i in range(1, n)}
