@@ -41,13 +41,17 @@ def read_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 2
         document_text("content").alias("content"))
 
 
-def read_table_stream(spark: SparkSession, landing: str, tables_per_batch: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, landing: str, tables_per_batch: int | None = 1) -> DataFrame:
     """Log files that arrive as rows (``file_id``, ``path``, ``modified_at``, ``content`` in bytes) of Parquet files.
 
     Paths stay as stored, whatever characters they hold.  ``landing`` may be a pattern.
+    Without ``tables_per_batch`` a micro-batch takes every Parquet file that is there.
     """
     ship_package(spark)
-    rows = spark.readStream.schema(_FILE_ROWS).option("maxFilesPerTrigger", tables_per_batch).parquet(landing)
+    reader = spark.readStream.schema(_FILE_ROWS)
+    if tables_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", tables_per_batch)
+    rows = reader.parquet(landing)
     return rows.withColumn("content", document_text("content"))
 
 

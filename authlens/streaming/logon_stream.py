@@ -31,10 +31,16 @@ LATE = T.StructType([T.StructField("seq", T.LongType()), T.StructField("timestam
                      T.StructField("lateness_seconds", T.DoubleType())])
 
 
-def read_event_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Delivered events as a stream of Parquet files landing in ``landing``."""
-    return (spark.readStream.schema(schemas.LOGON_EVENTS)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+def read_event_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Delivered events as a stream of Parquet files landing in ``landing``.
+
+    Without ``files_per_batch`` a micro-batch takes every file that is there, as
+    a delivery written by many tasks needs: its files are in no order.
+    """
+    reader = spark.readStream.schema(schemas.LOGON_EVENTS)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, handler) -> None:

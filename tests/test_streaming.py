@@ -129,3 +129,13 @@ def test_files_landing_in_a_folder(spark):
         file.write("<Events><Event><System><EventID>4624</EventID></System></Event></Events>".encode("utf-16"))
     logon_stream.run_until_caught_up(file_ingest.read_file_stream(spark, f"{root}/landing"), f"{root}/ckpt", file_ingest.ingest_handler(f"{root}/state"))
     assert [(r.path, r.event_id) for r in file_ingest.ingested_events(spark, f"{root}/state").collect()] == [("a b.xml", 4624)]
+
+
+def test_a_delivery_of_many_files_is_one_micro_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    rows, sizes = _events(spark), []
+    for first in (0, 300):
+        frame(spark, [r for r in rows if first <= r[0] < first + 300]).repartition(5).write.parquet(f"{root}/landing/{first}")
+        stream = logon_stream.read_event_stream(spark, f"{root}/landing/*", files_per_batch=None)
+        logon_stream.run_until_caught_up(stream, f"{root}/ckpt", lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [sum(r[0] < 300 for r in rows), sum(r[0] >= 300 for r in rows)]
