@@ -32,15 +32,17 @@ LATE = T.StructType([T.StructField("seq", T.LongType()), T.StructField("timestam
 
 
 def read_event_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Delivered events as a stream of Parquet files landing in ``landing``.
+    """Delivered events as a stream of Parquet files landing in ``landing``, without their own text.
 
+    No job here needs ``raw_event``, by far the largest column, and a micro-batch
+    can't leave out columns that its stream has read.
     Without ``files_per_batch`` a micro-batch takes every file that is there, as
     a delivery written by many tasks needs: its files are in no order.
     """
     reader = spark.readStream.schema(schemas.LOGON_EVENTS)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    return reader.parquet(landing).drop("raw_event")
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, handler) -> None:

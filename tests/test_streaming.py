@@ -139,3 +139,13 @@ def test_a_delivery_of_many_files_is_one_micro_batch(spark):
         stream = logon_stream.read_event_stream(spark, f"{root}/landing/*", files_per_batch=None)
         logon_stream.run_until_caught_up(stream, f"{root}/ckpt", lambda batch, _: sizes.append(batch.count()))
     assert sizes == [sum(r[0] < 300 for r in rows), sum(r[0] >= 300 for r in rows)]
+
+
+def test_event_text_is_left_in_the_landed_files(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    frame(spark, _events(spark)).write.parquet(f"{root}/landing/0")
+    stream, seen = logon_stream.read_event_stream(spark, f"{root}/landing/*"), []
+    query = (stream.writeStream.foreachBatch(lambda batch, _: seen.append(batch.columns))
+             .option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert set(map(tuple, seen)) == {("seq", "timestamp", "event_id", "username", "ip", "status")}
