@@ -3,7 +3,8 @@
 Writing quotes fields that need it (quotes doubled), keeps white space, writes
 instants as UTC with microseconds and a null instant as an empty field.
 Reading declares the schema (no inference) and restores '' for text fields,
-which Spark's CSV reader returns as null; 'NA', 'null' and 'None' stay text.
+which Spark's CSV parser returns as null; 'NA', 'null' and 'None' stay text.
+A file is read by many tasks, although its quoted fields hold line breaks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from authlens.session import new_work_dir
+from authlens.sources import files as fsx
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _WRITE_OPTIONS = {
@@ -25,7 +29,6 @@ _WRITE_OPTIONS = {
     "emptyValue": '""',
 }
 _READ_OPTIONS = {
-    "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
@@ -34,6 +37,12 @@ _READ_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "mode": "FAILFAST",
 }
+# One row: text outside quotes, and quoted fields with their line breaks.
+_ROW = r'(?:[^"\n]++|"(?:[^"]++|"")*+")++'
+
+
+def _write(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
@@ -42,20 +51,36 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     ``single_file`` produces one part file (a header is written even with no
     rows); otherwise every task writes its own part, for large tables.
     """
-    # The shuffle keeps the work above it in as many tasks as before; only writing is done by one.
-    out = df.repartition(1) if single_file else df
-    writer = out.write.mode("overwrite")
-    for k, v in _WRITE_OPTIONS.items():
-        writer = writer.option(k, v)
-    writer.csv(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV written by :func:`write_csv` with ``schema``; text fields come back exact."""
-    reader = spark.read.schema(schema)
-    for k, v in _READ_OPTIONS.items():
-        reader = reader.option(k, v)
-    df = reader.csv(path)
+    if not single_file:
+        _write(df, path)
+        return
+    # One file has one writer.  Many tasks compute the rows and pack them by column,
+    # several times smaller than their text, so that the writer has little to read.
+    spark = df.sparkSession
+    packed = new_work_dir(spark, "csv-rows")
+    df.write.option("compression", "zstd").parquet(packed)
+    _write(spark.read.schema(df.schema).parquet(packed).coalesce(1), path)
+    fsx.remove(spark, packed)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, last: str = ">") -> DataFrame:
+    """Read a CSV written by :func:`write_csv` with ``schema``; text fields come back exact.
+
+    ``last`` is the character that values of the last column end with, such as
+    the ``>`` of an event's XML text.  Followed by one quote and a line break it
+    can only be the end of a row, as quotes inside a field are doubled; so tasks
+    start reading there.  Rows that end otherwise are read with the next one that does.
+    """
+    end = f'{last}"'
+    text = F.col("value")
+    # The reader leaves out the text it splits at, and with it a closing quote.
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'), F.lit("")))
+    whole = F.when(quotes % 2 == 1, F.concat(text, F.lit(end))).otherwise(text)
+    rows = (spark.read.text(path, lineSep=f"{end}\n")
+            .select(F.explode(F.regexp_extract_all(whole, F.lit(_ROW), 0)).alias("row"))
+            .where(F.col("row") != ",".join(schema.names)))
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    df = rows.select(F.from_csv("row", ddl, _READ_OPTIONS).alias("r")).select("r.*")
     return df.select([
         F.coalesce(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType)
         else F.col(f.name) for f in schema.fields])
@@ -81,7 +106,7 @@ def write_alerts_csv(alerts: DataFrame, path: str) -> None:
 
 def read_alerts_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an alerts CSV back with the sample lists parsed from JSON."""
-    df = read_csv(spark, path, ALERTS_CSV_SCHEMA)
+    df = read_csv(spark, path, ALERTS_CSV_SCHEMA, last="]")
     arr = T.ArrayType(T.StringType())
     return df.select("flag_type", "flag_value", "first_seen", "last_seen", "count",
                      F.from_json("sample_ips", arr).alias("sample_ips"),

@@ -57,6 +57,26 @@ def test_csv_round_trip_keeps_text_exact(spark):
     assert part and open(os.path.join(empty, part[0])).readline().startswith("timestamp,event_id")
 
 
+def test_one_csv_file_is_read_by_many_tasks(spark):
+    # Made-up event texts, some of which look like the end of a row or end in another way.
+    texts = ['<E a="1">\n</E>', '<E>"\n</E>', '<E a="">"\n"</E>', "<E/>", "", "plain", '"', '>"', ">\r\n", ',"\n>', '<E>,"\n,"</E>', '""\n"">']
+    rows = [(event(i, i)[1], i, f'u"\n{i}>', ">", "", texts[i * 7 % len(texts)] + texts[i % 5]) for i in range(600)]
+    df = spark.createDataFrame(rows, csv_io.PARSED_CSV_SCHEMA)
+    root = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    csv_io.write_csv(df, f"{root}/events")
+    assert len([f for f in os.listdir(f"{root}/events") if f.startswith("part-")]) == 1
+    expected = Counter(map(tuple, df.collect()))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for split in (997, 1009, 4001):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            back = csv_io.read_csv(spark, f"{root}/events", csv_io.PARSED_CSV_SCHEMA)
+            assert back.rdd.getNumPartitions() > 4
+            assert Counter(map(tuple, back.collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_sketched_counts_within_bounds(spark, data_root):
     from authlens.operators import aggregates
     from authlens.sources import tables
